@@ -50,13 +50,16 @@ class Refresh:
         return {f"bronze_{n}": bronze(df, n, self.run_ts) for n, df in self.raw.items()}
 
     # -- silver
-    def refresh_silver_table(self, name: str, full_refresh: bool = False) -> bool:
-        """Refresh one silver table; returns whether a new version was written."""
+    def refresh_silver_table(self, name: str, full_refresh: bool = False, known_nonempty: bool = False) -> bool:
+        """Refresh one silver table; returns whether a new version was written.
+
+        ``full_refresh`` rebuilds from every raw row, ignoring the mark.
+        """
         model = SILVER_MODELS[name]
         target = self.store.read("silver", name)
         mark = None if full_refresh else high_water_mark(target)
         delta_raw = newer_than(self.raw[model.raw], mark)
-        if target is not None and not full_refresh and delta_raw.isEmpty():
+        if target is not None and not full_refresh and not known_nonempty and delta_raw.isEmpty():
             return False
         delta = silver(model, bronze(delta_raw, model.raw, self.run_ts, keep_source=True), self.run_ts)
         result = delta if (target is None or full_refresh) else upsert(target, delta, model.upsert_keys)
