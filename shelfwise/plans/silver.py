@@ -30,6 +30,7 @@ from shelfwise.functions.text import clean_id, trim_text
 from shelfwise.operators.dedup import latest_first, latest_per_key
 from shelfwise.plans.bronze import bronze, run_time
 from shelfwise.sources.landed import RAW_TABLES, raw_table
+from shelfwise.sources.landed import RAW_TABLES_SQL as _RAW
 
 
 def _project_suppliers(b: DataFrame) -> list[Column]:
@@ -178,3 +179,84 @@ def silver_model(spark: SparkSession, folder: str, name: str, run_ts: datetime |
     """Silver table ``name`` computed lazily from a folder of landed tables."""
     model = SILVER_MODELS[name]
     return silver_from_raw(model, raw_table(spark, folder, model.raw), run_ts)
+
+
+# Reference SQL (DuckDB dialect) for the silver models over the landed tables
+# registered as views. Run-time audit columns are left out: they are the run's
+# clock, not a function of the data.
+def _latest_sql(relation: str, keys: str, order: str) -> str:
+    return (
+        f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS _rn "
+        f"FROM ({relation})) WHERE _rn = 1"
+    )
+
+
+def _desc(*cols: str) -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+
+
+SILVER_SQL = {
+    "silver_suppliers": f"""
+SELECT upper(trim(supplier_id)) AS supplier_id, trim(supplier_name) AS supplier_name,
+       trim(category) AS category, trim(country) AS country, ingestion_timestamp
+FROM ({_latest_sql(_RAW['suppliers'], 'supplier_id',
+                   _desc('ingestion_timestamp', 'source_file', 'supplier_name', 'category', 'country'))})""",
+    "silver_warehouses": f"""
+SELECT upper(trim(warehouse_id)) AS warehouse_id, trim(city) AS city, trim(state) AS state, ingestion_timestamp
+FROM ({_latest_sql(_RAW['warehouses'], 'warehouse_id',
+                   _desc('ingestion_timestamp', 'source_file', 'city', 'state'))})""",
+    "silver_store_locations": f"""
+SELECT upper(trim(store_id)) AS store_id, trim(store_name) AS store_name, trim(city) AS city,
+       trim(state) AS state, trim(region) AS region, store_open_date, ingestion_timestamp
+FROM ({_latest_sql(_RAW['store_locations'], 'store_id',
+                   _desc('ingestion_timestamp', 'store_name', 'city', 'state', 'region', 'store_open_date'))})""",
+    "silver_products": f"""
+SELECT upper(trim(product_id)) AS product_id, upper(trim(supplier_id)) AS supplier_id,
+       trim(product_name) AS product_name, trim(category) AS category, trim(brand) AS brand, unit_price,
+       CASE WHEN unit_price > 500 THEN 'HIGH_VALUE' WHEN unit_price > 100 THEN 'MEDIUM_VALUE'
+            ELSE 'STANDARD_VALUE' END AS price_segment,
+       ingestion_timestamp
+FROM ({_latest_sql(_RAW['products'], 'product_id',
+                   _desc('ingestion_timestamp', 'source_file', 'product_name', 'category', 'brand',
+                         'supplier_id', 'unit_price'))})""",
+    "silver_inventories": f"""
+SELECT md5(concat_ws('-', coalesce(trim(upper(CAST(warehouse_id AS VARCHAR))), '__NULL__'),
+                          coalesce(trim(upper(CAST(product_id AS VARCHAR))), '__NULL__'),
+                          coalesce(trim(upper(CAST(snapshot_date AS VARCHAR))), '__NULL__'))) AS inventory_pk,
+       upper(trim(warehouse_id)) AS warehouse_id, upper(trim(product_id)) AS product_id,
+       quantity_available, reorder_threshold, snapshot_date,
+       CASE WHEN quantity_available = 0 THEN 'OUT_OF_STOCK'
+            WHEN quantity_available <= reorder_threshold THEN 'LOW_STOCK' ELSE 'HEALTHY' END AS stock_status,
+       ingestion_timestamp
+FROM ({_latest_sql(_RAW['inventories'], 'warehouse_id, product_id, snapshot_date',
+                   _desc('ingestion_timestamp', 'source_file', 'quantity_available', 'reorder_threshold'))})""",
+    "silver_sales": f"""
+SELECT upper(trim(transaction_id)) AS transaction_id, upper(trim(store_id)) AS store_id,
+       upper(trim(product_id)) AS product_id, quantity_sold, unit_price,
+       CAST(coalesce(discount_pct, 0) AS DECIMAL(5,2)) AS discount_pct,
+       sale_amount AS gross_sale_amount,
+       CAST(sale_amount * (1 - coalesce(discount_pct, 0)) AS DECIMAL(15,2)) AS net_sale_amount,
+       transaction_timestamp AS transaction_at, CAST(transaction_timestamp AS DATE) AS transaction_date,
+       ingestion_timestamp
+FROM ({_latest_sql(_RAW['sales'], 'transaction_id',
+                   _desc('ingestion_timestamp', 'shard_name', 'store_id', 'product_id', 'quantity_sold',
+                         'unit_price', 'discount_pct', 'sale_amount', 'transaction_timestamp'))})""",
+    "silver_shipments": f"""
+SELECT upper(trim(shipment_id)) AS shipment_id, upper(trim(warehouse_id)) AS warehouse_id,
+       upper(trim(store_id)) AS store_id, upper(trim(product_id)) AS product_id, quantity_shipped,
+       trim(carrier) AS carrier, shipment_date, expected_delivery_date, actual_delivery_date,
+       CAST(date_diff('day', expected_delivery_date, actual_delivery_date) AS BIGINT) AS delivery_delay_days,
+       CASE WHEN actual_delivery_date IS NULL THEN 'IN_TRANSIT'
+            WHEN actual_delivery_date <= expected_delivery_date THEN 'ON_TIME' ELSE 'LATE' END AS delivery_status,
+       ingestion_timestamp
+FROM ({_latest_sql(_RAW['shipments'], 'shipment_id',
+                   _desc('ingestion_timestamp', 'source_file', 'warehouse_id', 'store_id', 'product_id',
+                         'quantity_shipped', 'shipment_date', 'expected_delivery_date', 'actual_delivery_date',
+                         'carrier'))})""",
+}
+
+
+def with_silver_sql(body: str) -> str:
+    """Prefix a query with the silver models as common table expressions."""
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in SILVER_SQL.items())
+    return f"WITH {ctes}\n{body}"

@@ -159,3 +159,96 @@ def raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All seven typed raw tables of a folder of landed tables."""
     return {name: raw_table(spark, folder, name) for name in RAW_TABLES}
+
+
+# Reference SQL (DuckDB dialect) stating the same conversions over the landed
+# tables registered as views under their names; the tests compare the Spark
+# jobs with it.
+_NULL_TOKENS_SQL = "('', 'None', 'nan', 'NaN', 'NaT')"
+
+
+def _present_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR trim({c}) IN {_NULL_TOKENS_SQL} THEN NULL ELSE trim({c}) END"
+
+
+SALES_VERDICT_SQL = rf"""
+WITH txt AS (
+  SELECT *,
+    {_present_sql('quantity_sold')} AS q_txt,
+    {_present_sql('unit_price')} AS up_txt,
+    {_present_sql('discount_pct')} AS dp_txt,
+    {_present_sql('sale_amount')} AS sa_txt,
+    {_present_sql('transaction_timestamp')} AS ts_txt
+  FROM sales_shards
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(q_txt, '^[+-]?[0-9]+(\.0*)?$')
+         THEN try_cast(regexp_extract(q_txt, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS q_val,
+    CASE WHEN regexp_matches(up_txt, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+         THEN try_cast(up_txt AS DECIMAL(12,2)) END AS up_val,
+    CASE WHEN regexp_matches(dp_txt, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+         THEN try_cast(dp_txt AS DECIMAL(5,2)) END AS dp_val,
+    CASE WHEN regexp_matches(sa_txt, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+         THEN try_cast(sa_txt AS DECIMAL(15,2)) END AS sa_val,
+    CASE WHEN regexp_matches(ts_txt, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?$')
+         THEN try_cast(replace(ts_txt, 'T', ' ') AS TIMESTAMP) END AS ts_val
+  FROM txt
+)
+SELECT *,
+  CASE WHEN q_txt IS NOT NULL AND q_val IS NULL THEN 'quantity_sold'
+       WHEN up_txt IS NOT NULL AND up_val IS NULL THEN 'unit_price'
+       WHEN dp_txt IS NOT NULL AND dp_val IS NULL THEN 'discount_pct'
+       WHEN sa_txt IS NOT NULL AND sa_val IS NULL THEN 'sale_amount'
+       WHEN ts_txt IS NOT NULL AND ts_val IS NULL THEN 'transaction_timestamp' END AS reason
+FROM typed
+"""
+
+TYPED_SALES_SQL = f"""
+SELECT transaction_id, store_id, product_id, q_val AS quantity_sold, up_val AS unit_price,
+       dp_val AS discount_pct, sa_val AS sale_amount, ts_val AS transaction_timestamp,
+       shard_name, ingestion_timestamp
+FROM ({SALES_VERDICT_SQL}) WHERE reason IS NULL
+"""
+
+REJECTED_SALES_SQL = f"""
+SELECT transaction_id, store_id, product_id, quantity_sold, unit_price, discount_pct, sale_amount,
+       transaction_timestamp, shard_name, ingestion_timestamp, reason
+FROM ({SALES_VERDICT_SQL}) WHERE reason IS NOT NULL
+"""
+
+
+def day_first_date_sql(v: str) -> str:
+    """DuckDB expression parsing ``v`` in the day-first sheet layouts."""
+    branches = []
+    for pattern, (y, m, d) in DAY_FIRST_DATE_LAYOUTS_SQL:
+        iso = (
+            f"regexp_extract({v}, '{pattern}', {y}) || '-' || lpad(regexp_extract({v}, '{pattern}', {m}), 2, '0')"
+            f" || '-' || lpad(regexp_extract({v}, '{pattern}', {d}), 2, '0')"
+        )
+        branches.append(f"WHEN regexp_matches({v}, '{pattern}') THEN try_cast({iso} AS DATE)")
+    return "CASE " + " ".join(branches) + " END"
+
+
+DAY_FIRST_DATE_LAYOUTS_SQL = (
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (3, 2, 1)),
+    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", (3, 2, 1)),
+    (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$", (3, 2, 1)),
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", (1, 2, 3)),
+)
+
+TYPED_STORES_SQL = f"""
+SELECT store_id, store_name, city, state, region, {day_first_date_sql('store_open_date')} AS store_open_date,
+       ingestion_timestamp
+FROM store_locations
+"""
+
+# Typed raw tables as DuckDB relations, keyed by raw table name.
+RAW_TABLES_SQL = {
+    "suppliers": "SELECT * FROM suppliers",
+    "warehouses": "SELECT * FROM warehouses",
+    "store_locations": TYPED_STORES_SQL,
+    "products": "SELECT * FROM products",
+    "inventories": "SELECT * FROM inventories",
+    "sales": TYPED_SALES_SQL,
+    "shipments": "SELECT * FROM shipments",
+}
