@@ -106,3 +106,34 @@ def run_suite(suite: Suite, models: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         report = report.unionByName(part)
     return report
+
+
+def suite_sql(suite: Suite) -> str:
+    """Reference SQL (DuckDB dialect) of a suite's report, over relations named
+    like the suite's models."""
+    parts = []
+    for k in suite.checks:
+        if k.kind == "unique":
+            failures = (
+                f"(SELECT count(*) FROM (SELECT {k.column} FROM {k.model} WHERE {k.column} IS NOT NULL "
+                f"GROUP BY {k.column} HAVING count(*) > 1))"
+            )
+        elif k.kind == "not_null":
+            failures = f"(SELECT count(*) FROM {k.model} WHERE {k.column} IS NULL)"
+        elif k.kind == "accepted_values":
+            values = ", ".join(f"'{v}'" for v in k.values)
+            failures = (
+                f"(SELECT count(DISTINCT {k.column}) FROM {k.model} "
+                f"WHERE {k.column} IS NOT NULL AND {k.column} NOT IN ({values}))"
+            )
+        else:
+            failures = (
+                f"(SELECT count(*) FROM {k.model} c WHERE c.{k.column} IS NOT NULL AND NOT EXISTS "
+                f"(SELECT 1 FROM {k.parent_model} p WHERE p.{k.parent_column} = c.{k.column}))"
+            )
+        parts.append(
+            f"SELECT '{suite.layer}' AS layer, '{k.model}' AS model, '{k.column}' AS column_name, "
+            f"'{k.kind}' AS check_name, CAST({failures} AS BIGINT) AS failures, "
+            f"CASE WHEN {failures} = 0 THEN 'pass' ELSE 'fail' END AS status"
+        )
+    return "\nUNION ALL\n".join(parts)

@@ -16,7 +16,7 @@ from shelfwise.plans.bronze import bronze
 from shelfwise.plans.quality import BRONZE_KEYS, BRONZE_RELATIONSHIPS
 from shelfwise.plans.silver import SILVER_MODELS
 from shelfwise.session import configure
-from shelfwise.sources.landed import LANDED_TABLES, RAW_TABLES, raw_tables, read_landed, sales_rejects
+from shelfwise.sources.landed import LANDED_TABLES, RAW_TABLES, SALES_VERDICT_SQL, raw_tables, read_landed, sales_rejects
 
 # Landed key column of each table that declares a unique key.
 LANDED_KEYS = (
@@ -216,3 +216,76 @@ def pending_sales_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shards discovered but not landed before 2026-03-01 00:00 UTC."""
     configure(spark)
     return pending_shards(read_landed(spark, folder, RAW_TABLES["sales"][0]), PENDING_CUTOFF)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views
+# (bronze models given as common table expressions where needed).
+def _dup_sql(model: str, col: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{col}' AS column_name, {col} AS value, count(*) AS occurrences "
+        f"FROM {model} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+    )
+
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(_dup_sql(m, c) for m, c in BRONZE_KEYS)
+
+
+def _orphan_sql(child: str, col: str, parent: str, pcol: str) -> str:
+    return (
+        f"SELECT '{child}' AS model, '{col}' AS column_name, c.{col} AS value, count(*) AS rows "
+        f"FROM {child} c WHERE c.{col} IS NOT NULL AND c.{col} NOT IN "
+        f"(SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL) GROUP BY c.{col}"
+    )
+
+
+ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(_orphan_sql(*r) for r in BRONZE_RELATIONSHIPS)
+
+EXACT_REPEATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) "
+    f"AS distinct_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows FROM {t}"
+    for t in LANDED_TABLES
+)
+
+UNTIDY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, upper(trim({c})) AS clean_id, count(DISTINCT {c}) AS spellings, count(*) AS rows "
+    f"FROM {t} WHERE {c} IS NOT NULL GROUP BY upper(trim({c})) HAVING count(DISTINCT {c}) > 1"
+    for t, c in LANDED_KEYS
+)
+
+SURROGATE_COLLISIONS_SQL = """
+WITH w AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY warehouse_id, product_id, snapshot_date
+                ORDER BY ingestion_timestamp DESC NULLS LAST, source_file DESC NULLS LAST,
+                         quantity_available DESC NULLS LAST, reorder_threshold DESC NULLS LAST) AS rn
+                 FROM inventories) WHERE rn = 1),
+k AS (SELECT md5(concat_ws('-', coalesce(trim(upper(CAST(warehouse_id AS VARCHAR))), '__NULL__'),
+                                coalesce(trim(upper(CAST(product_id AS VARCHAR))), '__NULL__'),
+                                coalesce(trim(upper(CAST(snapshot_date AS VARCHAR))), '__NULL__'))) AS inventory_pk,
+             coalesce(warehouse_id, chr(1)) || chr(0) || coalesce(product_id, chr(1)) || chr(0)
+               || coalesce(CAST(snapshot_date AS VARCHAR), chr(1)) AS triple
+      FROM w)
+SELECT inventory_pk, count(*) AS rows, count(DISTINCT triple) AS raw_triples
+FROM k GROUP BY inventory_pk HAVING count(*) > 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT shard_name, shard_day, count(*) AS rows, count(*) FILTER (WHERE sale_day < shard_day) AS late_rows,
+       CAST(max(date_diff('day', sale_day, shard_day)) FILTER (WHERE sale_day < shard_day) AS INTEGER) AS max_days_late
+FROM (SELECT shard_name,
+             CASE WHEN regexp_matches(shard_name, '^sales_[0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}}$')
+                  THEN try_cast(replace(substr(shard_name, 7), '_', '-') AS DATE) END AS shard_day,
+             CAST(ts_val AS DATE) AS sale_day
+      FROM ({SALES_VERDICT_SQL}))
+GROUP BY shard_name, shard_day
+"""
+
+DISCOVER_SHARDS_SQL = """
+SELECT shard_name, row_number() OVER (ORDER BY shard_name) AS ordinal
+FROM (SELECT DISTINCT shard_name FROM sales_shards WHERE shard_name LIKE 'sales_%')
+"""
+
+PENDING_SHARDS_SQL = """
+SELECT DISTINCT shard_name FROM sales_shards WHERE shard_name LIKE 'sales_%'
+EXCEPT
+SELECT DISTINCT shard_name FROM sales_shards WHERE ingestion_timestamp < TIMESTAMPTZ '2026-03-01 00:00:00+00'
+"""

@@ -11,7 +11,12 @@ from shelfwise.plans.layer_jobs import lazy_gold, lazy_silver
 from shelfwise.plans.sales import store_attribute
 from shelfwise.session import configure
 
-DELIVERED = F.col("delivery_status").isin("ON_TIME", "LATE")
+
+
+def delivered():
+    """A delivered shipment: on time or late."""
+    return F.col("delivery_status").isin("ON_TIME", "LATE")
+
 END_OF_QUARTER = date(2026, 3, 31)
 
 
@@ -62,7 +67,7 @@ def warehouse_delays(shipments: DataFrame) -> DataFrame:
 
 def carrier_on_time(shipments: DataFrame) -> DataFrame:
     agg = shipments.groupBy("carrier").agg(
-        F.count(F.when(DELIVERED, 1)).alias("delivered"),
+        F.count(F.when(delivered(), 1)).alias("delivered"),
         F.count(F.when(F.col("delivery_status") == "ON_TIME", 1)).alias("on_time"),
         F.count(F.when(F.col("delivery_status") == "LATE", 1)).alias("late"),
         F.avg(F.col("delivery_delay_days").cast("double")).alias("avg_delay_days"),
@@ -92,7 +97,7 @@ def lane_performance(shipments: DataFrame, stores: DataFrame) -> DataFrame:
     s = shipments.alias("s").join(state.alias("t"), F.col("s.store_id") == F.col("t.store_id"), "left")
     agg = s.groupBy(F.col("s.warehouse_id").alias("warehouse_id"), F.col("t.store_state").alias("store_state"), F.col("s.carrier").alias("carrier")).agg(
         F.count(F.lit(1)).alias("shipments"),
-        F.count(F.when(DELIVERED, 1)).alias("delivered"),
+        F.count(F.when(delivered(), 1)).alias("delivered"),
         F.count(F.when(F.col("delivery_status") == "LATE", 1)).alias("late"),
     )
     rate = F.when(
@@ -139,3 +144,69 @@ def carrier_lane_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery performance per warehouse, destination state and carrier."""
     s = _silver(spark, folder)
     return lane_performance(s["silver_shipments"], s["silver_store_locations"])
+
+
+# Reference SQL (DuckDB dialect) over the silver models and marts.
+OVERDUE_IN_TRANSIT_SQL = """
+SELECT shipment_id, warehouse_id, store_id, carrier, expected_delivery_date,
+       CAST(date_diff('day', expected_delivery_date, DATE '2026-03-31') AS INTEGER) AS days_overdue
+FROM silver_shipments
+WHERE delivery_status = 'IN_TRANSIT' AND expected_delivery_date < DATE '2026-03-31'
+"""
+
+SUPPLIER_ON_TIME_RATE_SQL = """
+SELECT supplier_id, count(*) AS shipments, count(*) FILTER (WHERE is_on_time_flag = 1) AS on_time,
+       count(*) FILTER (WHERE is_late_flag = 1) AS late,
+       count(*) - count(*) FILTER (WHERE is_on_time_flag = 1) - count(*) FILTER (WHERE is_late_flag = 1) AS in_transit,
+       CASE WHEN count(*) FILTER (WHERE is_on_time_flag = 1 OR is_late_flag = 1) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE is_on_time_flag = 1) AS DOUBLE)
+                 / count(*) FILTER (WHERE is_on_time_flag = 1 OR is_late_flag = 1) END AS on_time_rate
+FROM gold_supplier_performance GROUP BY supplier_id
+"""
+
+WAREHOUSE_DELAY_SUMMARY_SQL = """
+SELECT warehouse_id, count(*) AS shipments,
+       count(*) FILTER (WHERE delivery_status <> 'IN_TRANSIT') AS delivered,
+       count(*) FILTER (WHERE delivery_status = 'LATE') AS late,
+       CASE WHEN count(*) FILTER (WHERE delivery_status <> 'IN_TRANSIT') = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE delivery_status = 'LATE') AS DOUBLE)
+                 / count(*) FILTER (WHERE delivery_status <> 'IN_TRANSIT') END AS late_share,
+       avg(CAST(delivery_delay_days AS DOUBLE)) AS avg_delay_days
+FROM silver_shipments GROUP BY warehouse_id
+"""
+
+CARRIER_ON_TIME_RATE_SQL = """
+SELECT carrier, count(*) FILTER (WHERE delivery_status IN ('ON_TIME', 'LATE')) AS delivered,
+       count(*) FILTER (WHERE delivery_status = 'ON_TIME') AS on_time,
+       count(*) FILTER (WHERE delivery_status = 'LATE') AS late,
+       CASE WHEN count(*) FILTER (WHERE delivery_status IN ('ON_TIME', 'LATE')) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE delivery_status = 'ON_TIME') AS DOUBLE)
+                 / count(*) FILTER (WHERE delivery_status IN ('ON_TIME', 'LATE')) END AS on_time_rate,
+       avg(CAST(delivery_delay_days AS DOUBLE)) AS avg_delay_days
+FROM silver_shipments GROUP BY carrier
+"""
+
+SUPPLIER_SCORECARD_SQL = """
+WITH ids AS (SELECT DISTINCT supplier_id FROM silver_suppliers WHERE supplier_id IS NOT NULL)
+SELECT ids.supplier_id,
+       (SELECT count(*) FROM silver_products p WHERE p.supplier_id = ids.supplier_id) AS products,
+       (SELECT count(*) FROM gold_supplier_performance g WHERE g.supplier_id = ids.supplier_id) AS shipments,
+       (SELECT count(*) FROM gold_supplier_performance g WHERE g.supplier_id = ids.supplier_id AND is_late_flag = 1) AS late,
+       (SELECT count(*) FROM gold_supplier_performance g WHERE g.supplier_id = ids.supplier_id AND is_on_time_flag = 1) AS on_time,
+       (SELECT avg(CAST(delivery_delay_days AS DOUBLE)) FROM gold_supplier_performance g
+        WHERE g.supplier_id = ids.supplier_id) AS avg_delay_days
+FROM ids
+"""
+
+CARRIER_LANE_PERFORMANCE_SQL = """
+WITH st AS (SELECT store_id, max(state) AS store_state FROM silver_store_locations GROUP BY store_id)
+SELECT s.warehouse_id, st.store_state, s.carrier, count(*) AS shipments,
+       count(*) FILTER (WHERE s.delivery_status IN ('ON_TIME', 'LATE')) AS delivered,
+       count(*) FILTER (WHERE s.delivery_status = 'LATE') AS late,
+       CASE WHEN count(*) FILTER (WHERE s.delivery_status IN ('ON_TIME', 'LATE')) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE s.delivery_status IN ('ON_TIME', 'LATE'))
+                      - count(*) FILTER (WHERE s.delivery_status = 'LATE') AS DOUBLE)
+                 / count(*) FILTER (WHERE s.delivery_status IN ('ON_TIME', 'LATE')) END AS on_time_rate
+FROM silver_shipments s LEFT JOIN st ON s.store_id = st.store_id
+GROUP BY 1, 2, 3
+"""

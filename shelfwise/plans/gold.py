@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.labels import flag, replenishment_priority
+from shelfwise.plans.silver import SILVER_SQL, with_relations_sql
 
 GOLD_MODELS = (
     "gold_product_stockouts",
@@ -130,3 +131,58 @@ def warehouse_efficiency(warehouses: DataFrame, inventories: DataFrame) -> DataF
         (F.col("i.units") * F.col("w.copies")).cast("bigint").alias("total_units_on_hand"),
         F.try_divide(F.col("i.threshold_sum").cast("double"), F.col("i.threshold_count").cast("double")).alias("avg_reorder_point"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the marts, over the silver models given as
+# common table expressions (see ``silver.with_silver_sql``).
+PRODUCT_STOCKOUTS_SQL = """
+SELECT i.inventory_pk, i.snapshot_date, p.product_id, p.product_name, p.category, p.brand, p.price_segment,
+       i.warehouse_id, i.quantity_available, i.reorder_threshold, i.stock_status,
+       CASE WHEN i.stock_status = 'OUT_OF_STOCK' AND p.price_segment = 'HIGH_VALUE' THEN 'CRITICAL'
+            WHEN i.stock_status = 'OUT_OF_STOCK' THEN 'URGENT'
+            WHEN i.stock_status = 'LOW_STOCK' THEN 'WARNING' ELSE 'STABLE' END AS replenishment_priority
+FROM silver_inventories i LEFT JOIN silver_products p ON i.product_id = p.product_id
+"""
+
+SUPPLIER_PERFORMANCE_SQL = """
+SELECT s.shipment_id, s.shipment_date, u.supplier_id, u.supplier_name, u.category AS supplier_category,
+       p.product_name, s.carrier, s.delivery_status, s.delivery_delay_days,
+       CAST(CASE WHEN s.delivery_status = 'LATE' THEN 1 ELSE 0 END AS INTEGER) AS is_late_flag,
+       CAST(CASE WHEN s.delivery_status = 'ON_TIME' THEN 1 ELSE 0 END AS INTEGER) AS is_on_time_flag
+FROM silver_shipments s
+LEFT JOIN silver_products p ON s.product_id = p.product_id
+LEFT JOIN silver_suppliers u ON p.supplier_id = u.supplier_id
+"""
+
+REGIONAL_DEMAND_SQL = """
+SELECT t.region, t.state, t.city, t.store_name, s.transaction_date, p.category AS product_category, p.brand,
+       CAST(sum(s.quantity_sold) AS BIGINT) AS total_qty_sold,
+       CAST(sum(s.gross_sale_amount) AS DECIMAL(25,2)) AS total_gross_revenue,
+       CAST(sum(s.net_sale_amount) AS DECIMAL(25,2)) AS total_net_revenue
+FROM silver_sales s
+LEFT JOIN silver_store_locations t ON s.store_id = t.store_id
+LEFT JOIN silver_products p ON s.product_id = p.product_id
+GROUP BY ALL
+"""
+
+WAREHOUSE_EFFICIENCY_SQL = """
+SELECT w.warehouse_id, w.city, w.state, i.snapshot_date,
+       count(DISTINCT i.product_id) AS unique_products_stored,
+       CAST(sum(i.quantity_available) AS BIGINT) AS total_units_on_hand,
+       sum(CAST(i.reorder_threshold AS DOUBLE)) / count(i.reorder_threshold) AS avg_reorder_point
+FROM silver_warehouses w LEFT JOIN silver_inventories i ON w.warehouse_id = i.warehouse_id
+GROUP BY ALL
+"""
+
+GOLD_SQL = {
+    "gold_product_stockouts": PRODUCT_STOCKOUTS_SQL,
+    "gold_supplier_performance": SUPPLIER_PERFORMANCE_SQL,
+    "gold_regional_demand": REGIONAL_DEMAND_SQL,
+    "gold_warehouse_efficiency": WAREHOUSE_EFFICIENCY_SQL,
+}
+
+
+def with_gold_sql(body: str) -> str:
+    """Prefix a query with the silver models and the marts as common table
+    expressions."""
+    return with_relations_sql({**SILVER_SQL, **GOLD_SQL}, body)

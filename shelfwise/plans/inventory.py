@@ -184,3 +184,87 @@ def product_stockout_rate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each product's snapshots that are out of stock."""
     configure(spark)
     return stockout_rate(lazy_gold(lazy_silver(spark, folder))["gold_product_stockouts"])
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views.
+CLEAN_SNAPSHOTS_SQL = """
+SELECT warehouse_id, product_id, snapshot_date, quantity_available, reorder_threshold,
+       CASE WHEN quantity_available = 0 THEN 'OUT_OF_STOCK'
+            WHEN quantity_available <= reorder_threshold THEN 'LOW_STOCK' ELSE 'HEALTHY' END AS stock_status
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY warehouse_id, product_id, snapshot_date
+           ORDER BY ingestion_timestamp DESC NULLS LAST, source_file DESC NULLS LAST,
+                    quantity_available DESC NULLS LAST, reorder_threshold DESC NULLS LAST) AS rn
+  FROM (SELECT upper(trim(warehouse_id)) AS warehouse_id, upper(trim(product_id)) AS product_id, snapshot_date,
+               quantity_available, reorder_threshold, source_file, ingestion_timestamp FROM inventories) c
+  WHERE warehouse_id IS NOT NULL AND product_id IS NOT NULL AND snapshot_date IS NOT NULL)
+WHERE rn = 1
+"""
+
+INVENTORY_CHANGE_SQL = """
+SELECT warehouse_id, product_id, snapshot_date, quantity_available,
+       lag(snapshot_date) OVER w AS previous_snapshot_date,
+       lag(quantity_available) OVER w AS previous_quantity,
+       quantity_available - lag(quantity_available) OVER w AS change
+FROM clean_snapshots
+WINDOW w AS (PARTITION BY warehouse_id, product_id ORDER BY snapshot_date)
+"""
+
+STOCKOUT_STREAKS_SQL = """
+WITH m AS (SELECT *, coalesce(quantity_available = 0, false) AS z FROM clean_snapshots),
+s AS (SELECT *, CASE WHEN z AND NOT coalesce(lag(z) OVER w, false) THEN 1 ELSE 0 END AS start
+      FROM m WINDOW w AS (PARTITION BY warehouse_id, product_id ORDER BY snapshot_date)),
+g AS (SELECT *, sum(start) OVER (PARTITION BY warehouse_id, product_id ORDER BY snapshot_date
+                                 ROWS UNBOUNDED PRECEDING) AS grp FROM s)
+SELECT warehouse_id, product_id, min(snapshot_date) AS streak_start, max(snapshot_date) AS streak_end,
+       count(*) AS snapshots
+FROM g WHERE z GROUP BY warehouse_id, product_id, grp
+"""
+
+_ON_HAND_SQL = """
+SELECT product_id, sum(quantity_available) AS units_on_hand
+FROM clean_snapshots WHERE snapshot_date = DATE '2026-03-30' GROUP BY product_id
+"""
+
+DAYS_OF_COVER_SQL = f"""
+WITH oh AS ({_ON_HAND_SQL}),
+sold AS (SELECT product_id, sum(quantity_sold) AS u FROM silver_sales
+         WHERE transaction_date BETWEEN DATE '2026-03-03' AND DATE '2026-03-30' GROUP BY product_id)
+SELECT oh.product_id, CAST(oh.units_on_hand AS BIGINT) AS units_on_hand,
+       CAST(coalesce(sold.u, 0) AS DOUBLE) / 28 AS avg_daily_units,
+       CASE WHEN oh.units_on_hand IS NULL OR coalesce(sold.u, 0) = 0 THEN NULL
+            ELSE oh.units_on_hand / (CAST(coalesce(sold.u, 0) AS DOUBLE) / 28) END AS days_of_cover
+FROM oh LEFT JOIN sold ON oh.product_id = sold.product_id
+"""
+
+SLOW_MOVING_SQL = f"""
+WITH oh AS ({_ON_HAND_SQL})
+SELECT oh.product_id, CAST(oh.units_on_hand AS BIGINT) AS units_on_hand,
+       (SELECT max(s.transaction_date) FROM silver_sales s
+        WHERE s.product_id = oh.product_id AND s.quantity_sold > 0) AS last_sale_date
+FROM oh
+WHERE oh.units_on_hand > 0 AND NOT EXISTS (
+  SELECT 1 FROM silver_sales s WHERE s.product_id = oh.product_id AND s.quantity_sold > 0
+     AND s.transaction_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31')
+"""
+
+SHIPMENT_STOCK_ASOF_SQL = """
+WITH a AS (
+  SELECT s.shipment_id, s.warehouse_id, s.product_id, s.shipment_date,
+         (SELECT max(c.snapshot_date) FROM clean_snapshots c
+          WHERE c.warehouse_id = s.warehouse_id AND c.product_id = s.product_id
+            AND c.snapshot_date <= s.shipment_date) AS d
+  FROM silver_shipments s)
+SELECT a.shipment_id, a.warehouse_id, a.product_id, a.shipment_date, a.d AS stock_snapshot_date,
+       c.quantity_available AS stock_on_hand
+FROM a LEFT JOIN clean_snapshots c
+  ON c.warehouse_id = a.warehouse_id AND c.product_id = a.product_id AND c.snapshot_date = a.d
+"""
+
+PRODUCT_STOCKOUT_RATE_SQL = """
+SELECT product_id, count(*) AS snapshots,
+       count(*) FILTER (WHERE stock_status = 'OUT_OF_STOCK') AS out_of_stock_snapshots,
+       CAST(count(*) FILTER (WHERE stock_status = 'OUT_OF_STOCK') AS DOUBLE) / count(*) AS stockout_rate
+FROM gold_product_stockouts GROUP BY product_id
+"""

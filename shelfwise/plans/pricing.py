@@ -80,3 +80,33 @@ def sales_price_deviation(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     history = price_history(read_landed(spark, folder, "products"))
     return price_deviation(lazy_silver(spark, folder)["silver_sales"], history)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables and silver models.
+PRICE_HISTORY_SQL = """
+WITH c AS (SELECT upper(trim(product_id)) AS pid, * EXCLUDE (product_id) FROM products
+           WHERE upper(trim(product_id)) IS NOT NULL),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pid, ingestion_timestamp
+                     ORDER BY source_file DESC NULLS LAST, product_name DESC NULLS LAST, category DESC NULLS LAST,
+                              brand DESC NULLS LAST, supplier_id DESC NULLS LAST, unit_price DESC NULLS LAST) AS rn
+                     FROM c) WHERE rn = 1),
+m AS (SELECT *, CASE WHEN lag(ingestion_timestamp) OVER w IS NULL
+                       OR lag(unit_price) OVER w IS DISTINCT FROM unit_price THEN 1 ELSE 0 END AS new
+      FROM d WINDOW w AS (PARTITION BY pid ORDER BY ingestion_timestamp)),
+g AS (SELECT *, sum(new) OVER (PARTITION BY pid ORDER BY ingestion_timestamp ROWS UNBOUNDED PRECEDING) AS v FROM m),
+vv AS (SELECT pid, v, min(ingestion_timestamp) AS valid_from, any_value(unit_price) AS unit_price FROM g GROUP BY pid, v)
+SELECT pid AS product_id, unit_price, valid_from,
+       lead(valid_from) OVER (PARTITION BY pid ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY pid ORDER BY valid_from) IS NULL AS is_current
+FROM vv
+"""
+
+PRICE_DEVIATION_SQL = """
+SELECT s.transaction_id, s.product_id, s.transaction_at, s.unit_price, h.unit_price AS catalog_price,
+       CAST(s.unit_price - h.unit_price AS DECIMAL(13,2)) AS price_gap
+FROM silver_sales s
+LEFT JOIN product_price_history h
+  ON h.product_id = s.product_id AND h.valid_from <= CAST(s.transaction_at AS TIMESTAMPTZ)
+ AND (h.valid_to IS NULL OR CAST(s.transaction_at AS TIMESTAMPTZ) < h.valid_to)
+WHERE s.product_id IS NOT NULL AND s.transaction_at IS NOT NULL
+"""

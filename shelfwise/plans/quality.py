@@ -10,7 +10,10 @@ from shelfwise.functions.labels import (
     REPLENISHMENT_PRIORITIES,
     STOCK_STATUSES,
 )
-from shelfwise.operators.checks import Check, Suite
+from shelfwise.operators.checks import Check, Suite, suite_sql
+from shelfwise.plans.gold import with_gold_sql
+from shelfwise.plans.silver import with_silver_sql
+from shelfwise.sources.landed import RAW_TABLES_SQL
 
 # Declared unique keys of the bronze models that have one.
 BRONZE_KEYS = (
@@ -96,3 +99,17 @@ def _with_severity(checks: list[Check], warn: frozenset[tuple[str, str, str]]) -
 
 
 SUITES = {"bronze": bronze_suite, "silver": silver_suite, "gold": gold_suite}
+
+
+def _bronze_relations_sql() -> str:
+    return ",\n".join(f"bronze_{name} AS ({sql})" for name, sql in RAW_TABLES_SQL.items())
+
+
+def quality_report_sql(layer: str) -> str:
+    """Reference SQL (DuckDB dialect) for a layer's report over the landed tables."""
+    body = suite_sql(SUITES[layer]())
+    if layer == "bronze":
+        return f"WITH {_bronze_relations_sql()}\n{body}"
+    if layer == "silver":
+        return with_silver_sql(body)
+    return with_gold_sql(body)

@@ -184,8 +184,10 @@ def weekly_variability(sales: DataFrame, first_monday: date, weeks: int) -> Data
         .agg(F.sum("u").alias("s1"), F.sum(F.col("u") * F.col("u")).alias("s2"))
     )
     j = products.join(weekly, "product_id", "left")
-    mean = F.coalesce(F.col("s1"), F.lit(0.0)) / weeks
-    var = F.greatest(F.coalesce(F.col("s2"), F.lit(0.0)) / weeks - mean * mean, F.lit(0.0))
+    s1, s2 = F.coalesce(F.col("s1"), F.lit(0.0)), F.coalesce(F.col("s2"), F.lit(0.0))
+    mean = s1 / weeks
+    # n*sum(x^2) - sum(x)^2 is exact for whole-unit weeks, so equal weeks give 0.
+    var = F.greatest((s2 * weeks - s1 * s1) / (weeks * weeks), F.lit(0.0))
     out = j.select("product_id", mean.alias("mean_weekly_units"), F.sqrt(var).alias("stddev_weekly_units"))
     return out.withColumn(
         "cv", F.when(F.col("mean_weekly_units") != 0, F.col("stddev_weekly_units") / F.col("mean_weekly_units"))
@@ -328,3 +330,148 @@ def sales_vs_shipments_job(spark: SparkSession, folder: str) -> DataFrame:
 def price_segment_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Products per category and price segment."""
     return price_segment_mix(_silver(spark, folder)["silver_products"])
+
+
+# Reference SQL (DuckDB dialect) over the silver models and marts.
+ABC_CLASSES_SQL = """
+WITH p AS (SELECT product_id, CAST(coalesce(sum(net_sale_amount), 0) AS DECIMAL(25,2)) AS net_revenue
+           FROM silver_sales WHERE product_id IS NOT NULL GROUP BY product_id),
+r AS (SELECT *, sum(net_revenue) OVER (ORDER BY net_revenue DESC, product_id ASC
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+             sum(net_revenue) OVER () AS total FROM p)
+SELECT product_id, net_revenue,
+       CASE WHEN total > 0 THEN CAST(run AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+       CASE WHEN total IS NULL OR total <= 0 THEN 'C'
+            WHEN CAST(run - net_revenue AS DOUBLE) / CAST(total AS DOUBLE) < 0.8 THEN 'A'
+            WHEN CAST(run - net_revenue AS DOUBLE) / CAST(total AS DOUBLE) < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM r
+"""
+
+STORE_REVENUE_RANK_SQL = """
+WITH r AS (SELECT store_id, CAST(sum(net_sale_amount) AS DECIMAL(25,2)) AS net_revenue
+           FROM silver_sales WHERE store_id IS NOT NULL GROUP BY store_id),
+st AS (SELECT store_id, max(state) AS state FROM silver_store_locations GROUP BY store_id)
+SELECT r.store_id, st.state, r.net_revenue,
+       CAST(dense_rank() OVER (PARTITION BY st.state ORDER BY r.net_revenue DESC NULLS LAST) AS INTEGER) AS state_rank
+FROM r LEFT JOIN st ON r.store_id = st.store_id
+"""
+
+STORE_RUNNING_REVENUE_SQL = """
+WITH d AS (SELECT store_id, transaction_date, CAST(sum(net_sale_amount) AS DECIMAL(25,2)) AS daily_net
+           FROM silver_sales WHERE store_id IS NOT NULL AND transaction_date IS NOT NULL
+           GROUP BY store_id, transaction_date)
+SELECT store_id, transaction_date, daily_net,
+       CAST(sum(daily_net) OVER (PARTITION BY store_id ORDER BY transaction_date ROWS UNBOUNDED PRECEDING)
+            AS DECIMAL(25,2)) AS running_net
+FROM d
+"""
+
+WEEKLY_REGION_GROWTH_SQL = """
+WITH w AS (SELECT region, CAST(date_trunc('week', transaction_date) AS DATE) AS week_start,
+                  CAST(sum(total_net_revenue) AS DECIMAL(25,2)) AS net_revenue
+           FROM gold_regional_demand WHERE transaction_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.region, a.week_start, a.net_revenue, b.net_revenue AS previous_net,
+       CASE WHEN b.net_revenue IS NULL OR b.net_revenue = 0 THEN NULL
+            ELSE CAST(a.net_revenue - b.net_revenue AS DOUBLE) / CAST(b.net_revenue AS DOUBLE) END AS growth
+FROM w a LEFT JOIN w b ON a.region IS NOT DISTINCT FROM b.region AND b.week_start = a.week_start - 7
+"""
+
+REGIONAL_REVENUE_ROLLUP_SQL = """
+SELECT month, region, state, city,
+       CAST(grouping(month) + grouping(region) + grouping(state) + grouping(city) AS INTEGER) AS grouping_level,
+       CAST(sum(total_qty_sold) AS BIGINT) AS total_qty_sold,
+       CAST(sum(total_net_revenue) AS DECIMAL(25,2)) AS total_net_revenue
+FROM (SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS month FROM gold_regional_demand)
+GROUP BY ROLLUP (month, region, state, city)
+"""
+
+DEMAND_CUBE_SQL = """
+SELECT region, product_category, month,
+       CAST(grouping(region, product_category, month) AS INTEGER) AS grouping_id,
+       CAST(sum(total_qty_sold) AS BIGINT) AS total_qty_sold,
+       CAST(sum(total_net_revenue) AS DECIMAL(25,2)) AS total_net_revenue
+FROM (SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS month FROM gold_regional_demand)
+GROUP BY CUBE (region, product_category, month)
+"""
+
+MONTHLY_CATEGORY_PIVOT_SQL = """
+SELECT p.category,
+       CAST(sum(s.quantity_sold) FILTER (WHERE month(s.transaction_date) = 1) AS BIGINT) AS units_2026_01,
+       CAST(sum(s.quantity_sold) FILTER (WHERE month(s.transaction_date) = 2) AS BIGINT) AS units_2026_02,
+       CAST(sum(s.quantity_sold) FILTER (WHERE month(s.transaction_date) = 3) AS BIGINT) AS units_2026_03
+FROM silver_sales s LEFT JOIN silver_products p ON s.product_id = p.product_id
+WHERE s.transaction_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
+GROUP BY p.category
+"""
+
+DISCOUNT_BAND_REVENUE_SQL = """
+SELECT CASE WHEN discount_pct < 0 THEN 'negative' WHEN discount_pct = 0 THEN 'none'
+            WHEN discount_pct <= 0.10 THEN 'to_10' WHEN discount_pct <= 0.20 THEN 'to_20'
+            WHEN discount_pct <= 0.30 THEN 'to_30' ELSE 'over_30' END AS discount_band,
+       count(*) AS sales, CAST(sum(quantity_sold) AS BIGINT) AS units,
+       CAST(sum(gross_sale_amount) AS DECIMAL(25,2)) AS gross, CAST(sum(net_sale_amount) AS DECIMAL(25,2)) AS net
+FROM silver_sales GROUP BY 1
+"""
+
+STORE_COHORT_REVENUE_SQL = """
+WITH st AS (SELECT store_id, max(store_open_date) AS d FROM silver_store_locations GROUP BY store_id)
+SELECT CAST(year(st.d) AS INTEGER) AS open_year, count(DISTINCT s.store_id) AS stores,
+       CAST(sum(s.net_sale_amount) AS DECIMAL(25,2)) AS net_revenue
+FROM silver_sales s LEFT JOIN st ON s.store_id = st.store_id
+WHERE s.store_id IS NOT NULL GROUP BY 1
+"""
+
+TOP_PRODUCTS_PER_REGION_SQL = """
+WITH rg AS (SELECT store_id, max(region) AS region FROM silver_store_locations GROUP BY store_id),
+pr AS (SELECT rg.region, s.product_id, CAST(sum(s.net_sale_amount) AS DECIMAL(25,2)) AS net_revenue
+       FROM silver_sales s LEFT JOIN rg ON s.store_id = rg.store_id
+       WHERE s.product_id IS NOT NULL GROUP BY 1, 2),
+rk AS (SELECT *, row_number() OVER (PARTITION BY region ORDER BY net_revenue DESC NULLS LAST, product_id)
+                 AS product_rank FROM pr)
+SELECT region, CAST(product_rank AS INTEGER) AS product_rank, product_id, net_revenue FROM rk WHERE product_rank <= 5
+"""
+
+DEMAND_VARIABILITY_SQL = """
+WITH prods AS (SELECT DISTINCT product_id FROM silver_sales WHERE product_id IS NOT NULL),
+weeks AS (SELECT range AS w FROM range(0, 12)),
+wk AS (SELECT product_id, CAST(floor(date_diff('day', DATE '2026-01-05', transaction_date) / 7) AS BIGINT) AS w,
+              coalesce(sum(quantity_sold), 0) AS u
+       FROM silver_sales WHERE product_id IS NOT NULL
+        AND transaction_date BETWEEN DATE '2026-01-05' AND DATE '2026-03-29' GROUP BY 1, 2),
+f AS (SELECT p.product_id, weeks.w, CAST(coalesce(wk.u, 0) AS DOUBLE) AS u
+      FROM prods p CROSS JOIN weeks LEFT JOIN wk ON wk.product_id = p.product_id AND wk.w = weeks.w)
+SELECT product_id, avg(u) AS mean_weekly_units, stddev_pop(u) AS stddev_weekly_units,
+       CASE WHEN avg(u) = 0 THEN NULL ELSE stddev_pop(u) / avg(u) END AS cv
+FROM f GROUP BY product_id
+"""
+
+EXPONENTIAL_SMOOTHING_SQL = """
+WITH RECURSIVE days AS (
+  SELECT CAST(range AS DATE) AS d, row_number() OVER (ORDER BY range) AS t
+  FROM range(DATE '2026-01-01', DATE '2026-04-01', INTERVAL 1 DAY)),
+prods AS (SELECT DISTINCT product_id FROM silver_sales WHERE product_id IS NOT NULL),
+daily AS (SELECT product_id, transaction_date AS d, sum(quantity_sold) AS q FROM silver_sales GROUP BY 1, 2),
+x AS (SELECT p.product_id, days.t, CAST(coalesce(daily.q, 0) AS DOUBLE) AS x
+      FROM prods p CROSS JOIN days LEFT JOIN daily ON daily.product_id = p.product_id AND daily.d = days.d),
+sm AS (SELECT product_id, t, x AS s FROM x WHERE t = 1
+       UNION ALL
+       SELECT x.product_id, x.t, 0.3 * x.x + 0.7 * sm.s FROM sm JOIN x ON x.product_id = sm.product_id AND x.t = sm.t + 1)
+SELECT sm.product_id, sm.s AS level, CAST(u.units AS BIGINT) AS units
+FROM sm JOIN (SELECT product_id, sum(x) AS units FROM x GROUP BY product_id) u ON u.product_id = sm.product_id
+WHERE sm.t = 90
+"""
+
+SALES_VS_SHIPMENTS_SQL = """
+WITH a AS (SELECT store_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, sum(quantity_sold) AS us
+           FROM silver_sales WHERE store_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT store_id, CAST(date_trunc('month', actual_delivery_date) AS DATE) AS month, sum(quantity_shipped) AS ur
+      FROM silver_shipments WHERE store_id IS NOT NULL AND actual_delivery_date IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(a.store_id, b.store_id) AS store_id, coalesce(a.month, b.month) AS month,
+       CAST(coalesce(a.us, 0) AS BIGINT) AS units_sold, CAST(coalesce(b.ur, 0) AS BIGINT) AS units_received,
+       CAST(coalesce(b.ur, 0) - coalesce(a.us, 0) AS BIGINT) AS gap
+FROM a FULL JOIN b ON a.store_id = b.store_id AND a.month = b.month
+"""
+
+PRICE_SEGMENT_MIX_SQL = """
+SELECT category, price_segment, count(*) AS products FROM silver_products GROUP BY 1, 2
+"""

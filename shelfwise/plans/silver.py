@@ -256,7 +256,13 @@ FROM ({_latest_sql(_RAW['shipments'], 'shipment_id',
 }
 
 
+def with_relations_sql(relations: dict[str, str], body: str) -> str:
+    """``body`` (which may have its own WITH) over named relations given as
+    common table expressions."""
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in relations.items())
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
+
+
 def with_silver_sql(body: str) -> str:
-    """Prefix a query with the silver models as common table expressions."""
-    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in SILVER_SQL.items())
-    return f"WITH {ctes}\n{body}"
+    """``body`` over the silver models."""
+    return with_relations_sql(SILVER_SQL, body)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_day_first_date
 from shelfwise.session import configure
-from shelfwise.sources.landed import parse_sheet_dates, read_landed
+from shelfwise.sources.landed import day_first_date_sql, parse_sheet_dates, read_landed
 
 # Candidate types in order of preference, with what an exact conversion of the
 # whole text looks like.
@@ -90,3 +90,10 @@ def infer_sheet_types(spark: SparkSession, folder: str) -> DataFrame:
     """Narrowest nullable type of each store worksheet column."""
     configure(spark)
     return infer_types(parse_sheet_dates(read_landed(spark, folder, "store_locations")))
+
+
+# Reference SQL (DuckDB dialect) over the landed store sheet.
+SHEET_DATES_SQL = f"""
+SELECT store_id, store_open_date AS store_open_date_text, {day_first_date_sql('store_open_date')} AS store_open_date
+FROM store_locations
+"""

@@ -41,7 +41,15 @@ def _canon(v):
 
 
 def _rows(rows, columns):
-    return sorted((tuple(_canon(r[c]) for c in columns) for r in rows), key=repr)
+    return sorted(((tuple(_canon(r[c]) for c in columns), tuple(r[c] for c in columns)) for r in rows), key=lambda p: repr(p[0]))
+
+
+def _close(a, b) -> bool:
+    if a == b:
+        return True
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return False
 
 
 def spark_rows(df, columns=None):
@@ -61,5 +69,8 @@ def assert_same(df, con, sql, drop=()):
     got = spark_rows(df, columns)
     want = duck_rows(con, sql, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for a, b in zip(got, want):
-        assert a == b, f"first difference:\n spark {a}\n duck  {b}"
+    for (ca, ra), (cb, rb) in zip(got, want):
+        if ca == cb:
+            continue
+        same = all(_close(x, y) or _canon(x) == _canon(y) for x, y in zip(ra, rb))
+        assert same, f"first difference:\n spark {ca}\n duck  {cb}"
