@@ -14,8 +14,11 @@ from shelfwise.plans import data_health, deliveries, inventory, pricing, sales
 from shelfwise.plans.gold import GOLD_SQL
 from shelfwise.plans.quality import quality_report_sql
 from shelfwise.plans.silver import SILVER_SQL, with_relations_sql
-from shelfwise.sources.landed import RAW_TABLES_SQL, REJECTED_SALES_SQL
+from shelfwise.sources.landed import RAW_TABLES_SQL, REJECTED_SALES_SQL, TYPED_SALES_SQL
 from shelfwise.sources.sheet import SHEET_DATES_SQL
+from shelfwise.streaming.hourly import HOURLY_WATERMARK_SQL
+from shelfwise.streaming.shipment_status import SHIPMENT_STATUS_SQL
+from shelfwise.streaming.stockout_alerts import STOCKOUT_ALERTS_SQL
 
 
 def reference_queries() -> dict[str, str]:
@@ -68,4 +71,7 @@ def reference_queries() -> dict[str, str]:
         "carrier_lane_performance": with_relations_sql(silver, deliveries.CARRIER_LANE_PERFORMANCE_SQL),
         "product_price_history": pricing.PRICE_HISTORY_SQL,
         "sales_price_deviation": with_relations_sql(history, pricing.PRICE_DEVIATION_SQL),
+        "continuous_shipment_status": SHIPMENT_STATUS_SQL,
+        "stockout_alert_stream": with_relations_sql(snaps, STOCKOUT_ALERTS_SQL),
+        "hourly_sales_watermark": with_relations_sql({"typed_sales": TYPED_SALES_SQL}, HOURLY_WATERMARK_SQL),
     }

@@ -252,3 +252,23 @@ RAW_TABLES_SQL = {
     "sales": TYPED_SALES_SQL,
     "shipments": "SELECT * FROM shipments",
 }
+
+
+def read_landed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One landed table as a file stream with the table's own schema.
+
+    A table stored as a folder of files is streamed from that folder; a table
+    stored as a single file is streamed from its parent folder with a file
+    name filter, because the file source lists folders.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

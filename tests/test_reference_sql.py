@@ -19,6 +19,7 @@ def _job(name):
         sales,
     )
     from shelfwise.sources import sheet
+    from shelfwise.streaming import hourly, shipment_status, stockout_alerts
 
     jobs = {
         "gold_product_stockouts": lambda s, f: layer_jobs.lazy_gold(layer_jobs.lazy_silver(s, f))["gold_product_stockouts"],
@@ -67,6 +68,9 @@ def _job(name):
         "carrier_lane_performance": deliveries.carrier_lane_performance_job,
         "product_price_history": lambda s, f: pricing.price_history(s.read.parquet(f"{f}/products.parquet")),
         "sales_price_deviation": pricing.sales_price_deviation,
+        "continuous_shipment_status": shipment_status.continuous_shipment_status,
+        "stockout_alert_stream": stockout_alerts.stockout_alert_stream,
+        "hourly_sales_watermark": hourly.hourly_sales_watermark,
     }
     return jobs[name]
 
