@@ -72,3 +72,24 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
+
+    # -- append-only tables (raw loads): one committed folder per load batch
+    def append_batch(self, df: DataFrame, layer: str, name: str) -> str:
+        """Append ``df`` as a new batch folder; it counts once committed."""
+        folder = self.table_folder(layer, name)
+        versions = self._versions(folder)
+        nxt = (versions[-1][0] + 1) if versions else 1
+        path = f"{folder}/v{nxt:06d}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def committed_paths(self, layer: str, name: str) -> list[str]:
+        folder = self.table_folder(layer, name)
+        return [f"{folder}/v{v:06d}" for v, ok in self._versions(folder) if ok]
+
+    def read_batches(self, layer: str, name: str) -> DataFrame | None:
+        """Union of all committed batches, or None when there are none."""
+        paths = self.committed_paths(layer, name)
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
