@@ -7,6 +7,7 @@ inside the cluster's shared checkpoint folder and return the stored result.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,26 +26,51 @@ def new_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, new_run_folder(spark, purpose))
 
 
-def lazy_silver(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> dict[str, DataFrame]:
-    """All seven silver tables as lazy first-build plans (nothing stored)."""
+class LazyModels(Mapping):
+    """Named DataFrame plans built on first access and then reused, so a job
+    only pays for planning the models it reads."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def lazy_silver(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> Mapping[str, DataFrame]:
+    """The seven silver tables as first-build plans (nothing stored)."""
     run_ts = run_ts or datetime.now(timezone.utc)
-    return {
-        name: silver_from_raw(m, raw_table(spark, folder, m.raw), run_ts) for name, m in SILVER_MODELS.items()
-    }
 
+    def builder(m):
+        return lambda: silver_from_raw(m, raw_table(spark, folder, m.raw), run_ts)
+
+    return LazyModels({name: builder(m) for name, m in SILVER_MODELS.items()})
 
-def lazy_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+
+def lazy_gold(silver: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """The four marts as plans over the given silver tables."""
     s = silver
-    return {
-        "gold_product_stockouts": gold_marts.product_stockouts(s["silver_inventories"], s["silver_products"]),
-        "gold_supplier_performance": gold_marts.supplier_performance(
+    return LazyModels({
+        "gold_product_stockouts": lambda: gold_marts.product_stockouts(s["silver_inventories"], s["silver_products"]),
+        "gold_supplier_performance": lambda: gold_marts.supplier_performance(
             s["silver_shipments"], s["silver_products"], s["silver_suppliers"]
         ),
-        "gold_regional_demand": gold_marts.regional_demand(
+        "gold_regional_demand": lambda: gold_marts.regional_demand(
             s["silver_sales"], s["silver_store_locations"], s["silver_products"]
         ),
-        "gold_warehouse_efficiency": gold_marts.warehouse_efficiency(s["silver_warehouses"], s["silver_inventories"]),
-    }
+        "gold_warehouse_efficiency": lambda: gold_marts.warehouse_efficiency(
+            s["silver_warehouses"], s["silver_inventories"]
+        ),
+    })
 
 
 def _stored_silver(spark: SparkSession, folder: str, name: str) -> DataFrame:
