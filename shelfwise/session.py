@@ -21,6 +21,10 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Micros rather than INT96 so timestamp filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # HotSpot does not JIT-compile methods above 8000 bytes of bytecode; a
+    # whole-stage method that large (the point-of-sale text conversion) would
+    # run interpreted, so such subtrees fall back to per-operator code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Only the partitions a job writes are replaced.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

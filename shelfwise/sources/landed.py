@@ -10,7 +10,7 @@ source name column so deduplication can break ties by it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import (
@@ -114,22 +114,33 @@ def _sales_with_verdict(shards: DataFrame) -> DataFrame:
     )
 
 
+def sales_convert(name: str) -> Column:
+    """Typed value of one landed sales text column."""
+    return dict(SALES_CONVERSIONS)[name](F.col(name))
+
+
+def sales_row_converts() -> Column:
+    """True when every non-missing sales value converts: a flat conjunction of
+    per-column checks, cheap to evaluate before the typed projection."""
+    ok = F.lit(True)
+    for name, _ in SALES_CONVERSIONS:
+        ok = ok & (missing_text(F.col(name)) | sales_convert(name).isNotNull())
+    return ok
+
+
 def type_sales(shards: DataFrame) -> DataFrame:
     """Typed raw sales: converted shard rows, rejected rows left out.
 
     Keeps ``shard_name`` and ``ingestion_timestamp`` after the business columns.
     """
-    v = _sales_with_verdict(shards).where(F.col("_reject_reason").isNull())
-    cols = [F.col(c) for c in SALES_ID_COLUMNS] + [
-        F.col(f"_t_{name}").alias(name) for name, _ in SALES_CONVERSIONS
-    ]
-    return v.select(*cols, "shard_name", "ingestion_timestamp")
+    cols = [F.col(c) for c in SALES_ID_COLUMNS] + [sales_convert(name).alias(name) for name, _ in SALES_CONVERSIONS]
+    return shards.where(sales_row_converts()).select(*cols, "shard_name", "ingestion_timestamp")
 
 
 def sales_rejects(shards: DataFrame) -> DataFrame:
     """Shard rows with a value that cannot be converted, with the first failing
     column as ``reason``; input columns unchanged, repeats kept."""
-    v = _sales_with_verdict(shards).where(F.col("_reject_reason").isNotNull())
+    v = _sales_with_verdict(shards.where(~sales_row_converts()))
     return v.select(*shards.columns, F.col("_reject_reason").alias("reason"))
 
 
