@@ -19,11 +19,16 @@ def high_water_mark(target: DataFrame | None, column: str = "ingestion_timestamp
     return target.agg(F.max(column)).first()[0]
 
 
+def newer_than_mark(mark, column: str = "ingestion_timestamp"):
+    """Predicate for rows strictly newer than the mark; None (every row) when
+    there is no mark."""
+    return None if mark is None else F.col(column) > F.lit(mark)
+
+
 def newer_than(source: DataFrame, mark, column: str = "ingestion_timestamp") -> DataFrame:
     """Rows strictly newer than the mark; every row when there is no mark."""
-    if mark is None:
-        return source
-    return source.where(F.col(column) > F.lit(mark))
+    cond = newer_than_mark(mark, column)
+    return source if cond is None else source.where(cond)
 
 
 def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,20 +16,26 @@ from shelfwise.plans.gold import GOLD_MODELS
 from shelfwise.plans.layer_jobs import new_store
 from shelfwise.plans.quality import SUITES
 from shelfwise.plans.refresh import Refresh
-from shelfwise.plans.silver import SILVER_MODELS
+from shelfwise.operators.incremental import newer_than_mark, upsert
+from shelfwise.plans.bronze import bronze
+from shelfwise.plans.silver import SILVER_MODELS, SilverModel, silver
 from shelfwise.session import configure
-from shelfwise.sources.landed import RAW_COLUMNS, raw_table, raw_tables
+from shelfwise.sources.landed import RAW_COLUMNS, RawInput, as_raw_input, raw_input, raw_inputs
 from shelfwise.sources.store import TableStore
 
 FIRST_RUN_CUTOFF = datetime(2026, 3, 1, tzinfo=timezone.utc)
 AUDIT_COLUMNS = ("bronze_ingested_at", "_transformed_at")
 
 
-def two_run_refresh(spark: SparkSession, store: TableStore, raw: DataFrame, name: str, cutoff: datetime) -> DataFrame:
+def two_run_refresh(
+    spark: SparkSession, store: TableStore, raw: RawInput | DataFrame, name: str, cutoff: datetime
+) -> DataFrame:
     """First build over rows landed before ``cutoff``, then one incremental run
     over all rows; returns the stored table after the second run."""
     model = SILVER_MODELS[name]
-    first = Refresh(spark, store, {model.raw: raw.where(F.col("ingestion_timestamp") < F.lit(cutoff))})
+    raw = as_raw_input(raw, model.raw)
+    early = RawInput(raw.landed.where(F.col("ingestion_timestamp") < F.lit(cutoff)), model.raw, raw.typed)
+    first = Refresh(spark, store, {model.raw: early})
     first.refresh_silver_table(name)
     second = Refresh(spark, store, {model.raw: raw})
     second.refresh_silver_table(name)
@@ -38,7 +44,7 @@ def two_run_refresh(spark: SparkSession, store: TableStore, raw: DataFrame, name
 
 def _incremental(spark: SparkSession, folder: str, name: str) -> DataFrame:
     configure(spark)
-    raw = raw_table(spark, folder, SILVER_MODELS[name].raw)
+    raw = raw_input(spark, folder, SILVER_MODELS[name].raw)
     return two_run_refresh(spark, new_store(spark, "incremental"), raw, name, FIRST_RUN_CUTOFF)
 
 
@@ -62,33 +68,48 @@ def silver_products_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return _incremental(spark, folder, "silver_products")
 
 
-def replay_batches(spark: SparkSession, store: TableStore, raw: DataFrame, name: str) -> DataFrame:
+def replay_batches(spark: SparkSession, store: TableStore, raw: RawInput | DataFrame, name: str) -> DataFrame:
     """Apply each landing run (distinct ``ingestion_timestamp``) in ascending
     order as its own incremental refresh, persisting after every batch.
 
-    Batches already covered by the stored mark are skipped, so calling this
-    again after a stop resumes where the stored table ends. The list of
-    landing instants is one value per landing run, not per row.
+    Each batch's delta is its rows ranked within (key, landing run). All
+    pending deltas are computed in one distributed pass and staged partitioned
+    by batch number, so every step reads only its own partition. Batches
+    already covered by the stored mark are skipped, so calling this again
+    after a stop resumes where the stored table ends. The list of landing
+    instants has one entry per landing run, not per row.
     """
-    mark = None
+    model = SILVER_MODELS[name]
+    raw = as_raw_input(raw, model.raw)
     current = store.read("silver", name)
-    if current is not None:
-        mark = current.agg(F.max("ingestion_timestamp")).first()[0]
-    pending = raw.select("ingestion_timestamp").distinct()
+    mark = None if current is None else current.agg(F.max("ingestion_timestamp")).first()[0]
+    pending = raw.landed.select("ingestion_timestamp").distinct()
     if mark is not None:
         pending = pending.where(F.col("ingestion_timestamp") > F.lit(mark))
     instants = [r[0] for r in pending.orderBy("ingestion_timestamp").collect()]
-    model = SILVER_MODELS[name]
-    for instant in instants:
-        batch = raw.where(F.col("ingestion_timestamp") == F.lit(instant))
-        Refresh(spark, store, {model.raw: batch}).refresh_silver_table(name, known_nonempty=True)
+    if not instants:
+        return current
+    numbered = spark.createDataFrame(
+        [(t, i) for i, t in enumerate(instants)], "ingestion_timestamp timestamp, _batch int"
+    )
+    rows = raw.rows(newer_than_mark(mark))
+    # Ranking within (key, landing run) is each batch's own deduplication.
+    staged_model = SilverModel(model.raw, (*model.group_keys, "ingestion_timestamp"), model.upsert_keys, model.project)
+    deltas = silver(staged_model, bronze(rows, model.raw, keep_source=True))
+    # One row per landing run: bounded by the number of runs.
+    staged = store.write(
+        deltas.join(F.broadcast(numbered), "ingestion_timestamp"), "staging", f"{name}_replay", ["_batch"]
+    )
+    for i in range(len(instants)):
+        delta = staged.where(F.col("_batch") == i).drop("_batch").select(*deltas.columns)
+        store.write(upsert(store.read("silver", name), delta, model.upsert_keys), "silver", name)
     return store.read("silver", name)
 
 
 def batch_replay_sales(spark: SparkSession, folder: str) -> DataFrame:
     """silver_sales after replaying every sales landing run in order."""
     configure(spark)
-    raw = raw_table(spark, folder, "sales")
+    raw = raw_input(spark, folder, "sales")
     return replay_batches(spark, new_store(spark, "replay"), raw, "silver_sales")
 
 
@@ -97,7 +118,7 @@ def rerun_refresh_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     and count rows that differ between the two runs (always 0)."""
     configure(spark)
     store = new_store(spark, "rerun")
-    raw = raw_tables(spark, folder)
+    raw = raw_inputs(spark, folder)
     Refresh(spark, store, raw).refresh_silver()
     first = {name: store.current_path("silver", name) for name in SILVER_MODELS}
     Refresh(spark, store, raw).refresh_silver()
@@ -137,9 +158,9 @@ def publish(spark: SparkSession, store: TableStore, refresh: Refresh, namespaces
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` LOCATION '{store.root}/{layer}.db'")
     rows = []
     # Raw tables are stored once so the bronze views have catalog tables to select from.
-    for raw_name, df in refresh.raw.items():
+    for raw_name in refresh.raw:
         if store.current_path("raw", raw_name) is None:
-            store.write(df, "raw", raw_name)
+            store.write(refresh.raw_rows(raw_name), "raw", raw_name)
         path = store.current_path("raw", raw_name)
         _register_table(spark, ns["raw"], raw_name, path)
     run_micros = int(refresh.run_ts.timestamp() * 1_000_000)
@@ -175,6 +196,6 @@ def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
     every_check = frozenset(
         (c.model, c.column, c.kind) for layer in SUITES for c in SUITES[layer]().checks
     )
-    refresh = Refresh(spark, store, raw_tables(spark, folder), warn=every_check)
+    refresh = Refresh(spark, store, raw_inputs(spark, folder), warn=every_check)
     refresh.run()
     return publish(spark, store, refresh)

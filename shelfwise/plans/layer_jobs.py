@@ -18,7 +18,7 @@ from shelfwise.plans.quality import SUITES
 from shelfwise.plans.refresh import Refresh, outcomes_frame
 from shelfwise.plans.silver import SILVER_MODELS, silver_from_raw
 from shelfwise.session import configure, new_run_folder
-from shelfwise.sources.landed import raw_table, raw_tables
+from shelfwise.sources.landed import raw_inputs, raw_table, raw_tables
 from shelfwise.sources.store import TableStore
 
 
@@ -169,5 +169,5 @@ def gated_refresh(spark: SparkSession, folder: str, warn: frozenset = frozenset(
     """Build and check bronze, silver and gold in turn into a fresh store;
     a layer with a failing blocking check stops the run before the next."""
     configure(spark)
-    refresh = Refresh(spark, new_store(spark, "refresh"), raw_tables(spark, folder), warn=warn)
+    refresh = Refresh(spark, new_store(spark, "refresh"), raw_inputs(spark, folder), warn=warn)
     return outcomes_frame(spark, refresh.run())

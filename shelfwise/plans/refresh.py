@@ -16,11 +16,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators.checks import REPORT_SCHEMA, run_suite
-from shelfwise.operators.incremental import high_water_mark, newer_than, upsert
+from shelfwise.operators.incremental import high_water_mark, newer_than_mark, upsert
 from shelfwise.plans import gold as gold_marts
 from shelfwise.plans.bronze import bronze
 from shelfwise.plans.quality import SUITES
 from shelfwise.plans.silver import SILVER_MODELS, silver
+from shelfwise.sources.landed import RawInput
 from shelfwise.sources.store import TableStore
 
 LAYERS = ("bronze", "silver", "gold")
@@ -41,13 +42,20 @@ class Refresh:
 
     spark: SparkSession
     store: TableStore
-    raw: dict[str, DataFrame]
+    raw: dict[str, RawInput | DataFrame]  # typed raw tables, or landed rows typed on demand
     run_ts: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     warn: frozenset = frozenset()  # (model, column, check) triples that only warn
 
+    def raw_rows(self, name: str, where=None) -> DataFrame:
+        """Typed raw rows of one table, filtered before typing when possible."""
+        source = self.raw[name]
+        if isinstance(source, RawInput):
+            return source.rows(where)
+        return source if where is None else source.where(where)
+
     # -- bronze
     def bronze_models(self) -> dict[str, DataFrame]:
-        return {f"bronze_{n}": bronze(df, n, self.run_ts) for n, df in self.raw.items()}
+        return {f"bronze_{n}": bronze(self.raw_rows(n), n, self.run_ts) for n in self.raw}
 
     # -- silver
     def refresh_silver_table(self, name: str, full_refresh: bool = False, known_nonempty: bool = False) -> bool:
@@ -58,7 +66,7 @@ class Refresh:
         model = SILVER_MODELS[name]
         target = self.store.read("silver", name)
         mark = None if full_refresh else high_water_mark(target)
-        delta_raw = newer_than(self.raw[model.raw], mark)
+        delta_raw = self.raw_rows(model.raw, newer_than_mark(mark))
         if target is not None and not full_refresh and not known_nonempty and delta_raw.isEmpty():
             return False
         delta = silver(model, bronze(delta_raw, model.raw, self.run_ts, keep_source=True), self.run_ts)

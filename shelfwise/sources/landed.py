@@ -156,15 +156,45 @@ def parse_sheet_dates(sheet: DataFrame) -> DataFrame:
     )
 
 
-def raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One typed raw table derived from a folder of landed tables."""
-    landed_name, _ = RAW_TABLES[name]
-    df = read_landed(spark, folder, landed_name)
+def to_raw(landed: DataFrame, name: str) -> DataFrame:
+    """Typed raw rows of raw table ``name`` from its landed rows."""
     if name == "sales":
-        return type_sales(df)
+        return type_sales(landed)
     if name == "store_locations":
-        return parse_sheet_dates(df)
-    return df
+        return parse_sheet_dates(landed)
+    return landed
+
+
+class RawInput:
+    """A raw table as landed rows plus the typing that turns them into raw rows.
+
+    ``rows(where)`` filters the landed rows first and types only what is
+    left: an incremental run converts its delta, not the whole history (a
+    filter written after the typing would be merged behind the conversion
+    checks by the optimizer). ``where`` may only use columns the landed and
+    typed rows share, such as ``ingestion_timestamp``.
+    """
+
+    def __init__(self, landed: DataFrame, name: str, typed: bool = False):
+        self.landed, self.name, self.typed = landed, name, typed
+
+    def rows(self, where: Column | None = None) -> DataFrame:
+        df = self.landed if where is None else self.landed.where(where)
+        return df if self.typed else to_raw(df, self.name)
+
+
+def as_raw_input(source: "RawInput | DataFrame", name: str) -> RawInput:
+    """A RawInput for either landed rows typed on demand or typed rows."""
+    return source if isinstance(source, RawInput) else RawInput(source, name, typed=True)
+
+
+def raw_input(spark: SparkSession, folder: str, name: str) -> RawInput:
+    return RawInput(read_landed(spark, folder, RAW_TABLES[name][0]), name)
+
+
+def raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One typed raw table derived from a folder of landed tables."""
+    return raw_input(spark, folder, name).rows()
 
 
 def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -172,6 +202,11 @@ def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: raw_table(spark, folder, name) for name in RAW_TABLES}
 
 
+def raw_inputs(spark: SparkSession, folder: str) -> dict[str, RawInput]:
+    """All seven raw tables of a folder of landed tables, typed on demand."""
+    return {name: raw_input(spark, folder, name) for name in RAW_TABLES}
+
+
 # Reference SQL (DuckDB dialect) stating the same conversions over the landed
 # tables registered as views under their names; the tests compare the Spark
 # jobs with it.

@@ -27,7 +27,8 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
-    def _versions(self, folder: str) -> list[tuple[int, bool]]:
+    def _version_numbers(self, folder: str) -> list[int]:
+        """Numbers of all version folders (committed or not), ascending."""
         fs, p = self._fs(folder)
         if not fs.exists(p):
             return []
@@ -35,10 +36,24 @@ class TableStore:
         for status in fs.listStatus(p):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                committed = fs.exists(status.getPath().suffix("/_SUCCESS"))
-                out.append((int(name[1:]), committed))
+                out.append(int(name[1:]))
         return sorted(out)
 
+    def _committed(self, folder: str, version: int) -> bool:
+        fs, p = self._fs(f"{folder}/v{version:06d}/_SUCCESS")
+        return fs.exists(p)
+
+    def _versions(self, folder: str) -> list[tuple[int, bool]]:
+        return [(v, self._committed(folder, v)) for v in self._version_numbers(folder)]
+
+    def _latest_committed(self, folder: str) -> int | None:
+        """Newest committed version, probing from the top (one check when the
+        last write succeeded)."""
+        for v in reversed(self._version_numbers(folder)):
+            if self._committed(folder, v):
+                return v
+        return None
+
     def exists_path(self, path: str) -> bool:
         fs, p = self._fs(path)
         return fs.exists(p)
@@ -49,10 +64,8 @@ class TableStore:
 
     def current_path(self, layer: str, name: str) -> str | None:
         """Folder of the latest committed version, or None."""
-        committed = [v for v, ok in self._versions(self.table_folder(layer, name)) if ok]
-        if not committed:
-            return None
-        return f"{self.table_folder(layer, name)}/v{committed[-1]:06d}"
+        v = self._latest_committed(self.table_folder(layer, name))
+        return None if v is None else f"{self.table_folder(layer, name)}/v{v:06d}"
 
     def read(self, layer: str, name: str) -> DataFrame | None:
         path = self.current_path(layer, name)
@@ -64,9 +77,8 @@ class TableStore:
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version and return it read back."""
         folder = self.table_folder(layer, name)
-        versions = self._versions(folder)
-        nxt = (versions[-1][0] + 1) if versions else 1
-        path = f"{folder}/v{nxt:06d}"
+        numbers = self._version_numbers(folder)
+        path = f"{folder}/v{(numbers[-1] + 1) if numbers else 1:06d}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -77,9 +89,8 @@ class TableStore:
     def append_batch(self, df: DataFrame, layer: str, name: str) -> str:
         """Append ``df`` as a new batch folder; it counts once committed."""
         folder = self.table_folder(layer, name)
-        versions = self._versions(folder)
-        nxt = (versions[-1][0] + 1) if versions else 1
-        path = f"{folder}/v{nxt:06d}"
+        numbers = self._version_numbers(folder)
+        path = f"{folder}/v{(numbers[-1] + 1) if numbers else 1:06d}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
