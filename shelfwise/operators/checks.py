@@ -70,11 +70,17 @@ def _column_checks(df: DataFrame, column: str, kinds: Sequence[Check]) -> dict[C
 
 
 def _relationship(child: DataFrame, parent: DataFrame, check: Check) -> DataFrame:
-    parents = parent.select(F.col(check.parent_column).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-    orphans = child.where(F.col(check.column).isNotNull()).join(
-        parents, F.col(check.column) == F.col("_p"), "left_anti"
+    """Child rows whose value has no parent. Child values are counted first
+    (combined map-side, so a hot value is one row per task) and only the
+    distinct values meet the parent keys."""
+    values = (
+        child.where(F.col(check.column).isNotNull())
+        .groupBy(F.col(check.column).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+    parents = parent.select(F.col(check.parent_column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    orphans = values.join(parents, "_v", "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failures"))
 
 
 def run_suite(suite: Suite, models: dict[str, DataFrame]) -> DataFrame:
