@@ -156,12 +156,23 @@ SILVER_MODELS = {
 }
 
 
-def silver(model: SilverModel, bronze_with_source: DataFrame, run_ts: datetime | None = None) -> DataFrame:
-    """Silver rows of one model from its bronze rows (source column kept)."""
+def silver(
+    model: SilverModel, bronze_with_source: DataFrame, run_ts: datetime | None = None, normalize_first: bool = False
+) -> DataFrame:
+    """Silver rows of one model from its bronze rows (source column kept).
+
+    By default rows are ranked within the key as delivered, so untidy
+    spellings of one key stay separate rows; ``normalize_first`` ranks within
+    the cleaned key instead (text keys upper-cased after trimming).
+    """
     source = RAW_TABLES[model.raw][1]
     ranked_on = [c for c in bronze_with_source.columns if c not in ("_ingested_at", "_source_file_path")]
     order = latest_first(bronze_with_source.select(*ranked_on), source, model.group_keys)
-    winners = latest_per_key(bronze_with_source, list(model.group_keys), order)
+    dtypes = dict(bronze_with_source.dtypes)
+    keys = [
+        clean_id(k) if normalize_first and dtypes[k] == "string" else F.col(k) for k in model.group_keys
+    ]
+    winners = latest_per_key(bronze_with_source, keys, order)
     return winners.select(
         *model.project(winners),
         F.col("ingestion_timestamp"),

@@ -26,6 +26,8 @@ from shelfwise.sources.landed import parse_sheet_dates
 FILE_DATASETS = ("suppliers", "warehouses", "products", "inventory", "shipments")
 # Readers by (case-sensitive) file extension.
 FILE_FORMATS = {".csv": "csv", ".json": "json", ".parquet": "parquet"}
+# Cells that mean "no value" in text exports when ``preserve_empty`` is off.
+MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A")
 OUTCOME_SCHEMA = "dataset string, file_name string, rows bigint, status string"
 SHARD_OUTCOME_SCHEMA = "shard_name string, rows bigint, status string"
 
@@ -80,7 +82,7 @@ def _as_text(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def _reader(spark: SparkSession, fmt: str):
     if fmt == "csv":
-        # Header row; every value as text; empty cells are NULL; RFC 4180 quoting.
+        # Header row; every value as text; RFC 4180 quoting; empty cells NULL.
         return (
             spark.read.format("csv")
             .option("header", True)
@@ -103,6 +105,8 @@ class LandingRun:
     spark: SparkSession
     landing_root: str
     run_ts: datetime = None
+    # Keep blank and NA-like cells of text files as text; False lands them as NULL.
+    preserve_empty: bool = True
 
     def __post_init__(self):
         self.run_ts = self.run_ts or datetime.now(timezone.utc)
@@ -120,8 +124,16 @@ class LandingRun:
         )
         df = _reader(self.spark, fmt).load([path for _, path, _ in files])
         df = df.select("*", F.col("_metadata.file_path").alias("_uri"))
-        tagged = df.join(mapping, "_uri").drop("_uri")
-        return _as_text(tagged, keep=("source_file",))
+        tagged = _as_text(df.join(mapping, "_uri").drop("_uri"), keep=("source_file",))
+        if fmt == "parquet" or self.preserve_empty:
+            return tagged
+        return tagged.select(
+            *[
+                F.when(F.trim(F.col(c)).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
+                if c != "source_file" else F.col(c)
+                for c in tagged.columns
+            ]
+        )
 
     def land_files(self, source_root: str, datasets: Sequence[str] = FILE_DATASETS) -> DataFrame:
         """Land every new csv, json or parquet file of each dataset folder."""
@@ -199,29 +211,21 @@ class LandingRun:
         names = source.discover(pattern)
         target = self.dataset_folder("sales")
         done = landed_sources(self.spark, target, "shard_name")
-        outcomes, frames = [], []
-        for name in names:
-            if name in done:
-                outcomes.append((name, None, "already_landed"))
-                continue
-            try:
-                frames.append((name, _as_text(source.read(name)).withColumn("shard_name", F.lit(name))))
-            except Exception:
-                outcomes.append((name, None, "failed"))
-        if frames:
-            landed = frames[0][1]
-            for _, f in frames[1:]:
-                landed = landed.unionByName(f, allowMissingColumns=True)
+        outcomes = [(n, None, "already_landed") for n in names if n in done]
+        pending = [n for n in names if n not in done]
+        if pending:
             try:
-                self._stamp(landed).write.mode("append").partitionBy("shard_name").parquet(target)
+                self._stamp(source.read_many(pending)).write.mode("append").partitionBy("shard_name").parquet(target)
             except Exception:
-                for name, f in frames:
+                # Land shard by shard so one unreadable table does not stop the rest.
+                for name in pending:
                     try:
-                        self._stamp(f).write.mode("append").partitionBy("shard_name").parquet(target)
+                        one = _as_text(source.read(name)).withColumn("shard_name", F.lit(name))
+                        self._stamp(one).write.mode("append").partitionBy("shard_name").parquet(target)
                     except Exception:
                         outcomes.append((name, None, "failed"))
             now = landed_sources(self.spark, target, "shard_name")
-            fresh = [n for n, _ in frames if n in now and n not in done]
+            fresh = [n for n in pending if n in now]
             counts = {}
             if fresh:
                 rows = self.spark.read.parquet(target).where(F.col("shard_name").isin(*fresh)).groupBy("shard_name").count()
@@ -249,7 +253,7 @@ class LandingRun:
 
 
 class ShardSource:
-    """A catalogue of daily shard tables: discover names, read one table."""
+    """A catalogue of daily shard tables: discover names, read tables."""
 
     def discover(self, pattern: str) -> list[str]:
         raise NotImplementedError
@@ -257,6 +261,14 @@ class ShardSource:
     def read(self, name: str) -> DataFrame:
         raise NotImplementedError
 
+    def read_many(self, names: Sequence[str]) -> DataFrame:
+        """The named tables as text with a ``shard_name`` column."""
+        frames = [_as_text(self.read(n)).withColumn("shard_name", F.lit(n)) for n in names]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f, allowMissingColumns=True)
+        return out
+
 
 class JdbcShardSource(ShardSource):
     """Shard tables of a database reached over JDBC.
@@ -302,6 +314,17 @@ class FolderShardSource(ShardSource):
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")
 
+    def read_many(self, names: Sequence[str]) -> DataFrame:
+        """One scan over all the named tables (schemas merged, so a table
+        with other types fails the scan and the caller falls back to
+        per-table reads); rows are tagged with their table's folder name."""
+        paths = [f"{self.root}/{n}" for n in names]
+        df = self.spark.read.option("mergeSchema", True).parquet(*paths)
+        # The file's parent folder is the table; file paths are URL-encoded.
+        encoded = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        folder = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
+        return _as_text(df.withColumn("shard_name", folder), keep=("shard_name",))
+
 
 def read_landing(spark: SparkSession, landing_root: str, dataset: str) -> DataFrame | None:
     """A landed dataset with its source-name partition column, or None."""

@@ -89,6 +89,9 @@ class RawLoad:
 
     spark: SparkSession
     store: TableStore
+    # What a row that does not convert does: "continue" rejects the row,
+    # "skip_file" rejects every row of its source, "abort" raises.
+    on_error: str = "continue"
 
     def _batches(self, table: str) -> DataFrame | None:
         return self.store.read_batches("raw", table)
@@ -119,6 +122,18 @@ class RawLoad:
         b = self._batches(table)
         return None if b is None else b.select(SOURCE).distinct()
 
+    def create_tables(self) -> None:
+        """Create each raw table that does not exist yet, empty."""
+        for table in RAW_TABLES:
+            if self._batches(table) is None:
+                fields = StructType.fromDDL(RAW_SCHEMAS[table]).fieldNames()
+                schema = (
+                    f"{RAW_SCHEMAS[table]}, {SOURCE} string, ingestion_timestamp timestamp, "
+                    + ", ".join(f"_text_{f} string" for f in fields)
+                    + ", _reject_reason string"
+                )
+                self.store.append_batch(self.spark.createDataFrame([], schema), "raw", table)
+
     def load_table(self, table: str, landed: DataFrame, source_column: str | None) -> bool:
         """Append the sources of ``table`` not loaded before as one batch;
         returns whether anything was appended."""
@@ -130,6 +145,17 @@ class RawLoad:
             rows = rows.join(history, SOURCE, "left_anti")
         converted = convert(match_columns(rows, table), table)
         fields = StructType.fromDDL(RAW_SCHEMAS[table]).fieldNames()
+        if self.on_error == "skip_file":
+            bad = converted.where(F.col("_reject_reason").isNotNull()).select(SOURCE).distinct()
+            converted = converted.join(bad.withColumn("_bad", F.lit(True)), SOURCE, "left").select(
+                *[c for c in converted.columns if c != "_reject_reason"],
+                F.when(F.col("_bad"), F.coalesce(F.col("_reject_reason"), F.lit("source_rejected")))
+                .otherwise(F.col("_reject_reason")).alias("_reject_reason"),
+            )
+        elif self.on_error == "abort":
+            failed = converted.where(F.col("_reject_reason").isNotNull()).select(SOURCE, "_reject_reason").first()
+            if failed is not None:
+                raise ValueError(f"{table}: {failed[SOURCE]} has a value that does not convert ({failed['_reject_reason']})")
         rejected = F.col("_reject_reason").isNotNull()
         batch = converted.select(
             *fields,
@@ -144,8 +170,10 @@ class RawLoad:
         return True
 
     def load_all(self, landed: dict[str, tuple[DataFrame | None, str | None]]) -> DataFrame:
-        """Load every raw table in order, stopping at the first that fails.
-        ``landed`` maps a raw table to (landed rows, source-name column)."""
+        """Create absent raw tables, then load every raw table in order,
+        stopping at the first that fails. ``landed`` maps a raw table to
+        (landed rows, source-name column)."""
+        self.create_tables()
         for table in RAW_TABLES:
             rows, source_column = landed.get(table, (None, None))
             if rows is not None:
