@@ -115,7 +115,7 @@ def run_suite(suite: Suite, models: dict[str, DataFrame]) -> DataFrame:
 
 
 def suite_sql(suite: Suite) -> str:
-    """Reference SQL (DuckDB dialect) of a suite's report, over relations named
+    """Expected-result SQL (DuckDB dialect) of a suite's report, over relations named
     like the suite's models."""
     parts = []
     for k in suite.checks:

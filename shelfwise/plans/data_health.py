@@ -218,7 +218,7 @@ def pending_sales_shards(spark: SparkSession, folder: str) -> DataFrame:
     return pending_shards(read_landed(spark, folder, RAW_TABLES["sales"][0]), PENDING_CUTOFF)
 
 
-# Reference SQL (DuckDB dialect) over the landed tables registered as views
+# Expected-result SQL (DuckDB dialect) over the landed tables registered as views
 # (bronze models given as common table expressions where needed).
 def _dup_sql(model: str, col: str) -> str:
     return (

@@ -146,7 +146,7 @@ def carrier_lane_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     return lane_performance(s["silver_shipments"], s["silver_store_locations"])
 
 
-# Reference SQL (DuckDB dialect) over the silver models and marts.
+# Expected-result SQL (DuckDB dialect) over the silver models and marts.
 OVERDUE_IN_TRANSIT_SQL = """
 SELECT shipment_id, warehouse_id, store_id, carrier, expected_delivery_date,
        CAST(date_diff('day', expected_delivery_date, DATE '2026-03-31') AS INTEGER) AS days_overdue

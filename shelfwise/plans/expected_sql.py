@@ -1,4 +1,4 @@
-"""Complete reference SQL (DuckDB dialect) per query, over the landed tables
+"""Complete expected-result SQL (DuckDB dialect) per query, over the landed tables
 registered as views under their names.
 
 Each statement lives beside the code it describes; this module only wraps a
@@ -21,7 +21,7 @@ from shelfwise.streaming.shipment_status import SHIPMENT_STATUS_SQL
 from shelfwise.streaming.stockout_alerts import STOCKOUT_ALERTS_SQL
 
 
-def reference_queries() -> dict[str, str]:
+def expected_queries() -> dict[str, str]:
     bronze = {f"bronze_{n}": sql for n, sql in RAW_TABLES_SQL.items()}
     silver = dict(SILVER_SQL)
     gold = {**silver, **GOLD_SQL}

@@ -133,7 +133,7 @@ def warehouse_efficiency(warehouses: DataFrame, inventories: DataFrame) -> DataF
     )
 
 
-# Reference SQL (DuckDB dialect) for the marts, over the silver models given as
+# Expected-result SQL (DuckDB dialect) for the marts, over the silver models given as
 # common table expressions (see ``silver.with_silver_sql``).
 PRODUCT_STOCKOUTS_SQL = """
 SELECT i.inventory_pk, i.snapshot_date, p.product_id, p.product_name, p.category, p.brand, p.price_segment,

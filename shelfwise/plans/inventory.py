@@ -186,7 +186,7 @@ def product_stockout_rate_job(spark: SparkSession, folder: str) -> DataFrame:
     return stockout_rate(lazy_gold(lazy_silver(spark, folder))["gold_product_stockouts"])
 
 
-# Reference SQL (DuckDB dialect) over the landed tables registered as views.
+# Expected-result SQL (DuckDB dialect) over the landed tables registered as views.
 CLEAN_SNAPSHOTS_SQL = """
 SELECT warehouse_id, product_id, snapshot_date, quantity_available, reorder_threshold,
        CASE WHEN quantity_available = 0 THEN 'OUT_OF_STOCK'

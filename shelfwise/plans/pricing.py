@@ -82,7 +82,7 @@ def sales_price_deviation(spark: SparkSession, folder: str) -> DataFrame:
     return price_deviation(lazy_silver(spark, folder)["silver_sales"], history)
 
 
-# Reference SQL (DuckDB dialect) over the landed tables and silver models.
+# Expected-result SQL (DuckDB dialect) over the landed tables and silver models.
 PRICE_HISTORY_SQL = """
 WITH c AS (SELECT upper(trim(product_id)) AS pid, * EXCLUDE (product_id) FROM products
            WHERE upper(trim(product_id)) IS NOT NULL),

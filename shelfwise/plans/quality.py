@@ -106,7 +106,7 @@ def _bronze_relations_sql() -> str:
 
 
 def quality_report_sql(layer: str) -> str:
-    """Reference SQL (DuckDB dialect) for a layer's report over the landed tables."""
+    """Expected-result SQL (DuckDB dialect) for a layer's report over the landed tables."""
     body = suite_sql(SUITES[layer]())
     if layer == "bronze":
         return f"WITH {_bronze_relations_sql()}\n{body}"

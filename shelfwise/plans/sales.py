@@ -332,7 +332,7 @@ def price_segment_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_segment_mix(_silver(spark, folder)["silver_products"])
 
 
-# Reference SQL (DuckDB dialect) over the silver models and marts.
+# Expected-result SQL (DuckDB dialect) over the silver models and marts.
 ABC_CLASSES_SQL = """
 WITH p AS (SELECT product_id, CAST(coalesce(sum(net_sale_amount), 0) AS DECIMAL(25,2)) AS net_revenue
            FROM silver_sales WHERE product_id IS NOT NULL GROUP BY product_id),

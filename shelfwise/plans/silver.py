@@ -192,7 +192,7 @@ def silver_model(spark: SparkSession, folder: str, name: str, run_ts: datetime |
     return silver_from_raw(model, raw_table(spark, folder, model.raw), run_ts)
 
 
-# Reference SQL (DuckDB dialect) for the silver models over the landed tables
+# Expected-result SQL (DuckDB dialect) for the silver models over the landed tables
 # registered as views. Run-time audit columns are left out: they are the run's
 # clock, not a function of the data.
 def _latest_sql(relation: str, keys: str, order: str) -> str:

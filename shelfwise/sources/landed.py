@@ -207,7 +207,7 @@ def raw_inputs(spark: SparkSession, folder: str) -> dict[str, RawInput]:
     return {name: raw_input(spark, folder, name) for name in RAW_TABLES}
 
 
-# Reference SQL (DuckDB dialect) stating the same conversions over the landed
+# Expected-result SQL (DuckDB dialect) stating the same conversions over the landed
 # tables registered as views under their names; the tests compare the Spark
 # jobs with it.
 _NULL_TOKENS_SQL = "('', 'None', 'nan', 'NaN', 'NaT')"

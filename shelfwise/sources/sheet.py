@@ -92,7 +92,7 @@ def infer_sheet_types(spark: SparkSession, folder: str) -> DataFrame:
     return infer_types(parse_sheet_dates(read_landed(spark, folder, "store_locations")))
 
 
-# Reference SQL (DuckDB dialect) over the landed store sheet.
+# Expected-result SQL (DuckDB dialect) over the landed store sheet.
 SHEET_DATES_SQL = f"""
 SELECT store_id, store_open_date AS store_open_date_text, {day_first_date_sql('store_open_date')} AS store_open_date
 FROM store_locations

@@ -44,7 +44,7 @@ def hourly_sales_watermark(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_with_watermark(raw_table(spark, folder, "sales"))
 
 
-# Reference SQL (DuckDB dialect) over typed sales given as ``typed_sales``.
+# Expected-result SQL (DuckDB dialect) over typed sales given as ``typed_sales``.
 HOURLY_WATERMARK_SQL = """
 WITH r AS (SELECT * FROM typed_sales WHERE transaction_timestamp IS NOT NULL),
 b AS (SELECT ingestion_timestamp, max(transaction_timestamp) AS bmax FROM r GROUP BY 1),

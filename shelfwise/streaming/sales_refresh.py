@@ -105,7 +105,7 @@ def continuous_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over typed sales given as ``typed_sales``;
+# Expected-result SQL (DuckDB dialect) over typed sales given as ``typed_sales``;
 # run-time audit columns are left out.
 CURRENT_SALES_SQL = """
 WITH t AS (SELECT upper(trim(transaction_id)) AS transaction_id, upper(trim(store_id)) AS store_id,

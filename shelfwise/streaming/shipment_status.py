@@ -88,7 +88,7 @@ def continuous_shipment_status(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the landed shipments.
+# Expected-result SQL (DuckDB dialect) over the landed shipments.
 SHIPMENT_STATUS_SQL = """
 WITH t AS (SELECT upper(trim(shipment_id)) AS shipment_id, upper(trim(warehouse_id)) AS warehouse_id,
                   upper(trim(store_id)) AS store_id, upper(trim(product_id)) AS product_id, quantity_shipped,

@@ -88,7 +88,7 @@ def stockout_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over clean snapshots given as ``clean_snapshots``.
+# Expected-result SQL (DuckDB dialect) over clean snapshots given as ``clean_snapshots``.
 STOCKOUT_ALERTS_SQL = """
 SELECT warehouse_id, product_id, snapshot_date, prev_d AS previous_snapshot_date
 FROM (SELECT *, lag(snapshot_date) OVER w AS prev_d, lag(quantity_available) OVER w AS prev_q

@@ -1,4 +1,4 @@
-"""Comparison helpers: a Spark result against DuckDB reference SQL, as multisets."""
+"""Comparison helpers: a Spark result against DuckDB expected-result SQL, as multisets."""
 
 from __future__ import annotations
 

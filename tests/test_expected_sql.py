@@ -1,12 +1,12 @@
-"""Every query with reference SQL returns the same multiset of rows as DuckDB
+"""Every query with expected-result SQL returns the same multiset of rows as DuckDB
 running that SQL, on clean scale data and on the odd-rows folder."""
 
 import pytest
 
-from shelfwise.plans.reference import reference_queries
+from shelfwise.plans.expected_sql import expected_queries
 from tests.frames import assert_same, duck
 
-REFERENCE = reference_queries()
+EXPECTED = expected_queries()
 
 
 def _job(name):
@@ -75,8 +75,8 @@ def _job(name):
     return jobs[name]
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
+@pytest.mark.parametrize("name", sorted(EXPECTED))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_query_matches_reference_sql(spark, request, which, name):
+def test_query_matches_expected_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
-    assert_same(_job(name)(spark, folder), duck(folder), REFERENCE[name])
+    assert_same(_job(name)(spark, folder), duck(folder), EXPECTED[name])

@@ -8,7 +8,7 @@ from tests.frames import assert_same, duck
 
 @pytest.mark.parametrize("name", sorted(GOLD_SQL))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_gold_matches_reference_sql(spark, request, which, name):
+def test_gold_matches_expected_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     df = layer_jobs.lazy_gold(layer_jobs.lazy_silver(spark, folder))[name]
     assert_same(df, duck(folder), with_gold_sql(f"SELECT * FROM {name}"))
@@ -16,7 +16,7 @@ def test_gold_matches_reference_sql(spark, request, which, name):
 
 @pytest.mark.parametrize("layer", ["bronze", "silver", "gold"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_quality_report_matches_reference_sql(spark, request, which, layer):
+def test_quality_report_matches_expected_sql(spark, request, which, layer):
     folder = request.getfixturevalue(which)
     job = getattr(layer_jobs, f"quality_report_{layer}")
     assert_same(job(spark, folder), duck(folder), quality_report_sql(layer))

@@ -15,7 +15,10 @@ from shelfwise.plans import gold
 from shelfwise.plans.bronze import bronze
 from shelfwise.plans.quality import bronze_suite
 from shelfwise.plans.silver import SILVER_MODELS, silver_from_raw
+from shelfwise.plans.silver import silver as silver_rows
 from shelfwise.sources.landed import sales_rejects, type_sales
+from shelfwise.sources.rawload import RawLoad
+from shelfwise.sources.store import TableStore
 
 T0 = datetime(2026, 3, 14, tzinfo=timezone.utc)
 DAY = date(2026, 3, 10)
@@ -186,24 +189,18 @@ def test_day_first_dates(spark, text, expected):
 
 
 def test_normalize_first_merges_spellings(spark, raw):
-    from shelfwise.plans.bronze import bronze as to_bronze
-    from shelfwise.plans.silver import silver
-
     # Two spellings of one key, the later one tidy (made up for the test).
     t1 = datetime(2026, 3, 15, tzinfo=timezone.utc)
     extra = spark.createDataFrame(
         [("p-1 ", "Drill 2", "Tools", "Bolt", "S1", Decimal("9.00"), "p.csv", t1)], raw["products"].schema
     )
-    b = to_bronze(raw["products"].unionByName(extra), "products", keep_source=True)
-    rows = silver(SILVER_MODELS["silver_products"], b, normalize_first=True).where(F.col("product_id") == "P-1")
+    b = bronze(raw["products"].unionByName(extra), "products", keep_source=True)
+    rows = silver_rows(SILVER_MODELS["silver_products"], b, normalize_first=True).where(F.col("product_id") == "P-1")
     assert [r.product_name for r in rows.collect()] == ["Drill 2"]
 
 
 @pytest.mark.parametrize("policy,loaded,rejected", [("continue", 1, 1), ("skip_file", 0, 2)])
 def test_load_error_policies(spark, tmp_path, policy, loaded, rejected):
-    from shelfwise.sources.rawload import RawLoad
-    from shelfwise.sources.store import TableStore
-
     # Two landed rows of one file, one unconvertible (made up for the test).
     landed = spark.createDataFrame(
         [("WH-1", "P-1", "5", "2", "2026-03-09", "inventory/a.csv", T0),
@@ -219,9 +216,6 @@ def test_load_error_policies(spark, tmp_path, policy, loaded, rejected):
 
 
 def test_load_abort_policy_raises(spark, tmp_path):
-    from shelfwise.sources.rawload import RawLoad
-    from shelfwise.sources.store import TableStore
-
     landed = spark.createDataFrame(
         [("WH-1", "P-2", "oops", "2", "2026-03-09", "inventory/a.csv", T0)],
         "warehouse_id string, product_id string, quantity_available string, reorder_threshold string, snapshot_date string, source_file string, ingestion_timestamp timestamp",

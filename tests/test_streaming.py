@@ -1,5 +1,5 @@
 """Streaming jobs: the stored result does not depend on how the feed is split
-into micro-batches, and matches the reference SQL."""
+into micro-batches, and matches the expected-result SQL."""
 
 import os
 import tempfile
