@@ -49,6 +49,10 @@ def expected_queries() -> dict[str, str]:
         "slow_moving_stock": with_relations_sql(snaps, inventory.SLOW_MOVING_SQL),
         "shipment_stock_asof": with_relations_sql(snaps, inventory.SHIPMENT_STOCK_ASOF_SQL),
         "product_stockout_rate": with_relations_sql(gold, inventory.PRODUCT_STOCKOUT_RATE_SQL),
+        "warehouse_stock_value": with_relations_sql(
+            {"clean_snapshots": inventory.CLEAN_SNAPSHOTS_SQL, "product_price_history": pricing.PRICE_HISTORY_SQL},
+            inventory.WAREHOUSE_STOCK_VALUE_SQL,
+        ),
         "abc_product_classes": with_relations_sql(silver, sales.ABC_CLASSES_SQL),
         "store_revenue_rank_in_state": with_relations_sql(silver, sales.STORE_REVENUE_RANK_SQL),
         "store_running_revenue": with_relations_sql(silver, sales.STORE_RUNNING_REVENUE_SQL),

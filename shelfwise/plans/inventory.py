@@ -18,6 +18,7 @@ from shelfwise.functions.text import clean_id
 from shelfwise.operators.dedup import latest_per_key
 from shelfwise.operators.ordered import asof_join, runs, validity_intervals
 from shelfwise.plans.layer_jobs import lazy_gold, lazy_silver
+from shelfwise.plans.pricing import price_history
 from shelfwise.session import configure
 from shelfwise.sources.landed import read_landed
 
@@ -137,6 +138,22 @@ def stockout_rate(stockouts: DataFrame) -> DataFrame:
     )
 
 
+def stock_value(snapshots: DataFrame, history: DataFrame) -> DataFrame:
+    """Units on hand and their value at each product's current catalogue
+    price, per warehouse and snapshot day.
+
+    The current price is the open version of the price history (one per
+    product), so the lookup cannot repeat a snapshot.
+    """
+    current = history.where(F.col("is_current")).select("product_id", F.col("unit_price").alias("_price"))
+    j = snapshots.join(current, "product_id", "left")
+    return j.groupBy("warehouse_id", "snapshot_date").agg(
+        F.sum("quantity_available").cast("bigint").alias("units_on_hand"),
+        F.sum(F.col("quantity_available") * F.col("_price")).cast("decimal(25,2)").alias("stock_value"),
+        F.count(F.when(F.col("_price").isNull(), 1)).alias("unpriced_snapshots"),
+    )
+
+
 # -- jobs over a folder of landed tables
 
 LAST_SNAPSHOT = date(2026, 3, 30)
@@ -180,6 +197,12 @@ def shipment_stock_asof_job(spark: SparkSession, folder: str) -> DataFrame:
     return shipment_stock_asof(shipments, _snapshots(spark, folder))
 
 
+def warehouse_stock_value_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Units on hand and their value at current catalogue prices, per
+    warehouse and snapshot day."""
+    return stock_value(_snapshots(spark, folder), price_history(read_landed(spark, folder, "products")))
+
+
 def product_stockout_rate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each product's snapshots that are out of stock."""
     configure(spark)
@@ -268,3 +291,12 @@ SELECT product_id, count(*) AS snapshots,
        CAST(count(*) FILTER (WHERE stock_status = 'OUT_OF_STOCK') AS DOUBLE) / count(*) AS stockout_rate
 FROM gold_product_stockouts GROUP BY product_id
 """
+
+WAREHOUSE_STOCK_VALUE_SQL = """
+WITH cur AS (SELECT product_id, unit_price FROM product_price_history WHERE is_current)
+SELECT c.warehouse_id, c.snapshot_date, CAST(sum(c.quantity_available) AS BIGINT) AS units_on_hand,
+       CAST(sum(c.quantity_available * cur.unit_price) AS DECIMAL(25,2)) AS stock_value,
+       count(*) FILTER (WHERE cur.unit_price IS NULL) AS unpriced_snapshots
+FROM clean_snapshots c LEFT JOIN cur ON c.product_id = cur.product_id
+GROUP BY 1, 2
+"""

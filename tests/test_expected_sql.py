@@ -46,6 +46,7 @@ def _job(name):
         "slow_moving_stock": inventory.slow_moving_stock_job,
         "shipment_stock_asof": inventory.shipment_stock_asof_job,
         "product_stockout_rate": inventory.product_stockout_rate_job,
+        "warehouse_stock_value": inventory.warehouse_stock_value_job,
         "abc_product_classes": sales.abc_product_classes_job,
         "store_revenue_rank_in_state": sales.store_revenue_rank_job,
         "store_running_revenue": sales.store_running_revenue_job,
