@@ -7,6 +7,7 @@ folder is shared by all executors, so written tables survive executor loss.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,17 +41,21 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session.
 
-    Raises if the session names none: a machine-local fallback would not be
-    visible to other executors.
+    A session in local mode that names none gets a scratch folder of its own:
+    there every executor runs in the one JVM, so a local folder is shared.
+    On a cluster an unset folder is an error, since a machine-local folder
+    would not be visible to other executors.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the cluster before running jobs that store tables"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "the cluster before running jobs that store tables"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
