@@ -140,9 +140,15 @@ class RawLoad:
         src = F.col(source_column) if source_column else F.lit(table)
         rows = landed.withColumn(SOURCE, src.cast("string"))
         history = self.loaded_sources(table)
+        # Sources not loaded yet: one row per file or shard, read from the
+        # source-name column alone, so an up-to-date table costs no conversion.
+        pending = rows.select(SOURCE).distinct()
         if history is not None:
-            # One row per loaded file or shard: a small anti-join side.
+            # Both sides have one row per loaded source: a small anti-join.
+            pending = pending.join(history, SOURCE, "left_anti")
             rows = rows.join(history, SOURCE, "left_anti")
+        if pending.isEmpty():
+            return False
         converted = convert(match_columns(rows, table), table)
         fields = StructType.fromDDL(RAW_SCHEMAS[table]).fieldNames()
         if self.on_error == "skip_file":
@@ -164,8 +170,6 @@ class RawLoad:
             *[F.when(rejected, F.col(f"_text_{f}")).alias(f"_text_{f}") for f in fields],
             "_reject_reason",
         )
-        if batch.isEmpty():
-            return False
         self.store.append_batch(batch, "raw", table)
         return True
 

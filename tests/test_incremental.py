@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans import incremental_jobs, load_jobs
-from shelfwise.plans.layer_jobs import lazy_silver
+from shelfwise.plans.layer_jobs import gated_refresh, lazy_silver
+from shelfwise.plans.quality import SUITES
 from shelfwise.plans.refresh import Refresh
 from shelfwise.plans.silver import SILVER_MODELS, silver_from_raw
 from shelfwise.sources.landed import raw_table, raw_tables, sales_rejects
@@ -118,3 +119,15 @@ def test_load_counts_every_row_once_and_reload_matches(spark, odd):
     assert loaded["sales"].rejected_rows == sales_rejects(rejects).count()
     reloaded = {r.table_name: r.rows for r in load_jobs.reload_after_stop(spark, odd).collect()}
     assert reloaded == {t: r.loaded_rows for t, r in loaded.items()}
+
+
+def test_failed_gate_skips_later_layers_and_warn_lets_them_run(spark, odd):
+    blocked = {r.layer: r for r in gated_refresh(spark, odd).collect()}
+    assert blocked["bronze"].status == "failed" and blocked["bronze"].failed_checks > 0
+    assert (blocked["silver"].status, blocked["silver"].failed_checks) == ("skipped", None)
+    assert (blocked["gold"].status, blocked["gold"].failed_checks) == ("skipped", None)
+    bronze_checks = frozenset((c.model, c.column, c.kind) for c in SUITES["bronze"]().checks)
+    relaxed = {r.layer: r for r in gated_refresh(spark, odd, warn=bronze_checks).collect()}
+    assert relaxed["bronze"].status == "passed"
+    assert relaxed["silver"].status in ("passed", "failed")
+    assert relaxed["bronze"].checks == 20 and relaxed["silver"].checks == 17 and relaxed["gold"].checks == 9
