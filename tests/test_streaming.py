@@ -4,12 +4,15 @@ into micro-batches, and matches the expected-result SQL."""
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.plans.silver import with_relations_sql
 from shelfwise.sources.landed import TYPED_SALES_SQL, read_landed_stream
 from shelfwise.sources.store import TableStore
-from shelfwise.streaming import sales_refresh, shipment_status, stockout_alerts
+from shelfwise.streaming import hourly, sales_refresh, shipment_status, stockout_alerts
 from shelfwise.streaming.sales_refresh import CURRENT_SALES_SQL
 from tests.frames import assert_same, duck, spark_rows
 
@@ -65,3 +68,21 @@ def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, odd):
     again = shipment_status.run_shipment_status(spark, read_landed_stream(spark, split, "shipments", 1), store, ck)
     assert store.version_count("stream", "shipment_status") == versions
     assert spark_rows(first) == spark_rows(again)
+
+
+def test_hourly_stream_equals_batch_rule(spark, odd, tmp_path):
+    # One file per landing run, modified in landing order, several per micro-batch.
+    landed = pq.read_table(os.path.join(odd, "sales_shards.parquet"))
+    folder = tmp_path / "sales_shards.parquet"
+    folder.mkdir()
+    instants = sorted(landed.column("ingestion_timestamp").unique().to_pylist())
+    for i, instant in enumerate(instants):
+        path = folder / f"run-{i:05d}.parquet"
+        part = landed.filter(pc.equal(landed.column("ingestion_timestamp"), pa.scalar(instant, landed.schema.field("ingestion_timestamp").type)))
+        pq.write_table(part, str(path))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    root = tempfile.mkdtemp(prefix="shelfwise-stream-")
+    stream = read_landed_stream(spark, str(tmp_path), "sales_shards", max_files_per_trigger=7)
+    got = hourly.run_hourly_stream(spark, stream, TableStore(spark, root), os.path.join(root, "checkpoint"))
+    want = hourly.hourly_sales_watermark_batch(spark, odd)
+    assert spark_rows(got) == spark_rows(want)
