@@ -69,14 +69,20 @@ def _column_checks(df: DataFrame, column: str, kinds: Sequence[Check]) -> dict[C
     return out
 
 
-def _relationship(child: DataFrame, parent: DataFrame, check: Check) -> DataFrame:
-    """Child rows whose value has no parent. Child values are counted first
-    (combined map-side, so a hot value is one row per task) and only the
-    distinct values meet the parent keys."""
+def _foreign_key_counts(child: DataFrame, columns: list[str]) -> DataFrame:
+    """Row counts per combination of a model's foreign-key values: one scan
+    and one map-side-combined shuffle of the model serve all its
+    relationship checks."""
+    return child.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _relationship(key_counts: DataFrame, parent: DataFrame, check: Check) -> DataFrame:
+    """Child rows whose value has no parent. Only the distinct child values
+    (with their row counts) meet the distinct parent keys."""
     values = (
-        child.where(F.col(check.column).isNotNull())
+        key_counts.where(F.col(check.column).isNotNull())
         .groupBy(F.col(check.column).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_n").alias("_n"))
     )
     parents = parent.select(F.col(check.parent_column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     orphans = values.join(parents, "_v", "left_anti")
@@ -89,11 +95,18 @@ def run_suite(suite: Suite, models: dict[str, DataFrame]) -> DataFrame:
     the status; it only decides whether a failure blocks a gate."""
     results: dict[Check, DataFrame] = {}
     by_column: dict[tuple[str, str], list[Check]] = {}
+    foreign_keys: dict[str, list[str]] = {}
     for check in suite.checks:
         if check.kind == "relationships":
-            results[check] = _relationship(models[check.model], models[check.parent_model], check)
+            foreign_keys.setdefault(check.model, [])
+            if check.column not in foreign_keys[check.model]:
+                foreign_keys[check.model].append(check.column)
         else:
             by_column.setdefault((check.model, check.column), []).append(check)
+    key_counts = {m: _foreign_key_counts(models[m], cols) for m, cols in foreign_keys.items()}
+    for check in suite.checks:
+        if check.kind == "relationships":
+            results[check] = _relationship(key_counts[check.model], models[check.parent_model], check)
     for (model, column), kinds in by_column.items():
         results.update(_column_checks(models[model], column, kinds))
     parts = []
