@@ -75,6 +75,7 @@ def expected_queries() -> dict[str, str]:
         "carrier_lane_performance": with_relations_sql(silver, deliveries.CARRIER_LANE_PERFORMANCE_SQL),
         "product_price_history": pricing.PRICE_HISTORY_SQL,
         "sales_price_deviation": with_relations_sql(history, pricing.PRICE_DEVIATION_SQL),
+        "supplier_price_changes": with_relations_sql(history, pricing.SUPPLIER_PRICE_CHANGES_SQL),
         "continuous_shipment_status": SHIPMENT_STATUS_SQL,
         "stockout_alert_stream": with_relations_sql(snaps, STOCKOUT_ALERTS_SQL),
         "hourly_sales_watermark": with_relations_sql({"typed_sales": TYPED_SALES_SQL}, HOURLY_WATERMARK_SQL),

@@ -66,6 +66,43 @@ def price_deviation(sales: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def supplier_price_changes(history: DataFrame, products: DataFrame) -> DataFrame:
+    """Catalogue price changes per supplier and month: every price version
+    after a product's first is a change, credited to the product's supplier
+    (the greatest non-NULL supplier among its silver rows) in the month the
+    new price took effect. The per-product window spans only that product's
+    versions."""
+    w = Window.partitionBy("product_id").orderBy("valid_from")
+    changes = history.select(
+        "product_id",
+        "valid_from",
+        "unit_price",
+        F.lag("unit_price").over(w).alias("_previous"),
+        F.lag("valid_from").over(w).alias("_previous_from"),
+    ).where(F.col("_previous_from").isNotNull())
+    supplier = products.groupBy("product_id").agg(F.max("supplier_id").alias("supplier_id"))
+    j = changes.join(supplier, "product_id", "left")
+    relative = F.try_divide(
+        (F.col("unit_price") - F.col("_previous")).cast("double"), F.col("_previous").cast("double")
+    )
+    return j.groupBy(
+        "supplier_id", F.trunc(F.to_date("valid_from"), "month").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("price_changes"),
+        F.count(F.when(F.col("unit_price") > F.col("_previous"), 1)).alias("increases"),
+        F.count(F.when(F.col("unit_price") < F.col("_previous"), 1)).alias("decreases"),
+        F.avg(relative).alias("mean_relative_change"),
+    )
+
+
+def supplier_price_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue price changes per supplier and month, with increases,
+    decreases and the mean relative change."""
+    configure(spark)
+    history = price_history(read_landed(spark, folder, "products"))
+    return supplier_price_changes(history, lazy_silver(spark, folder)["silver_products"])
+
+
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalogue price a product has had with its validity interval,
     stored as a history table partitioned by nothing and keyed by product and
@@ -110,3 +147,19 @@ LEFT JOIN product_price_history h
  AND (h.valid_to IS NULL OR CAST(s.transaction_at AS TIMESTAMPTZ) < h.valid_to)
 WHERE s.product_id IS NOT NULL AND s.transaction_at IS NOT NULL
 """
+
+SUPPLIER_PRICE_CHANGES_SQL = """
+WITH c AS (SELECT product_id, valid_from, unit_price,
+                  lag(unit_price) OVER w AS prev, lag(valid_from) OVER w AS prev_from
+           FROM product_price_history WINDOW w AS (PARTITION BY product_id ORDER BY valid_from)),
+s AS (SELECT product_id, max(supplier_id) AS supplier_id FROM silver_products GROUP BY product_id)
+SELECT s.supplier_id, CAST(date_trunc('month', CAST(c.valid_from AS DATE)) AS DATE) AS month,
+       count(*) AS price_changes,
+       count(*) FILTER (WHERE c.unit_price > c.prev) AS increases,
+       count(*) FILTER (WHERE c.unit_price < c.prev) AS decreases,
+       avg(CASE WHEN c.prev IS NULL OR c.prev = 0 THEN NULL
+                ELSE CAST(c.unit_price - c.prev AS DOUBLE) / CAST(c.prev AS DOUBLE) END) AS mean_relative_change
+FROM c LEFT JOIN s ON c.product_id = s.product_id
+WHERE c.prev_from IS NOT NULL
+GROUP BY 1, 2
+"""

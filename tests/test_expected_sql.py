@@ -69,6 +69,7 @@ def _job(name):
         "carrier_lane_performance": deliveries.carrier_lane_performance_job,
         "product_price_history": lambda s, f: pricing.price_history(s.read.parquet(f"{f}/products.parquet")),
         "sales_price_deviation": pricing.sales_price_deviation,
+        "supplier_price_changes": pricing.supplier_price_changes_job,
         "continuous_shipment_status": shipment_status.continuous_shipment_status,
         "stockout_alert_stream": stockout_alerts.stockout_alert_stream,
         "hourly_sales_watermark": hourly.hourly_sales_watermark,
