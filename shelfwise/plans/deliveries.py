@@ -106,6 +106,22 @@ def lane_performance(shipments: DataFrame, stores: DataFrame) -> DataFrame:
     return agg.select("warehouse_id", "store_state", "carrier", "shipments", "delivered", "late", rate.alias("on_time_rate"))
 
 
+def weekly_late_share(shipments: DataFrame) -> DataFrame:
+    """Late share and mean delay per carrier and shipment week (Monday start),
+    over delivered shipments, to show whether lateness is trending."""
+    delivered_rows = shipments.where(delivered() & F.col("shipment_date").isNotNull())
+    agg = delivered_rows.groupBy(
+        "carrier", F.date_trunc("week", F.col("shipment_date")).cast("date").alias("week_start")
+    ).agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.count(F.when(F.col("delivery_status") == "LATE", 1)).alias("late"),
+        F.avg(F.col("delivery_delay_days").cast("double")).alias("avg_delay_days"),
+    )
+    return agg.select(
+        "carrier", "week_start", "delivered", "late", _ratio("late", "delivered").alias("late_share"), "avg_delay_days"
+    )
+
+
 # -- jobs over a folder of landed tables
 
 
@@ -140,6 +156,11 @@ def supplier_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
     return supplier_scorecard(s["silver_suppliers"], s["silver_products"], lazy_gold(s)["gold_supplier_performance"])
 
 
+def carrier_weekly_late_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Late share and mean delay per carrier and shipment week."""
+    return weekly_late_share(_silver(spark, folder)["silver_shipments"])
+
+
 def carrier_lane_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery performance per warehouse, destination state and carrier."""
     s = _silver(spark, folder)
@@ -210,3 +231,13 @@ SELECT s.warehouse_id, st.store_state, s.carrier, count(*) AS shipments,
 FROM silver_shipments s LEFT JOIN st ON s.store_id = st.store_id
 GROUP BY 1, 2, 3
 """
+
+CARRIER_WEEKLY_LATE_SHARE_SQL = """
+SELECT carrier, CAST(date_trunc('week', shipment_date) AS DATE) AS week_start, count(*) AS delivered,
+       count(*) FILTER (WHERE delivery_status = 'LATE') AS late,
+       CAST(count(*) FILTER (WHERE delivery_status = 'LATE') AS DOUBLE) / count(*) AS late_share,
+       avg(CAST(delivery_delay_days AS DOUBLE)) AS avg_delay_days
+FROM silver_shipments
+WHERE delivery_status IN ('ON_TIME', 'LATE') AND shipment_date IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -73,6 +73,7 @@ def expected_queries() -> dict[str, str]:
         "carrier_on_time_rate": with_relations_sql(silver, deliveries.CARRIER_ON_TIME_RATE_SQL),
         "supplier_scorecard": with_relations_sql(gold, deliveries.SUPPLIER_SCORECARD_SQL),
         "carrier_lane_performance": with_relations_sql(silver, deliveries.CARRIER_LANE_PERFORMANCE_SQL),
+        "carrier_weekly_late_share": with_relations_sql(silver, deliveries.CARRIER_WEEKLY_LATE_SHARE_SQL),
         "product_price_history": pricing.PRICE_HISTORY_SQL,
         "sales_price_deviation": with_relations_sql(history, pricing.PRICE_DEVIATION_SQL),
         "supplier_price_changes": with_relations_sql(history, pricing.SUPPLIER_PRICE_CHANGES_SQL),

@@ -67,6 +67,7 @@ def _job(name):
         "carrier_on_time_rate": deliveries.carrier_on_time_rate_job,
         "supplier_scorecard": deliveries.supplier_scorecard_job,
         "carrier_lane_performance": deliveries.carrier_lane_performance_job,
+        "carrier_weekly_late_share": deliveries.carrier_weekly_late_share_job,
         "product_price_history": lambda s, f: pricing.price_history(s.read.parquet(f"{f}/products.parquet")),
         "sales_price_deviation": pricing.sales_price_deviation,
         "supplier_price_changes": pricing.supplier_price_changes_job,
