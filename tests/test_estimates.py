@@ -75,10 +75,16 @@ def test_audit_sample_reproducible_and_sized(silver):
     rows_a = sorted(map(tuple, a.collect()), key=repr)
     assert rows_a == sorted(map(tuple, b.collect()), key=repr)
     assert abs(len(rows_a) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n)
+    big = {r.store_id for r in sales.groupBy("store_id").count().where("count >= 2000").collect()}
+    assert big <= set(sampled_stores(a))
     other = estimates.audit_sample(sales, 0.01, 8).collect()
     assert sorted(map(tuple, other), key=repr) != rows_a
 
 
+def sampled_stores(df):
+    return [r.store_id for r in df.select("store_id").distinct().collect()]
+
+
 def test_forecast_level_matches_recursion(spark, odd):
     s = lazy_silver(spark, odd)
     got = {
