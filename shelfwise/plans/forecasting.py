@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans.layer_jobs import lazy_silver
 from shelfwise.plans.sales import store_attribute
-from shelfwise.session import configure
+from shelfwise.session import configure, new_run_folder
+from shelfwise.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -130,9 +131,13 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Late probability of shipments dated from March 2026, learned from
-    earlier delivered shipments; the achieved AUC is logged."""
+    earlier delivered shipments. The achieved AUC is logged and stored as a
+    one-row metrics table next to the stored scores."""
     configure(spark)
     s = lazy_silver(spark, folder)
     scores, auc = late_risk(s["silver_shipments"], s["silver_store_locations"])
     log.warning("late_delivery_risk AUC over delivered scored shipments: %s", auc)
-    return scores
+    store = TableStore(spark, new_run_folder(spark, "late-risk"))
+    metrics = spark.createDataFrame([("auc_delivered_scored", auc)], "metric string, value double")
+    store.write(metrics, "models", "late_delivery_risk_metrics")
+    return store.write(scores, "models", "late_delivery_risk_scores")
