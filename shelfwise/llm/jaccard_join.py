@@ -38,6 +38,9 @@ BANDS, ROWS = 24, 3
 # expected share is 0.8 with a deviation of 0.05.
 ALIKE = 0.5
 BLOCK = 4096
+# Up to this many clustered documents, a few dozen MB, are sent to the texts;
+# beyond it the texts are shuffled to them.
+SENT_ROWS = 500_000
 
 _SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -219,6 +222,9 @@ def link(docs: DataFrame) -> DataFrame:
     wanted = clusters.join(sizes, "component").join(nodes.select("node", "row"), "node")
     wanted = stored(wanted.select("row", "node", F.col("component").alias("group"), "members"), "clusters")
 
+    if wanted.count() <= SENT_ROWS:
+        wanted = F.broadcast(wanted)
+
     @F.pandas_udf("array<long>")
     def shingles(column):
         return column.map(lambda text: shingle_set(text).view(np.int64), na_action=None)
