@@ -46,28 +46,24 @@ def with_marks(docs: DataFrame, text: str, out: str) -> DataFrame:
     empty = F.array(*[F.lit((b << 56) | _LOW_BITS) for b in range(-BINS // 2, BINS // 2)])
     hashes = words.withColumn("_hashes", F.sort_array(F.concat(every, empty)))
     first = F.filter("_hashes", lambda x, i: (i == 0) | (_bin(x) != _bin(F.get("_hashes", i - 1))))
-    kept = hashes.withColumn("_kept", first)
-    kept = kept.withColumn("_filled", F.filter("_kept", lambda x: ~_is_empty(x)))
+    kept = hashes.withColumn("_kept", F.transform(first, lambda x: F.when(~_is_empty(x), x)))
+    kept = kept.withColumn("_filled", F.array_compact("_kept"))
 
     def mark(own: Column, at: Column) -> Column:
-        def look(probe: int) -> Column:
-            return F.get("_kept", F.pmod(F.xxhash64(F.lit(probe), at), F.lit(BINS)).cast("int"))
-
-        value = F.when(~_is_empty(own), own)
-        for probe in range(PROBES):
-            value = value.when(~_is_empty(look(probe)), look(probe))
+        tried = [F.pmod(F.xxhash64(F.lit(probe), at), F.lit(BINS)).cast("int") for probe in range(PROBES)]
         nearest = F.array_min(F.transform("_filled", lambda x: F.struct(F.xxhash64(_bin(x), at), x.alias("x"))))
-        return F.xxhash64(value.otherwise(nearest["x"]), at).bitwiseAND(F.lit(255)).cast("short")
+        value = F.coalesce(own, *[F.get("_kept", place) for place in tried], nearest["x"])
+        return (F.xxhash64(value, at).bitwiseAND(F.lit(255)) - 128).cast("byte")
 
     marks = F.when(F.size("_filled") > 0, F.transform("_kept", mark))
-    marks = marks.otherwise(F.array_repeat(F.lit(0).cast("short"), BINS))
+    marks = marks.otherwise(F.array_repeat(F.lit(0).cast("byte"), BINS))
     return kept.withColumn(out, marks).drop("_words", "_hashes", "_kept", "_filled")
 
 
 def packed(marks: str) -> Column:
     """The fingerprint as text, two hexadecimal digits per bin."""
     digits = F.array(*[F.lit(f"{i:02x}") for i in range(256)])
-    return F.array_join(F.transform(marks, lambda m: F.get(digits, m.cast("int"))), "")
+    return F.array_join(F.transform(marks, lambda m: F.get(digits, m.cast("int") + 128)), "")
 
 
 def likeness(left: str, right: str) -> Column:
@@ -76,25 +72,24 @@ def likeness(left: str, right: str) -> Column:
     return F.greatest(F.lit(0.0), (equal - 1 / 256) / (1 - 1 / 256))
 
 
-def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """``rows`` (unique in ``id`` and ``hash``) with ``next``: the ``columns`` of the
-    next row by falling ``id``; the last row gets the first.
+def with_next(rows: DataFrame) -> DataFrame:
+    """``rows`` (unique in ``id`` and ``hash``) with ``next_id`` and ``next_hash``, those of
+    the next row by falling ``id``; the last row gets the first.
 
     Rows are dealt out by ranges and looked up within each; only each range's
     first row is passed on to the range before it.
     """
     order = [F.col("id").desc(), F.col("hash").desc()]
     ranged = stored(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ordered")
-    content = F.struct(*columns)
-    firsts = ranged.groupBy("range").agg(F.max_by(content, F.struct("id", "hash")).alias("first"))
+    key = F.struct("id", "hash")
+    firsts = ranged.groupBy("range").agg(F.max(key).alias("first"))
     # One row per range.
     following = Window.orderBy("range")
     start = F.first("first").over(following.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    firsts = firsts.select("range", F.coalesce(F.lead("first").over(following), start).alias("_across"))
-    within = F.lead(content).over(Window.partitionBy("range").orderBy(*order))
-    return ranged.withColumn("_within", within).join(firsts, "range").withColumn(
-        "next", F.coalesce("_within", "_across")
-    ).drop("range", "_within", "_across")
+    firsts = firsts.select("range", F.coalesce(F.lead("first").over(following), start).alias("across"))
+    within = F.lead(key).over(Window.partitionBy("range").orderBy(*order))
+    found = ranged.withColumn("within", within).join(firsts, "range").withColumn("next", F.coalesce("within", "across"))
+    return found.select(*rows.columns, F.col("next.id").alias("next_id"), F.col("next.hash").alias("next_hash"))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -106,36 +101,33 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     id and text count as one document in that order and each get its result.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
+    # The smallest number stands for a null id, so that ids can be compared.
     smallest = F.lit(-(1 << 63))
     texts = docs.select("doc_id", text_or_empty().alias("text")).select(
-        "doc_id", F.coalesce(F.col("doc_id").cast("long"), smallest).alias("id"), F.xxhash64("text").alias("hash"), "text"
-    )
-    marked = with_marks(texts.withColumn("n_chars", F.length("text").cast("long")), "text", "marks")
-    rows = stored(marked.select("id", "hash", "n_chars", "marks"), "fingerprints").dropDuplicates(["id", "hash"])
-    ordered = stored(
-        with_next(rows, ["id", "hash", "marks"])
-        .withColumn("next_marks", F.col("next.marks"))
-        .withColumn("near_next", likeness("marks", "next_marks"))
-        .withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int"))
-        .select("id", "hash", "n_chars", "marks", "near_next", "cut", "next.id", "next.hash")
-        .toDF("id", "hash", "n_chars", "marks", "near_next", "cut", "next_id", "next_hash"),
-        "neighbours",
+        F.coalesce(F.col("doc_id").cast("long"), smallest).alias("id"), F.xxhash64("text").alias("hash"), "text"
     )
-    wanted = ordered.select(
+    marked = with_marks(texts.withColumn("n_chars", F.length("text")), "text", "marks")
+    marked = stored(marked.select("id", "hash", "n_chars", "marks"), "fingerprints")
+    ordered = with_next(marked.select("id", "hash", F.floor(F.col("n_chars") / 3).cast("int").alias("cut")).distinct())
+    ordered = stored(ordered, "neighbours")
+    marks = marked.select("id", "hash", "marks").dropDuplicates(["id", "hash"])
+
+    # Each document hands the start of its text and its marks to the one before it.
+    before = ordered.select(
         F.col("next_id").alias("id"), F.col("next_hash").alias("hash"), "cut",
         F.col("id").alias("to_id"), F.col("hash").alias("to_hash"),
     )
-    starts = (
-        texts.select("id", "hash", "text")
-        .join(wanted, ["id", "hash"])
-        .select(F.col("to_id").alias("id"), F.col("to_hash").alias("hash"), F.left("text", F.col("cut")).alias("start"))
-        .dropDuplicates(["id", "hash"])
-    )
-    edited = (
-        texts.join(ordered, ["id", "hash"])
-        .join(starts, ["id", "hash"])
-        .withColumn("edited", F.concat(F.left("text", (F.col("n_chars") - F.col("cut")).cast("int")), "start"))
-        .drop("text", "start")
+    handed = texts.join(before, ["id", "hash"]).join(marks, ["id", "hash"])
+    handed = handed.select(
+        F.col("to_id").alias("id"), F.col("to_hash").alias("hash"), "cut",
+        F.left("text", F.col("cut")).alias("start"), F.col("marks").alias("next_marks"),
+    ).dropDuplicates(["id", "hash"])
+    edited = texts.join(handed, ["id", "hash"]).join(marks, ["id", "hash"]).select(
+        F.nullif("id", smallest).alias("doc_id"),
+        F.length("text").cast("long").alias("n_chars"),
+        F.concat(F.left("text", F.length("text") - F.col("cut")), "start").alias("edited"),
+        "marks",
+        "next_marks",
     )
     return with_marks(edited, "edited", "edited_marks").select(
         "doc_id",
@@ -144,7 +136,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         packed("marks").alias("fingerprint"),
         packed("edited_marks").alias("edited_fingerprint"),
         likeness("marks", "edited_marks").alias("near_edited"),
-        "near_next",
+        likeness("marks", "next_marks").alias("near_next"),
     )
 
 
