@@ -65,14 +65,18 @@ SMALL = max(size for size in range(1, 30) if subsets_of(size) <= BANDS)
 
 
 def subset_keys(shingles: np.ndarray) -> list[int]:
-    """A key per subset that a partner of any possible small size must share."""
+    """A key per subset that a partner of any possible small size must share.
+
+    Keys for partners of the set's own size are odd, all others even.
+    """
     size, keys = len(shingles), []
     for other in partner_sizes(size):
         if other > SMALL:
             break
         pair = np.uint64(min(size, other) * 64 + max(size, other))
         chosen = np.array(list(combinations(shingles.tolist(), needed(size, other))), dtype=np.uint64)
-        keys.append(mixed(np.add.reduce(mixed(chosen ^ pair), axis=1) + pair))
+        key = mixed(np.add.reduce(mixed(chosen ^ pair), axis=1) + pair)
+        keys.append((key << np.uint64(1)) | np.uint64(size == other))
     return np.concatenate(keys).view(np.int64).tolist()
 
 
@@ -204,12 +208,17 @@ def link(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
     described = stored(texts.mapInArrow(_describe, _DESCRIBED), "shingle-sets")
     nodes = described.where("node is not null").groupBy("node").agg(
-        F.min_by(F.struct("row", "signature", "subsets"), "row").alias("one")
+        F.min_by(F.struct("row", "n_shingles", "signature", "subsets"), "row").alias("one")
     ).select("node", "one.*")
     nodes = stored(nodes, "shingle-nodes")
 
-    small = nodes.select("node", F.explode("subsets").alias("subset"))
-    least = small.groupBy("subset").agg(F.min("node").alias("b"), F.count("*").alias("members")).where("members > 1")
+    small = nodes.select("node", "n_shingles", F.explode("subsets").alias("subset"))
+    # Under an even key only sets of different sizes are linked; if both sizes
+    # occur, that connects all its sets.
+    least = small.groupBy("subset").agg(
+        F.min("node").alias("b"), F.count("*").alias("members"), F.count_distinct("n_shingles").alias("sizes")
+    )
+    least = least.where("members > 1 and (subset % 2 <> 0 or sizes > 1)").select("subset", "b")
     equal_subsets = small.join(least, "subset").select(F.col("node").alias("a"), "b")
 
     bands = [F.xxhash64(F.lit(b), *[F.get("signature", F.lit(b * ROWS + r)) for r in range(ROWS)]) for b in range(BANDS)]

@@ -44,7 +44,7 @@ class Training:
     batch: int = 64
     rate: float = 0.3
     reject_share: float = 0.0005
-    surest_rejection: float = 0.4
+    surest_rejection: float = 0.34
     seed: int = 5
 
 
@@ -56,7 +56,7 @@ def features(text: str) -> np.ndarray:
     for n in range(1, min(max(GRAMS), len(letters)) + 1):
         rolled = rolled[: len(letters) - n + 1] * np.uint32(0x01000193) + letters[n - 1 :] + np.uint32(n)
         if n in GRAMS:
-            found.append((rolled * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS))
+            found.append(((rolled * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)).astype(np.uint16))
     return np.concatenate(found)
 
 

@@ -37,7 +37,7 @@ GROUP_SEQUENCES = 256
 # windows even out closely enough to be full.
 PIECE_TOKENS = 512
 # Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
