@@ -11,19 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \\z, the very end of the text: $ would let a final line break pass.
+
 # Spellings of a missing value written by the extractors, after trimming spaces.
 NULL_TOKENS = ("", "None", "nan", "NaN", "NaT")
 
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_WHOLE_TEXT = r"^([+-]?[0-9]+)(\.0*)?$"
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_WHOLE_TEXT = r"^([+-]?[0-9]+)(\.0*)?\z"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Day-first sheet date layouts, with the (year, month, day) group of each match.
 DAY_FIRST_DATE_LAYOUTS = (
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (3, 2, 1)),  # d/M/yyyy
-    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", (3, 2, 1)),  # d-M-yyyy
-    (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$", (3, 2, 1)),  # d.M.yyyy
-    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", (1, 2, 3)),  # yyyy-MM-dd
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", (3, 2, 1)),  # d/M/yyyy
+    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z", (3, 2, 1)),  # d-M-yyyy
+    (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z", (3, 2, 1)),  # d.M.yyyy
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z", (1, 2, 3)),  # yyyy-MM-dd
 )
 
 

@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 
 def high_water_mark(target: DataFrame | None, column: str = "ingestion_timestamp"):
-    """Largest ``column`` of the stored target; None when absent or empty.
+    """Largest ``column`` of the stored target in microseconds since 1970 (UTC);
+    None when absent or empty.
 
     One scalar aggregate; the value comes back to the driver so the following
-    filter is a literal the Parquet scan can push down.
+    filter is a literal the Parquet scan can push down. As a plain number it
+    means the same instant whatever the driver's time zone is.
     """
     if target is None:
         return None
-    return target.agg(F.max(column)).first()[0]
+    return target.agg(F.unix_micros(F.max(column))).first()[0]
 
 
 def newer_than_mark(mark, column: str = "ingestion_timestamp"):
     """Predicate for rows strictly newer than the mark; None (every row) when
     there is no mark."""
-    return None if mark is None else F.col(column) > F.lit(mark)
+    return None if mark is None else F.col(column) > F.timestamp_micros(F.lit(mark))
 
 
 def newer_than(source: DataFrame, mark, column: str = "ingestion_timestamp") -> DataFrame:

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import new_run_folder
+
 
 def global_running_sum(
     df: DataFrame,
@@ -32,7 +34,11 @@ def global_running_sum(
     ``order`` (which must be a total order: ties would share a range split),
     and optionally ``total_out``, the sum over all rows."""
     n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # Written out, so that sums and offsets see the same ranges: range bounds are
+    # sampled anew whenever the rows are dealt out again.
+    folder = new_run_folder(df.sparkSession, "ranges")
+    df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(value).over(within))
     totals = ranged.groupBy("_range").agg(F.sum(value).alias("_range_total"))

@@ -25,36 +25,30 @@ from shelfwise.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-HISTORY_START = date(2026, 1, 5)  # first Monday of the quarter
-HISTORY_WEEKS = 12
 HORIZON_WEEKS = 4
 SMOOTHING = 0.3
 
 
 def weekly_demand_forecast(
-    sales: DataFrame,
-    stores: DataFrame,
-    first_monday: date = HISTORY_START,
-    weeks: int = HISTORY_WEEKS,
-    horizon: int = HORIZON_WEEKS,
-    alpha: float = SMOOTHING,
+    sales: DataFrame, stores: DataFrame, horizon: int = HORIZON_WEEKS, alpha: float = SMOOTHING
 ) -> DataFrame:
     """Unit forecast per (product, region) for the ``horizon`` weeks after the
     history: the exponentially smoothed weekly level, s_1 = x_1 and
     s_w = alpha x_w + (1 - alpha) s_(w-1), carried flat.
 
-    The level is a fixed weighted sum of the weekly units, so each sale adds
-    its units times its week's weight in one aggregate; weeks without sales
-    need no rows.
+    The history is every dated sale, in weeks counted back from the last sale
+    day, so the latest week is a full one. The level is a fixed weighted sum of
+    the weekly units, so each sale adds its units times its week's weight in one
+    aggregate; weeks without sales need no rows.
     """
     region = store_attribute(stores, "region")
-    week = F.floor(F.datediff(F.col("transaction_date"), F.lit(first_monday)) / 7).cast("int")
-    age = F.lit(weeks - 1) - week
-    weight = F.when(week == 0, F.pow(F.lit(1 - alpha), F.lit(weeks - 1))).otherwise(
-        F.lit(alpha) * F.pow(F.lit(1 - alpha), age.cast("double"))
-    )
-    s = sales.where(F.col("product_id").isNotNull() & (week >= 0) & (week < weeks))
-    per_store = s.groupBy("store_id", "product_id").agg(
+    sold = sales.where(F.col("product_id").isNotNull() & F.col("transaction_date").isNotNull())
+    first, last = sold.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    first, last = first or date(1970, 1, 1), last or date(1970, 1, 1)
+    oldest = (last - first).days // 7
+    age = F.floor(F.datediff(F.lit(last), F.col("transaction_date")) / 7)
+    weight = F.pow(F.lit(1 - alpha), age.cast("double")) * F.when(age == oldest, 1.0).otherwise(alpha)
+    per_store = sold.groupBy("store_id", "product_id").agg(
         F.sum(F.coalesce(F.col("quantity_sold"), F.lit(0)).cast("double") * weight).alias("level"),
         F.sum("quantity_sold").alias("units"),
     )
@@ -62,7 +56,7 @@ def weekly_demand_forecast(
     per_region = j.groupBy("product_id", "region").agg(
         F.sum("level").alias("level"), F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("history_units")
     )
-    starts = [first_monday + timedelta(weeks=weeks + i) for i in range(horizon)]
+    starts = [last + timedelta(days=1 + 7 * i) for i in range(horizon)]
     return per_region.select(
         "product_id",
         "region",

@@ -16,7 +16,7 @@ from shelfwise.plans.gold import GOLD_MODELS
 from shelfwise.plans.layer_jobs import new_store
 from shelfwise.plans.quality import SUITES
 from shelfwise.plans.refresh import Refresh
-from shelfwise.operators.incremental import newer_than_mark, upsert
+from shelfwise.operators.incremental import high_water_mark, newer_than_mark, upsert
 from shelfwise.plans.bronze import bronze
 from shelfwise.plans.silver import SILVER_MODELS, SilverModel, silver
 from shelfwise.session import configure
@@ -82,10 +82,10 @@ def replay_batches(spark: SparkSession, store: TableStore, raw: RawInput | DataF
     model = SILVER_MODELS[name]
     raw = as_raw_input(raw, model.raw)
     current = store.read("silver", name)
-    mark = None if current is None else current.agg(F.max("ingestion_timestamp")).first()[0]
+    mark = high_water_mark(current)
     pending = raw.landed.select("ingestion_timestamp").distinct()
     if mark is not None:
-        pending = pending.where(F.col("ingestion_timestamp") > F.lit(mark))
+        pending = pending.where(newer_than_mark(mark))
     instants = [r[0] for r in pending.orderBy("ingestion_timestamp").collect()]
     if not instants:
         return current

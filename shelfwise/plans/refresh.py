@@ -4,7 +4,8 @@ Bronze models are lazy projections of the raw tables. Silver tables are stored
 and maintained incrementally: a run reads the stored table's high-water mark,
 takes only raw rows strictly newer than it, ranks and cleans them and upserts
 them by the cleaned key; an empty delta leaves the stored table untouched.
-Gold marts are rebuilt from the stored silver tables when any of them changed.
+Each gold mart remembers the silver versions it was built from and is rebuilt
+when they are no longer the current ones, also after a run that stopped part-way.
 After each layer its checks run; a failing blocking check stops the run before
 the next layer, leaving the failed layer written.
 """
@@ -99,12 +100,23 @@ class Refresh:
             ),
         }
 
-    def refresh_gold(self, silver_changed: bool = True) -> bool:
-        if not silver_changed and all(self.store.read("gold", n) is not None for n in gold_marts.GOLD_MODELS):
-            return False
+    def silver_versions(self) -> str:
+        """Which stored versions the marts should show, as one text."""
+        paths = [self.store.current_path("silver", name) for name in SILVER_MODELS]
+        return ",".join("/".join(path.split("/")[-2:]) for path in paths)
+
+    def refresh_gold(self) -> bool:
+        """Rebuild every mart whose silver versions are not the current ones."""
+        current, changed = self.silver_versions(), False
         for name, df in self.gold_frames().items():
+            built_from = self.store.read("gold_inputs", name)
+            if built_from is not None and built_from.first()[0] == current:
+                continue
             self.store.write(df, "gold", name)
-        return True
+            # Noted last: a stop in between only repeats this mart.
+            self.store.write(self.spark.createDataFrame([(current,)], "silver_versions string"), "gold_inputs", name)
+            changed = True
+        return changed
 
     def gold_models(self) -> dict[str, DataFrame]:
         return {name: self.store.read("gold", name) for name in gold_marts.GOLD_MODELS}
@@ -126,7 +138,6 @@ class Refresh:
     def run(self, full_refresh: bool = False) -> list[LayerOutcome]:
         outcomes: list[LayerOutcome] = []
         blocked = False
-        silver_changed = False
         for layer in LAYERS:
             n_checks = len(SUITES[layer](self.warn))
             if blocked:
@@ -135,10 +146,10 @@ class Refresh:
             if layer == "bronze":
                 models = self.bronze_models()
             elif layer == "silver":
-                silver_changed = self.refresh_silver(full_refresh)
+                self.refresh_silver(full_refresh)
                 models = self.silver_models()
             else:
-                self.refresh_gold(silver_changed)
+                self.refresh_gold()
                 models = self.gold_models()
             rows, failed = self.check(layer, models)
             n_failed = sum(1 for r in rows if r["status"] == "fail")

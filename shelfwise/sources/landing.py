@@ -3,19 +3,21 @@ are written once, as text, to a landing folder.
 
 Every landed row keeps its source values as text (NULL stays NULL), gains the
 run's UTC landing instant as ``ingestion_timestamp``, and is written to
-``<landing>/raw/<dataset>`` partitioned by its source name (``source_file``
-for files, ``shard_name`` for shards). A source is landed once: its partition
-name is its identity, and only sources without one are read. Files are read
-per format in one Spark job each and written in one job per dataset; a file or
+``<landing>/raw/<dataset>`` in batches partitioned by its source name
+(``source_file`` for files, ``shard_name`` for shards). A source is landed once:
+only sources that no completed batch holds are read. Files are read per format in one Spark job each and written in one job per dataset; a file or
 shard that cannot be read is reported and the others still land.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ FILE_DATASETS = ("suppliers", "warehouses", "products", "inventory", "shipments"
 FILE_FORMATS = {".csv": "csv", ".json": "json", ".parquet": "parquet"}
 # Cells that mean "no value" in text exports when ``preserve_empty`` is off.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A")
+# Batches are marked complete here, after their empty sources are noted too.
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 OUTCOME_SCHEMA = "dataset string, file_name string, rows bigint, status string"
 SHARD_OUTCOME_SCHEMA = "shard_name string, rows bigint, status string"
 
@@ -37,6 +41,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def _statuses(spark: SparkSession, path: str):
+    fs, p = _fs(spark, path)
+    return fs.listStatus(p)
+
+
 def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str, str]]:
     """(relative name, path, path URI) of every file below a folder.
 
@@ -62,18 +71,32 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str, str]]:
     return sorted(out)
 
 
-def landed_sources(spark: SparkSession, folder: str, column: str) -> set[str]:
-    """Source names already landed in a landing dataset folder."""
+def committed_batches(spark: SparkSession, folder: str) -> list[str]:
+    """Batch folders of a landing dataset whose write was completed."""
     fs, root = _fs(spark, folder)
     if not fs.exists(root):
-        return set()
+        return []
+    batches = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("batch-")]
+    done = [p.toString() for p in batches if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return sorted(done)
+
+
+def landed_sources(spark: SparkSession, folder: str, column: str) -> set[str]:
+    """Source names in the committed batches of a landing dataset.
+
+    A batch has a partition folder per source with rows; sources without rows
+    are listed in its table of empty sources.
+    """
     unescape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
     prefix = f"{column}="
-    return {
-        unescape(s.getPath().getName()[len(prefix):])
-        for s in fs.listStatus(root)
-        if s.isDirectory() and s.getPath().getName().startswith(prefix)
-    }
+    found = set()
+    for batch in committed_batches(spark, folder):
+        fs, path = _fs(spark, batch)
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        found |= {unescape(name[len(prefix):]) for name in names if name.startswith(prefix)}
+        if "_empty" in names:
+            found |= {row[0] for row in spark.read.parquet(f"{batch}/_empty").collect()}
+    return found
 
 
 def _as_text(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -92,7 +115,9 @@ def _reader(spark: SparkSession, fmt: str):
         )
     if fmt == "json":
         # One document per file holding an array of records; values as text.
-        return spark.read.format("json").option("multiLine", True).option("primitivesAsString", True)
+        # A malformed document fails instead of becoming a row of its own.
+        options = {"multiLine": True, "primitivesAsString": True, "mode": "FAILFAST"}
+        return spark.read.format("json").options(**options)
     # Merging footers surfaces files whose column types conflict at read time,
     # so such a group is read file by file instead.
     return spark.read.format("parquet").option("mergeSchema", True)
@@ -117,6 +142,26 @@ class LandingRun:
     def _stamp(self, df: DataFrame) -> DataFrame:
         return df.withColumn("ingestion_timestamp", F.lit(self.run_ts))
 
+    def _land(self, df: DataFrame, target: str, column: str, names: Sequence[str]) -> dict[str, int]:
+        """Write the rows of the sources ``names`` as one batch; returns rows per source.
+
+        The batch counts once it is complete, so a stopped or failed write
+        leaves nothing that is ever read, and its sources are landed again.
+        """
+        batch = f"{target}/batch-{uuid.uuid4().hex}"
+        writer = self._stamp(df).write.partitionBy(column).option(SUCCESS_MARKER, False)
+        writer.parquet(batch)
+        rows = {name: 0 for name in names}
+        if any("=" in s.getPath().getName() for s in _statuses(self.spark, batch)):
+            counts = self.spark.read.parquet(batch).groupBy(F.col(column).cast("string")).count()
+            rows |= dict(map(tuple, counts.collect()))
+        empty = [(name,) for name, count in rows.items() if not count]
+        if empty:
+            self.spark.createDataFrame(empty, f"{column} string").write.parquet(f"{batch}/_empty")
+        fs, marker = _fs(self.spark, f"{batch}/_SUCCESS")
+        fs.create(marker).close()
+        return rows
+
     # -- files
     def _read_files(self, fmt: str, files: list[tuple[str, str, str]], dataset: str) -> DataFrame:
         mapping = self.spark.createDataFrame(
@@ -160,31 +205,22 @@ class LandingRun:
                 landed = frames[0]
                 for f in frames[1:]:
                     landed = landed.unionByName(f, allowMissingColumns=True)
+                names = [f"{dataset}/{f[0]}" for group in by_format.values() for f in group if f[0] not in failed]
                 try:
-                    self._stamp(landed).write.mode("append").partitionBy("source_file").parquet(target)
-                except Exception:
+                    rows = self._land(landed, target, "source_file", names)
+                except (PySparkException, Py4JJavaError):
                     # A file that only fails while its rows are read: land file by file.
+                    rows = {}
                     for fmt, group in by_format.items():
-                        for rel, path, uri in group:
-                            if rel in failed:
+                        for file in group:
+                            if file[0] in failed:
                                 continue
                             try:
-                                one = self._read_files(fmt, [(rel, path, uri)], dataset)
-                                self._stamp(one).write.mode("append").partitionBy("source_file").parquet(target)
-                            except Exception:
-                                failed.append(rel)
-                                outcomes.append((dataset, rel, None, "failed"))
-                written = {f"{dataset}/{f[0]}" for group in by_format.values() for f in group if f[0] not in failed}
-                counts = (
-                    self.spark.read.parquet(target)
-                    .where(F.col("source_file").isin(*written))
-                    .groupBy("source_file")
-                    .count()
-                    .collect()
-                )
-                n = {r["source_file"]: r["count"] for r in counts}
-                for name in sorted(written):
-                    outcomes.append((dataset, name.split("/", 1)[1], n.get(name, 0), "landed"))
+                                one = self._read_files(fmt, [file], dataset)
+                                rows |= self._land(one, target, "source_file", [f"{dataset}/{file[0]}"])
+                            except (PySparkException, Py4JJavaError):
+                                outcomes.append((dataset, file[0], None, "failed"))
+                outcomes += [(dataset, name.split("/", 1)[1], n, "landed") for name, n in sorted(rows.items())]
         return self.spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
     def _readable(self, fmt, group, dataset, failed) -> list[DataFrame]:
@@ -194,14 +230,14 @@ class LandingRun:
             df = self._read_files(fmt, group, dataset)
             df.limit(0).collect()
             return [df]
-        except Exception:
+        except (PySparkException, Py4JJavaError):
             out = []
             for rel, path, uri in group:
                 try:
                     one = self._read_files(fmt, [(rel, path, uri)], dataset)
                     one.count()
                     out.append(one)
-                except Exception:
+                except (PySparkException, Py4JJavaError):
                     failed.append(rel)
             return out
 
@@ -215,22 +251,17 @@ class LandingRun:
         pending = [n for n in names if n not in done]
         if pending:
             try:
-                self._stamp(source.read_many(pending)).write.mode("append").partitionBy("shard_name").parquet(target)
-            except Exception:
+                rows = self._land(source.read_many(pending), target, "shard_name", pending)
+            except (PySparkException, Py4JJavaError):
                 # Land shard by shard so one unreadable table does not stop the rest.
+                rows = {}
                 for name in pending:
                     try:
                         one = _as_text(source.read(name)).withColumn("shard_name", F.lit(name))
-                        self._stamp(one).write.mode("append").partitionBy("shard_name").parquet(target)
-                    except Exception:
+                        rows |= self._land(one, target, "shard_name", [name])
+                    except (PySparkException, Py4JJavaError):
                         outcomes.append((name, None, "failed"))
-            now = landed_sources(self.spark, target, "shard_name")
-            fresh = [n for n in pending if n in now]
-            counts = {}
-            if fresh:
-                rows = self.spark.read.parquet(target).where(F.col("shard_name").isin(*fresh)).groupBy("shard_name").count()
-                counts = {r["shard_name"]: r["count"] for r in rows.collect()}
-            outcomes += [(n, counts.get(n, 0), "landed") for n in fresh]
+            outcomes += [(name, n, "landed") for name, n in rows.items()]
         return self.spark.createDataFrame(outcomes, SHARD_OUTCOME_SCHEMA)
 
     # -- the worksheet
@@ -327,10 +358,14 @@ class FolderShardSource(ShardSource):
 
 
 def read_landing(spark: SparkSession, landing_root: str, dataset: str) -> DataFrame | None:
-    """A landed dataset with its source-name partition column, or None."""
-    folder = f"{landing_root.rstrip('/')}/raw/{dataset}"
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return None
-    return spark.read.parquet(folder)
+    """A landed dataset with its source-name partition column, or None.
 
+    Batches may differ in columns; a missing one reads as NULL.
+    """
+    folder = f"{landing_root.rstrip('/')}/raw/{dataset}"
+    batches = committed_batches(spark, folder)
+    if not batches:
+        fs, path = _fs(spark, f"{folder}/_SUCCESS")  # a worksheet, landed as one table
+        return spark.read.parquet(folder) if fs.exists(path) else None
+    filled = [b for b in batches if any("=" in s.getPath().getName() for s in _statuses(spark, b))]
+    return spark.read.option("mergeSchema", True).parquet(*filled) if filled else None

@@ -17,16 +17,18 @@ from shelfwise.sources.landed import day_first_date_sql, parse_sheet_dates, read
 
 # Candidate types in order of preference, with what an exact conversion of the
 # whole text looks like.
-_BIGINT_TEXT = r"^[+-]?[0-9]+$"
-_DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_BIGINT_TEXT = r"^[+-]?[0-9]+\z"
+_DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_LEADING_ZERO = r"^[+-]?0[0-9]"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _converts(c: Column, kind: str) -> Column:
     if kind == "bigint":
-        return c.rlike(_BIGINT_TEXT) & c.try_cast("bigint").isNotNull()
+        # Exactly: the number must read like the text, which '00123' does not.
+        return c.rlike(_BIGINT_TEXT) & (c.try_cast("bigint").cast("string") == c).eqNullSafe(True)
     if kind == "double":
-        return c.rlike(_DOUBLE_TEXT) & c.try_cast("double").isNotNull()
+        return c.rlike(_DOUBLE_TEXT) & ~c.rlike(_LEADING_ZERO) & c.try_cast("double").isNotNull()
     if kind == "date":
         return c.rlike(_DATE_TEXT) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
     return F.lit(True)

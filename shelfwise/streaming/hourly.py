@@ -55,7 +55,7 @@ def _marks(run_maxima: DataFrame, lateness_hours: int, seen_before=None) -> Data
     earlier = Window.orderBy("ingestion_timestamp").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.max("_run_max").over(earlier)
     if seen_before is not None:
-        prior = F.greatest(prior, F.lit(seen_before))
+        prior = F.greatest(prior, F.lit(seen_before).cast("timestamp_ntz"))
     return run_maxima.select(
         "ingestion_timestamp", (prior - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")).alias("_watermark")
     )
@@ -79,9 +79,11 @@ def run_hourly_stream(
         before = None
         if store.exists_path(runs_path):
             stored = spark.read.parquet(runs_path).where(F.col("_batch") < batch_id)
-            first = maxima.agg(F.min("ingestion_timestamp")).first()[0]
+            first = maxima.agg(F.unix_micros(F.min("ingestion_timestamp"))).first()[0]
             if first is not None:
-                before = stored.where(F.col("ingestion_timestamp") < F.lit(first)).agg(F.max("_run_max")).first()[0]
+                earlier = stored.where(F.col("ingestion_timestamp") < F.timestamp_micros(F.lit(first)))
+                # Wall-clock times travel as text, free of the driver's time zone.
+                before = earlier.agg(F.max("_run_max").cast("string")).first()[0]
         partial = _hourly(_late_filter(rows, _marks(maxima, lateness_hours, before)))
         # Both writes replace only this batch's partition, so a replay is harmless.
         for df, path in ((partial, partials_path), (maxima, runs_path)):

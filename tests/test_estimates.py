@@ -92,15 +92,14 @@ def test_forecast_level_matches_recursion(spark, odd):
         for r in forecasting.weekly_demand_forecast(s["silver_sales"], s["silver_store_locations"]).collect()
     }
     region = {r.store_id: r.region for r in s["silver_store_locations"].groupBy("store_id").agg(F.max("region").alias("region")).collect()}
+    sales = s["silver_sales"].where("product_id is not null and transaction_date is not null")
+    rows = sales.select("store_id", "product_id", "transaction_date", "quantity_sold").collect()
+    last = max(r.transaction_date for r in rows)
+    weeks = 1 + max((last - r.transaction_date).days // 7 for r in rows)
     weekly = {}
-    start = forecasting.HISTORY_START
-    for r in s["silver_sales"].select("store_id", "product_id", "transaction_date", "quantity_sold").collect():
-        if r.product_id is None or r.transaction_date is None:
-            continue
-        w = (r.transaction_date - start).days // 7
-        if 0 <= w < forecasting.HISTORY_WEEKS:
-            key = (r.product_id, region.get(r.store_id))
-            weekly.setdefault(key, [0] * forecasting.HISTORY_WEEKS)[w] += r.quantity_sold or 0
+    for r in rows:
+        week = weeks - 1 - (last - r.transaction_date).days // 7
+        weekly.setdefault((r.product_id, region.get(r.store_id)), [0] * weeks)[week] += r.quantity_sold or 0
     assert got.keys() == weekly.keys()
     for key, xs in weekly.items():
         level = xs[0]
@@ -122,3 +121,14 @@ def test_late_risk_quality_on_held_out_month(silver):
     expected = ship.where(F.col("shipment_date") >= F.lit(forecasting.TRAIN_BEFORE)).count()
     assert scores.count() == expected
     assert scores.where((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
+
+
+def test_forecast_counts_sales_of_any_date(spark):
+    sales = [("s", "p", "2025-11-03", 4), ("s", "p", "2026-02-01", 2), ("s", "q", "2026-05-20", 8)]
+    sales = spark.createDataFrame(sales, "store_id string, product_id string, day string, quantity_sold long")
+    sales = sales.withColumn("transaction_date", F.to_date("day"))
+    stores = spark.createDataFrame([("s", "North")], "store_id string, region string")
+    got = forecasting.weekly_demand_forecast(sales, stores).collect()
+    assert {(r.product_id, r.history_units) for r in got} == {("p", 6), ("q", 8)}
+    assert min(r.week_start for r in got).isoformat() == "2026-05-21"
+    assert next(r.forecast_units for r in got if r.product_id == "q") == 8 * forecasting.SMOOTHING
