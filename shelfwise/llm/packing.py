@@ -17,8 +17,10 @@ from __future__ import annotations
 import heapq
 import itertools
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,8 @@ GROUP_SEQUENCES = 256
 # Leftovers are cut every this many tokens. The short ends this leaves let the
 # windows even out closely enough to be full.
 PIECE_TOKENS = 512
-# Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 300_000
+# Distinct words whose ids a worker remembers.
+REMEMBERED_WORDS = 400_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -72,21 +74,28 @@ class WordTokenizer(dict):
         if letters and letters != word and letters.isalpha():
             return self[letters] + self[word[len(letters) :]]
         lower = word.lower()
-        if word.isalpha() and lower.isalpha() and max(lower) < "\u0250" and max(word) < "\u0250":
+        plain = word.isascii() or max(lower) < "\u0250" and max(word) < "\u0250" and lower.isalpha()
+        if plain and word.isalpha():
             ids = [token.id for token in self._vocabulary.tokenize(lower.translate(self._shown))]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
         if len(self) >= REMEMBERED_WORDS:
-            # Forget the older half; frequent words soon return.
-            for old in list(itertools.islice(self, REMEMBERED_WORDS // 2)):
-                del self[old]
-        self[word] = coded = np.array(ids, dtype="<u4").tobytes()
+            # Forget the newer half: the words met first are the frequent ones.
+            for rare in list(itertools.islice(reversed(self), REMEMBERED_WORDS // 2)):
+                del self[rare]
+        self[word] = coded = struct.pack(f"<{len(ids)}I", *ids)
         return coded
 
     def ids(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One per Python worker, so that its tasks share the words they have met."""
+    return WordTokenizer(path)
+
+
 def difference(lengths: list[int], windows: int) -> np.ndarray:
     """Spread ``lengths`` over ``windows`` by Karmarkar-Karp differencing.
 
@@ -103,7 +112,7 @@ def difference(lengths: list[int], windows: int) -> np.ndarray:
         _, a, x = heapq.heappop(heap)
         _, b, y = heapq.heappop(heap)
         sums = x + y[::-1]
-        order = np.argsort(-sums, kind="stable")
+        order = np.argsort(-sums)
         sums = sums[order] - sums[order[-1]]
         merges.append((a, b, order))
         heapq.heappush(heap, (-int(sums[0]), len(lengths) + len(merges) - 1, sums))
@@ -132,7 +141,7 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
-    words = WordTokenizer(tokenizer)
+    words = word_tokenizer(tokenizer)
     end = np.array([end_id], dtype="<u4").tobytes()
     sequence = TaskContext.get().partitionId() << 32
     rows: list[tuple] = []
