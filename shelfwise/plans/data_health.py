@@ -15,8 +15,9 @@ from shelfwise.operators.dedup import latest_first, latest_per_key
 from shelfwise.plans.bronze import bronze
 from shelfwise.plans.quality import BRONZE_KEYS, BRONZE_RELATIONSHIPS
 from shelfwise.plans.silver import SILVER_MODELS
-from shelfwise.session import configure
+from shelfwise.session import configure, new_run_folder
 from shelfwise.sources.landed import LANDED_TABLES, RAW_TABLES, SALES_VERDICT_SQL, raw_tables, read_landed, sales_rejects
+from shelfwise.sources.store import TableStore
 
 # Landed key column of each table that declares a unique key.
 LANDED_KEYS = (
@@ -198,9 +199,11 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_unparseable_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed sales rows whose text cannot be typed, with the failing column."""
+    """Landed sales rows whose text cannot be typed, with the failing column,
+    stored as a rejects table."""
     configure(spark)
-    return sales_rejects(read_landed(spark, folder, RAW_TABLES["sales"][0]))
+    rejects = sales_rejects(read_landed(spark, folder, RAW_TABLES["sales"][0]))
+    return TableStore(spark, new_run_folder(spark, "rejects")).write(rejects, "quality", "sales_rejects")
 
 
 def discover_sales_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,12 +157,11 @@ def publish(spark: SparkSession, store: TableStore, refresh: Refresh, namespaces
     for layer, name in ns.items():
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` LOCATION '{store.root}/{layer}.db'")
     rows = []
-    # Raw tables are stored once so the bronze views have catalog tables to select from.
+    # The bronze views need catalog tables to select from: every accepted raw row,
+    # apart from the load batches, of which each holds only what one load added.
     for raw_name in refresh.raw:
-        if store.current_path("raw", raw_name) is None:
-            store.write(refresh.raw_rows(raw_name), "raw", raw_name)
-        path = store.current_path("raw", raw_name)
-        _register_table(spark, ns["raw"], raw_name, path)
+        store.write(refresh.raw_rows(raw_name), "published_raw", raw_name)
+        _register_table(spark, ns["raw"], raw_name, store.current_path("published_raw", raw_name))
     run_micros = int(refresh.run_ts.timestamp() * 1_000_000)
     for raw_name in refresh.raw:
         cols = ", ".join(f"`{c}`" for c in RAW_COLUMNS[raw_name])

@@ -87,9 +87,10 @@ def _project_inventories(b: DataFrame) -> list[Column]:
 
 def net_sale_amount(amount: Column, discount: Column) -> Column:
     """``amount * (1 - discount)`` with a NULL discount as 0, rounded per row to
-    cents half away from zero. No clamp and no percent scaling."""
+    cents half away from zero. No clamp and no percent scaling. An amount too large for
+    the column becomes NULL instead of stopping the job."""
     factor = F.lit(Decimal(1)) - F.coalesce(discount, F.lit(Decimal("0.00")))
-    return (amount * factor).cast("decimal(15,2)")
+    return (amount * factor).try_cast("decimal(15,2)")
 
 
 def _project_sales(b: DataFrame) -> list[Column]:
