@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_sale_timestamp
@@ -114,19 +114,16 @@ def surrogate_collisions(inventories_bronze: DataFrame) -> DataFrame:
 SHARD_NAME = r"^sales_([0-9]{4})_([0-9]{2})_([0-9]{2})$"
 
 
+def shard_day(name: str) -> Column:
+    """The day in a shard's name; NULL if it has none."""
+    parts = [F.regexp_extract(name, SHARD_NAME, i) for i in (1, 2, 3)]
+    return F.when(F.col(name).rlike(SHARD_NAME), F.try_to_date(F.concat_ws("-", *parts), "yyyy-MM-dd"))
+
+
 def late_arrivals(shards: DataFrame) -> DataFrame:
-    shard_day = F.try_to_date(
-        F.concat_ws(
-            "-",
-            F.regexp_extract("shard_name", SHARD_NAME, 1),
-            F.regexp_extract("shard_name", SHARD_NAME, 2),
-            F.regexp_extract("shard_name", SHARD_NAME, 3),
-        ),
-        "yyyy-MM-dd",
-    )
     rows = shards.select(
         "shard_name",
-        F.when(F.col("shard_name").rlike(SHARD_NAME), shard_day).alias("shard_day"),
+        shard_day("shard_name").alias("shard_day"),
         F.to_date(parse_sale_timestamp("transaction_timestamp")).alias("sale_day"),
     )
     late = F.col("sale_day") < F.col("shard_day")

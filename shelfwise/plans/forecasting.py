@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans.layer_jobs import lazy_silver
@@ -29,6 +29,14 @@ HORIZON_WEEKS = 4
 SMOOTHING = 0.3
 
 
+def level_weight(day: str, first: date, last: date, alpha: float) -> Column:
+    """What a unit sold on ``day`` adds to the smoothed weekly level at the end of a
+    history from ``first`` to ``last``, in weeks counted back from its last day."""
+    oldest = (last - first).days // 7
+    age = F.floor(F.datediff(F.lit(last), F.col(day)) / 7)
+    return F.pow(F.lit(1 - alpha), age.cast("double")) * F.when(age == oldest, 1.0).otherwise(alpha)
+
+
 def weekly_demand_forecast(
     sales: DataFrame, stores: DataFrame, horizon: int = HORIZON_WEEKS, alpha: float = SMOOTHING
 ) -> DataFrame:
@@ -45,9 +53,7 @@ def weekly_demand_forecast(
     sold = sales.where(F.col("product_id").isNotNull() & F.col("transaction_date").isNotNull())
     first, last = sold.agg(F.min("transaction_date"), F.max("transaction_date")).first()
     first, last = first or date(1970, 1, 1), last or date(1970, 1, 1)
-    oldest = (last - first).days // 7
-    age = F.floor(F.datediff(F.lit(last), F.col("transaction_date")) / 7)
-    weight = F.pow(F.lit(1 - alpha), age.cast("double")) * F.when(age == oldest, 1.0).otherwise(alpha)
+    weight = level_weight("transaction_date", first, last, alpha)
     per_store = sold.groupBy("store_id", "product_id").agg(
         F.sum(F.coalesce(F.col("quantity_sold"), F.lit(0)).cast("double") * weight).alias("level"),
         F.sum("quantity_sold").alias("units"),
@@ -66,6 +72,64 @@ def weekly_demand_forecast(
     )
 
 
+BASELINE_WEEKS = 4
+
+
+def backtest_forecast(
+    sales: DataFrame, stores: DataFrame, horizon: int = HORIZON_WEEKS, alpha: float = SMOOTHING
+) -> DataFrame:
+    """Forecast the last ``horizon`` whole weeks from earlier sales only, beside what
+    was sold and a baseline, the mean of the four weeks before them.
+
+    History, baseline and actual units are sums over disjoint days, so one pass over
+    the sales yields them all.
+    """
+    sold = sales.where(F.col("product_id").isNotNull() & F.col("transaction_date").isNotNull())
+    first, last = sold.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    first, last = first or date(1970, 1, 1), last or date(1970, 1, 1)
+    monday = first + timedelta(days=-first.weekday() % 7)
+    end = last - timedelta(days=(last.weekday() + 1) % 7)
+    weeks = max(0, min(horizon, ((end - monday).days + 1) // 7))
+    start = end + timedelta(days=1 - 7 * weeks)
+    starts = [start + timedelta(days=7 * i) for i in range(weeks)]
+    units = F.coalesce(F.col("quantity_sold"), F.lit(0)).cast("bigint")
+
+    def between(since: date, days: int) -> Column:
+        until = since + timedelta(days=days - 1)
+        in_days = F.col("transaction_date").between(F.lit(since), F.lit(until))
+        return F.sum(F.when(in_days, units).otherwise(0))
+
+    weighted = units.cast("double") * level_weight("transaction_date", first, start - timedelta(days=1), alpha)
+    per_store = sold.where(F.col("transaction_date") <= F.lit(end)).groupBy("store_id", "product_id").agg(
+        F.sum(F.when(F.col("transaction_date") < F.lit(start), weighted).otherwise(0.0)).alias("level"),
+        between(start - timedelta(days=7 * BASELINE_WEEKS), 7 * BASELINE_WEEKS).alias("before"),
+        *[between(week, 7).alias(f"week_{i}") for i, week in enumerate(starts)],
+    )
+    sums = ["level", "before", *[f"week_{i}" for i in range(weeks)]]
+    per_region = per_store.join(store_attribute(stores, "region"), "store_id", "left").groupBy("region", "product_id").agg(
+        *[F.sum(c).alias(c) for c in sums]
+    )
+    actual = F.array(*[F.struct(F.lit(week).alias("week_start"), F.col(f"week_{i}").alias("actual_units")) for i, week in enumerate(starts)])
+    return per_region.select(
+        "region",
+        "product_id",
+        F.inline(actual.cast("array<struct<week_start:date,actual_units:bigint>>")),
+        (F.col("before") / float(BASELINE_WEEKS)).alias("baseline_units"),
+        F.greatest(F.col("level"), F.lit(0.0)).alias("forecast_units"),
+    )
+
+
+def forecast_errors(backtest: DataFrame) -> DataFrame:
+    """Squared errors of forecast and baseline per region and week."""
+    def squared(c: str) -> Column:
+        return F.sum(F.pow(F.col(c) - F.col("actual_units"), F.lit(2.0)))
+
+    return backtest.groupBy("region", "week_start").agg(
+        squared("forecast_units").alias("forecast_squared_error"),
+        squared("baseline_units").alias("baseline_squared_error"),
+    )
+
+
 TRAIN_BEFORE = date(2026, 3, 1)
 CATEGORICAL = ("carrier", "warehouse_id", "store_state", "weekday")
 NUMERIC = ("lead_days", "lead_missing", "quantity")
@@ -123,6 +187,17 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_demand_forecast(s["silver_sales"], s["silver_store_locations"])
 
 
+def demand_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast of the last four whole weeks beside what was sold. Its errors per
+    region and week are stored next to it."""
+    configure(spark)
+    s = lazy_silver(spark, folder)
+    store = TableStore(spark, new_run_folder(spark, "forecast-backtest"))
+    backtest = store.write(backtest_forecast(s["silver_sales"], s["silver_store_locations"]), "models", "forecast_backtest")
+    store.write(forecast_errors(backtest), "models", "forecast_backtest_errors")
+    return backtest
+
+
 def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Late probability of shipments dated from March 2026, learned from
     earlier delivered shipments. The achieved AUC is logged and stored as a

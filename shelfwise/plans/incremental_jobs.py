@@ -1,4 +1,4 @@
-"""Incremental refresh runs and layer publishing.
+"""Incremental refresh runs.
 
 Second runs read the stored table's high-water mark and upsert only newer raw
 rows; replaying landing runs applies each run as its own refresh, persisting
@@ -12,15 +12,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.plans.gold import GOLD_MODELS
 from shelfwise.plans.layer_jobs import new_store
-from shelfwise.plans.quality import SUITES
+from shelfwise.plans.publishing import publish
+from shelfwise.plans.quality import every_check
 from shelfwise.plans.refresh import Refresh
 from shelfwise.operators.incremental import high_water_mark, newer_than_mark, upsert
 from shelfwise.plans.bronze import bronze
 from shelfwise.plans.silver import SILVER_MODELS, SilverModel, silver
 from shelfwise.session import configure
-from shelfwise.sources.landed import RAW_COLUMNS, RawInput, as_raw_input, raw_input, raw_inputs
+from shelfwise.sources.landed import RawInput, as_raw_input, raw_input, raw_inputs
 from shelfwise.sources.store import TableStore
 
 FIRST_RUN_CUTOFF = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -144,57 +144,11 @@ def rerun_refresh_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-# -- publishing
-
-
-def publish(spark: SparkSession, store: TableStore, refresh: Refresh, namespaces: dict[str, str] | None = None) -> DataFrame:
-    """Register the layers in the session catalog: raw and silver and gold as
-    external tables over their current versions, bronze as views over the raw
-    tables. ``namespaces`` maps a layer to an explicitly configured namespace
-    (trimmed); otherwise the layer name is the namespace. Returns one row per
-    published relation: namespace, name, kind."""
-    ns = {layer: (namespaces or {}).get(layer, layer).strip() for layer in ("raw", "bronze", "silver", "gold")}
-    for layer, name in ns.items():
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` LOCATION '{store.root}/{layer}.db'")
-    rows = []
-    # The bronze views need catalog tables to select from: every accepted raw row,
-    # apart from the load batches, of which each holds only what one load added.
-    for raw_name in refresh.raw:
-        store.write(refresh.raw_rows(raw_name), "published_raw", raw_name)
-        _register_table(spark, ns["raw"], raw_name, store.current_path("published_raw", raw_name))
-    run_micros = int(refresh.run_ts.timestamp() * 1_000_000)
-    for raw_name in refresh.raw:
-        cols = ", ".join(f"`{c}`" for c in RAW_COLUMNS[raw_name])
-        spark.sql(
-            f"CREATE OR REPLACE VIEW `{ns['bronze']}`.`bronze_{raw_name}` AS "
-            f"SELECT {cols}, ingestion_timestamp, "
-            f"timestamp_micros({run_micros}) AS _ingested_at, "
-            f"'raw.{raw_name}' AS _source_file_path FROM `{ns['raw']}`.`{raw_name}`"
-        )
-        rows.append((ns["bronze"], f"bronze_{raw_name}", "view"))
-    for layer in ("silver", "gold"):
-        names = SILVER_MODELS if layer == "silver" else GOLD_MODELS
-        for name in names:
-            path = store.current_path(layer, name)
-            if path is not None:
-                _register_table(spark, ns[layer], name, path)
-                rows.append((ns[layer], name, "table"))
-    return spark.createDataFrame(rows, "namespace string, name string, kind string")
-
-
-def _register_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
-
-
 def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
     """One full refresh (checks reported, none blocking) published as bronze
     views and silver and gold tables in their layer namespaces."""
     configure(spark)
     store = new_store(spark, "publish")
-    every_check = frozenset(
-        (c.model, c.column, c.kind) for layer in SUITES for c in SUITES[layer]().checks
-    )
-    refresh = Refresh(spark, store, raw_inputs(spark, folder), warn=every_check)
+    refresh = Refresh(spark, store, raw_inputs(spark, folder), warn=every_check())
     refresh.run()
     return publish(spark, store, refresh)

@@ -101,6 +101,11 @@ def _with_severity(checks: list[Check], warn: frozenset[tuple[str, str, str]]) -
 SUITES = {"bronze": bronze_suite, "silver": silver_suite, "gold": gold_suite}
 
 
+def every_check() -> frozenset[tuple[str, str, str]]:
+    """All declared checks, to be passed as the ones that only warn."""
+    return frozenset((c.model, c.column, c.kind) for suite in SUITES.values() for c in suite().checks)
+
+
 def _bronze_relations_sql() -> str:
     return ",\n".join(f"bronze_{name} AS ({sql})" for name, sql in RAW_TABLES_SQL.items())
 

@@ -28,8 +28,12 @@ from shelfwise.sources.landed import parse_sheet_dates
 FILE_DATASETS = ("suppliers", "warehouses", "products", "inventory", "shipments")
 # Readers by (case-sensitive) file extension.
 FILE_FORMATS = {".csv": "csv", ".json": "json", ".parquet": "parquet"}
-# Cells that mean "no value" in text exports when ``preserve_empty`` is off.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A")
+# CSV cells that mean "no value" when ``preserve_empty`` is off: the missing-value
+# markers that text exports of data tools use.
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 # Batches are marked complete here, after their empty sources are noted too.
 SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 OUTCOME_SCHEMA = "dataset string, file_name string, rows bigint, status string"
@@ -130,7 +134,7 @@ class LandingRun:
     spark: SparkSession
     landing_root: str
     run_ts: datetime = None
-    # Keep blank and NA-like cells of text files as text; False lands them as NULL.
+    # Keep blank and NA-like cells of CSV files as text; False lands them as NULL.
     preserve_empty: bool = True
 
     def __post_init__(self):
@@ -170,15 +174,24 @@ class LandingRun:
         df = _reader(self.spark, fmt).load([path for _, path, _ in files])
         df = df.select("*", F.col("_metadata.file_path").alias("_uri"))
         tagged = _as_text(df.join(mapping, "_uri").drop("_uri"), keep=("source_file",))
-        if fmt == "parquet" or self.preserve_empty:
+        if fmt != "csv":
             return tagged
-        return tagged.select(
-            *[
-                F.when(F.trim(F.col(c)).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-                if c != "source_file" else F.col(c)
-                for c in tagged.columns
-            ]
-        )
+        cells = [c for c in tagged.columns if c != "source_file"]
+        if self.preserve_empty:
+            return tagged.fillna("", cells)
+        return tagged.select(*[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in cells], "source_file")
+
+    def file_rows(self, source_root: str, dataset: str) -> DataFrame:
+        """Rows that each source file of a dataset holds now, landed or not."""
+        files = list_files(self.spark, f"{source_root.rstrip('/')}/{dataset}")
+        counts = self.spark.createDataFrame([], "source_file string, count bigint")
+        for extension, fmt in FILE_FORMATS.items():
+            group = [f for f in files if f[0].endswith(extension)]
+            if group:
+                rows = self._read_files(fmt, group, dataset).groupBy("source_file").count()
+                names = self.spark.createDataFrame([(f"{dataset}/{f[0]}",) for f in group], "source_file string")
+                counts = counts.unionByName(names.join(rows, "source_file", "left").fillna(0, ["count"]))
+        return counts
 
     def land_files(self, source_root: str, datasets: Sequence[str] = FILE_DATASETS) -> DataFrame:
         """Land every new csv, json or parquet file of each dataset folder."""
@@ -265,22 +278,25 @@ class LandingRun:
         return self.spark.createDataFrame(outcomes, SHARD_OUTCOME_SCHEMA)
 
     # -- the worksheet
+    def read_sheet(self, sheet_csv: str) -> DataFrame:
+        """The exported worksheet as text."""
+        return _reader(self.spark, "csv").load(sheet_csv)
+
     def land_sheet(self, sheet_csv: str, sheet_name: str) -> DataFrame:
         """Land an exported worksheet once: dates parsed day first, columns
         typed, one landing instant. Raises on a sheet without data rows."""
         name = sheet_name.strip().lower().replace(" ", "_")
         target = self.dataset_folder(name)
-        fs, p = _fs(self.spark, target)
-        if fs.exists(p):
-            return self.spark.read.parquet(target)
-        sheet = _reader(self.spark, "csv").load(sheet_csv)
+        if committed_batches(self.spark, target):
+            return read_landing(self.spark, self.landing_root, name)
+        sheet = self.read_sheet(sheet_csv)
         if sheet.isEmpty():
             raise ValueError(f"worksheet {sheet_name!r} has no data rows")
         dated = parse_sheet_dates(sheet)
         types = {r["column_name"]: r["inferred_type"] for r in infer_types(dated, skip=()).collect()}
         typed = apply_types(dated, types)
-        self._stamp(typed).write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        self._stamp(typed).write.parquet(f"{target}/batch-{uuid.uuid4().hex}")
+        return read_landing(self.spark, self.landing_root, name)
 
 
 class ShardSource:
@@ -364,8 +380,7 @@ def read_landing(spark: SparkSession, landing_root: str, dataset: str) -> DataFr
     """
     folder = f"{landing_root.rstrip('/')}/raw/{dataset}"
     batches = committed_batches(spark, folder)
-    if not batches:
-        fs, path = _fs(spark, f"{folder}/_SUCCESS")  # a worksheet, landed as one table
-        return spark.read.parquet(folder) if fs.exists(path) else None
-    filled = [b for b in batches if any("=" in s.getPath().getName() for s in _statuses(spark, b))]
+    # A batch of sources that were all empty has no data files.
+    filled = [b for b in batches if any(s.getPath().getName().startswith("part-") or "=" in s.getPath().getName()
+                                        for s in _statuses(spark, b))]
     return spark.read.option("mergeSchema", True).parquet(*filled) if filled else None
