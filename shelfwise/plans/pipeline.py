@@ -18,7 +18,7 @@ from shelfwise.plans.publishing import publish, published_rows
 from shelfwise.plans.quality import every_check
 from shelfwise.plans.refresh import LayerOutcome, Refresh, outcomes_frame
 from shelfwise.session import configure, new_run_folder
-from shelfwise.sources.landed import RAW_SCHEMAS, RAW_TABLES, read_landed
+from shelfwise.sources.landed import RAW_SCHEMAS, RAW_TABLES, parse_sheet_dates, read_landed
 from shelfwise.sources.landing import FILE_DATASETS, LandingRun, ShardSource, read_landing
 from shelfwise.sources.rawload import SOURCE, RawLoad
 from shelfwise.sources.store import TableStore
@@ -110,7 +110,9 @@ def two_published_runs(spark: SparkSession, folder: str, store: TableStore, cuto
             # A sheet has one name; each export of it is a source of its own.
             export = F.concat_ws(" ", F.lit(table), F.col("ingestion_timestamp").cast("string"))
             rows = read_landed(spark, folder, name).where(arrived)
-            landed[table] = (rows, source) if source else (rows.withColumn("sheet_export", export), "sheet_export")
+            if source is None:
+                rows, source = parse_sheet_dates(rows).withColumn("sheet_export", export), "sheet_export"
+            landed[table] = (rows, source)
         _, relations = load_and_publish(spark, store, landed, every_check())
         found += [(run, *row) for row in published_rows(spark, relations)]
     return spark.createDataFrame(found, "run int, namespace string, name string, kind string, rows bigint")
