@@ -7,7 +7,9 @@ the table after every batch so a stopped replay resumes from the stored mark.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,10 @@ from pyspark.sql import functions as F
 from shelfwise.plans.layer_jobs import new_store
 from shelfwise.plans.publishing import publish
 from shelfwise.plans.quality import every_check
-from shelfwise.plans.refresh import Refresh
-from shelfwise.operators.incremental import high_water_mark, newer_than_mark, upsert
+from shelfwise.plans.refresh import Refresh, upsert_silver
+from shelfwise.operators.incremental import high_water_mark, newer_than_mark
 from shelfwise.plans.bronze import bronze
-from shelfwise.plans.silver import SILVER_MODELS, SilverModel, silver
+from shelfwise.plans.silver import SILVER_MODELS, silver
 from shelfwise.session import configure
 from shelfwise.sources.landed import RawInput, as_raw_input, raw_input, raw_inputs
 from shelfwise.sources.store import TableStore
@@ -94,7 +96,7 @@ def replay_batches(spark: SparkSession, store: TableStore, raw: RawInput | DataF
     )
     rows = raw.rows(newer_than_mark(mark))
     # Ranking within (key, landing run) is each batch's own deduplication.
-    staged_model = SilverModel(model.raw, (*model.group_keys, "ingestion_timestamp"), model.upsert_keys, model.project)
+    staged_model = replace(model, group_keys=(*model.group_keys, "ingestion_timestamp"))
     deltas = silver(staged_model, bronze(rows, model.raw, keep_source=True))
     # One row per landing run: bounded by the number of runs.
     staged = store.write(
@@ -102,7 +104,9 @@ def replay_batches(spark: SparkSession, store: TableStore, raw: RawInput | DataF
     )
     for i in range(len(instants)):
         delta = staged.where(F.col("_batch") == i).drop("_batch").select(*deltas.columns)
-        store.write(upsert(store.read("silver", name), delta, model.upsert_keys), "silver", name)
+        upsert_silver(store, delta, model)
+        if model.divided_by:
+            store.drop_replaced_parts("silver", name)
     return store.read("silver", name)
 
 
@@ -124,24 +128,20 @@ def rerun_refresh_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     Refresh(spark, store, raw).refresh_silver()
     parts = []
     for name in SILVER_MODELS:
-        before = spark.read.parquet(first[name]).drop(*AUDIT_COLUMNS)
         after = store.read("silver", name)
-        after_cmp = after.drop(*AUDIT_COLUMNS)
-        changed = before.exceptAll(after_cmp).unionByName(after_cmp.exceptAll(before))
-        counts = after.select(F.lit(1).alias("_after"), F.lit(0).alias("_changed")).unionByName(
-            changed.select(F.lit(0).alias("_after"), F.lit(1).alias("_changed"))
-        )
+        # The same version is the same files; only a new one needs comparing.
+        changed = F.lit(0)
+        if store.current_path("silver", name) != first[name]:
+            before, now = store.read_version(first[name]).drop(*AUDIT_COLUMNS), after.drop(*AUDIT_COLUMNS)
+            changed = F.lit(before.exceptAll(now).count() + now.exceptAll(before).count())
         parts.append(
-            counts.agg(
+            after.agg(
                 F.lit(name).alias("table_name"),
-                F.coalesce(F.sum("_after"), F.lit(0)).cast("bigint").alias("rows_after"),
-                F.coalesce(F.sum("_changed"), F.lit(0)).cast("bigint").alias("changed_rows"),
+                F.count(F.lit(1)).alias("rows_after"),
+                changed.cast("bigint").alias("changed_rows"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def publish_layers(spark: SparkSession, folder: str) -> DataFrame:

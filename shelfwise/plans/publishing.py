@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfwise.plans.gold import GOLD_MODELS
 from shelfwise.plans.refresh import Refresh
 from shelfwise.plans.silver import SILVER_MODELS
 from shelfwise.sources.landed import RAW_COLUMNS
-from shelfwise.sources.store import TableStore
+from shelfwise.sources.store import PART, Parts, TableStore
 
 
 def publish(spark: SparkSession, store: TableStore, refresh: Refresh, namespaces: dict[str, str] | None = None) -> DataFrame:
@@ -41,7 +44,11 @@ def publish(spark: SparkSession, store: TableStore, refresh: Refresh, namespaces
         for name in names:
             path = store.current_path(layer, name)
             if path is not None:
-                _register_table(spark, ns[layer], name, path)
+                parts = store.parts(layer, name)
+                if parts is None:
+                    _register_table(spark, ns[layer], name, path)
+                else:
+                    _register_parts(spark, ns[layer], name, path, parts)
                 rows.append((ns[layer], name, "table"))
     return spark.createDataFrame(rows, "namespace string, name string, kind string")
 
@@ -51,6 +58,23 @@ def _register_table(spark: SparkSession, namespace: str, name: str, path: str) -
     spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
 
 
+def _register_parts(spark: SparkSession, namespace: str, name: str, path: str, listing: Parts) -> None:
+    """A partitioned table of which each stored part is a partition at its own location;
+    the parts show as a last column."""
+    table = f"`{namespace}`.`{name}`"
+    columns = ", ".join(
+        f"`{c.name}` {c.dataType.simpleString()}" for c in StructType.fromJson(json.loads(listing.row_schema))
+    )
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    # With a location the table is external: dropping it leaves the stored parts alone.
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}, {PART} string) USING parquet PARTITIONED BY ({PART}) LOCATION '{path}'"
+    )
+    if listing.folders:
+        places = " ".join(f"PARTITION ({PART}='{part}') LOCATION '{path}'" for part, path in listing.folders.items())
+        spark.sql(f"ALTER TABLE {table} ADD {places}")
+
+
 def published_rows(spark: SparkSession, relations: DataFrame) -> list[tuple[str, str, str, int]]:
     """(namespace, name, kind, rows) of each published relation, counted as a reader would."""
     return [(*r, spark.table(f"`{r.namespace}`.`{r.name}`").count()) for r in relations.collect()]

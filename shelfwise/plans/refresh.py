@@ -21,7 +21,7 @@ from shelfwise.operators.incremental import high_water_mark, newer_than_mark, up
 from shelfwise.plans import gold as gold_marts
 from shelfwise.plans.bronze import bronze
 from shelfwise.plans.quality import SUITES
-from shelfwise.plans.silver import SILVER_MODELS, silver
+from shelfwise.plans.silver import SILVER_MODELS, SilverModel, silver
 from shelfwise.sources.landed import RawInput
 from shelfwise.sources.store import TableStore
 
@@ -37,6 +37,25 @@ class LayerOutcome:
     status: str  # passed | failed | skipped
 
 
+def write_silver(store: TableStore, rows: DataFrame, model: SilverModel) -> None:
+    """Store ``rows`` as the whole silver table."""
+    if model.divided_by:
+        store.write_parts(rows, "silver", model.name, model.divided_by)
+    else:
+        store.write(rows, "silver", model.name)
+
+
+def upsert_silver(store: TableStore, delta: DataFrame, model: SilverModel) -> None:
+    """Upsert stored delta rows; tables kept in parts rewrite only the parts concerned."""
+    if model.divided_by:
+        store.merge_parts(
+            delta, "silver", model.name, model.upsert_keys, model.divided_by,
+            lambda stored, new: upsert(stored, new, model.upsert_keys),
+        )
+    else:
+        store.write(upsert(store.read("silver", model.name), delta, model.upsert_keys), "silver", model.name)
+
+
 @dataclass
 class Refresh:
     """One refresh run over a set of typed raw tables into a table store."""
@@ -71,8 +90,10 @@ class Refresh:
         if target is not None and not full_refresh and not known_nonempty and delta_raw.isEmpty():
             return False
         delta = silver(model, bronze(delta_raw, model.raw, self.run_ts, keep_source=True), self.run_ts)
-        result = delta if (target is None or full_refresh) else upsert(target, delta, model.upsert_keys)
-        self.store.write(result, "silver", name)
+        if target is None or full_refresh:
+            write_silver(self.store, delta, model)
+        else:
+            upsert_silver(self.store, self.store.write(delta, "staging", name), model)
         return True
 
     def refresh_silver(self, full_refresh: bool = False) -> bool:

@@ -124,6 +124,11 @@ def _project_shipments(b: DataFrame) -> list[Column]:
     ]
 
 
+def week_of(day: str) -> str:
+    """SQL for the Monday of a day's week. A landing run brings rows of few weeks."""
+    return f"date(date_trunc('week', {day}))"
+
+
 @dataclass(frozen=True)
 class SilverModel:
     """How one raw table becomes its silver table."""
@@ -132,6 +137,7 @@ class SilverModel:
     group_keys: tuple[str, ...]  # raw columns a row is ranked within
     upsert_keys: tuple[str, ...]  # silver columns an incremental run upserts by
     project: Callable[[DataFrame], list[Column]]
+    divided_by: str | None = None  # what the table is stored apart by; None: small, stored whole
 
     @property
     def name(self) -> str:
@@ -150,9 +156,10 @@ SILVER_MODELS = {
             ("warehouse_id", "product_id", "snapshot_date"),
             ("inventory_pk",),
             _project_inventories,
+            "snapshot_date",
         ),
-        SilverModel("sales", ("transaction_id",), ("transaction_id",), _project_sales),
-        SilverModel("shipments", ("shipment_id",), ("shipment_id",), _project_shipments),
+        SilverModel("sales", ("transaction_id",), ("transaction_id",), _project_sales, week_of("transaction_date")),
+        SilverModel("shipments", ("shipment_id",), ("shipment_id",), _project_shipments, week_of("shipment_date")),
     )
 }
 

@@ -7,11 +7,36 @@ Spark has committed it (its ``_SUCCESS`` marker exists) and readers take the
 highest committed one. A writer always takes a number above every existing
 folder, so a write that dies part-way leaves an uncommitted folder that is
 never read, and a rerun simply writes the next version.
+
+Large tables that change a little at a time are kept in parts, such as one per
+week. Their rows lie in folders partitioned by part, and a version is only a list
+of the part folders it consists of, so a change writes the parts it touches and
+keeps the files of all others.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+PART = "stored_part"
+PART_LIST = "part_list"  # the one column of a version that lists parts
+NO_PART = "__HIVE_DEFAULT_PARTITION__"  # the folder name Spark gives to NULL
+
+
+@dataclass(frozen=True)
+class Parts:
+    """What a version of a table kept in parts consists of."""
+
+    row_schema: str  # the table's columns as JSON
+    folders: dict[str, str]  # each part's folder
 
 
 class TableStore:
@@ -20,6 +45,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, set[str]] = {}  # part folders this object wrote, by table folder
+        self._listings: dict[str, Parts | None] = {}  # part lists by version folder; versions never change
 
     # -- file system helpers (Hadoop API, so any cluster file system works)
     def _fs(self, path: str):
@@ -69,7 +96,18 @@ class TableStore:
 
     def read(self, layer: str, name: str) -> DataFrame | None:
         path = self.current_path(layer, name)
-        return None if path is None else self.spark.read.parquet(path)
+        return None if path is None else self.read_version(path)
+
+    def read_version(self, path: str) -> DataFrame:
+        """Rows of one committed version."""
+        listing = self._listing(path)
+        return self.spark.read.parquet(path) if listing is None else self._part_rows(listing)
+
+    def _listing(self, path: str) -> Parts | None:
+        if path not in self._listings:
+            df = self.spark.read.parquet(path)
+            self._listings[path] = Parts(**json.loads(df.first()[0])) if df.columns == [PART_LIST] else None
+        return self._listings[path]
 
     def version_count(self, layer: str, name: str) -> int:
         return sum(1 for _, ok in self._versions(self.table_folder(layer, name)) if ok)
@@ -85,6 +123,81 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    # -- tables kept in parts
+    def parts(self, layer: str, name: str) -> Parts | None:
+        """The current version's list of parts; None for a table not kept in parts."""
+        path = self.current_path(layer, name)
+        return None if path is None else self._listing(path)
+
+    def _part_rows(self, listing: Parts, only: set[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(json.loads(listing.row_schema))
+        folders = [path for part, path in listing.folders.items() if only is None or part in only]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def write_parts(
+        self, df: DataFrame, layer: str, name: str, divided_by: str, replacing: set[str] | None = None
+    ) -> DataFrame:
+        """Write ``df``, divided by the SQL expression ``divided_by``, as the next version
+        and return the table. With ``replacing`` it takes the place of those parts only.
+
+        Spark spreads the rows by part before writing and splits large parts over
+        several tasks, so there are few files per part and no task holds a whole one.
+        """
+        folder = self.table_folder(layer, name)
+        rows_folder = f"{folder}/rows-{uuid.uuid4().hex}"
+        rows = df.withColumn(PART, F.expr(divided_by).cast("string")).hint("rebalance", PART)
+        rows.write.partitionBy(PART).parquet(rows_folder)
+        fs, path = self._fs(rows_folder)
+        folders = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+        written = {f.split("=", 1)[1]: f"{rows_folder}/{f}" for f in folders if f.startswith(f"{PART}=")}
+        kept = {} if replacing is None else self.parts(layer, name).folders
+        parts = {part: path for part, path in kept.items() if part not in replacing} | written
+        self._written.setdefault(folder, set()).update(written.values())
+        # The version counts from here on.
+        listing = json.dumps(asdict(Parts(df.schema.json(), parts)))
+        self.write(self.spark.range(0, 1, 1, 1).select(F.lit(listing).alias(PART_LIST)), layer, name)
+        return self.read(layer, name)
+
+    def merge_parts(
+        self,
+        delta: DataFrame,
+        layer: str,
+        name: str,
+        keys: Sequence[str],
+        divided_by: str,
+        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Fold ``delta`` into a table kept in parts, rewriting only the parts that
+        receive a row or hold one with the key of a delta row (NULL equals NULL here).
+
+        ``combine`` gets the rows of those parts and the delta, and returns the parts'
+        new rows. To find the parts, only keys are read. The delta is read three times:
+        pass stored rows. What reaches the driver is the list of touched parts.
+        """
+        listing = self.parts(layer, name)
+        if listing is None:
+            return self.write_parts(combine(self.read(layer, name), delta), layer, name, divided_by)
+        part = F.coalesce(F.expr(divided_by).cast("string"), F.lit(NO_PART)).alias(PART)
+        stored = self._part_rows(listing).select(part, *keys)
+        changed = delta.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        touched = stored.join(changed, same_key, "left_semi").select(PART).union(delta.select(part)).distinct()
+        replacing = {r[0] for r in touched.collect()}
+        rows = combine(self._part_rows(listing, replacing), delta)
+        return self.write_parts(rows, layer, name, divided_by, replacing)
+
+    def drop_replaced_parts(self, layer: str, name: str) -> None:
+        """Delete the part folders that this object wrote and a later version replaced.
+        For jobs that write many versions in a row and read only the last."""
+        folder = self.table_folder(layer, name)
+        replaced = self._written.get(folder, set()) - set(self.parts(layer, name).folders.values())
+        for path in replaced:
+            fs, p = self._fs(path)
+            fs.delete(p, True)
+        self._written[folder] = self._written.get(folder, set()) - replaced
+
     # -- append-only tables (raw loads): one committed folder per load batch
     def append_batch(self, df: DataFrame, layer: str, name: str) -> str:
         """Append ``df`` as a new batch folder; it counts once committed."""

@@ -11,11 +11,19 @@ from shelfwise.sources.store import TableStore
 
 
 def merge_greatest(
-    store: TableStore, layer: str, name: str, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]
+    store: TableStore, name: str, batch: DataFrame, keys: Sequence[str], order: Sequence[Column], divided_by: str
 ) -> DataFrame:
     """Store, per key, the greatest row in ``order`` among the stored rows and
     the batch. Idempotent and commutative, so the stored result does not
-    depend on how input was split into batches or on a batch being replayed."""
-    current = store.read(layer, name)
-    rows = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    return store.write(latest_per_key(rows, list(keys), order), layer, name)
+    depend on how input was split into batches or on a batch being replayed.
+
+    Only the parts of the table (by ``divided_by``) that the batch touches are rewritten."""
+
+    def greatest(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if stored is None else stored.select(*new.columns).unionByName(new)
+        return latest_per_key(rows, list(keys), order)
+
+    staged = store.write(batch, "staging", name)
+    merged = store.merge_parts(staged, "stream", name, keys, divided_by, greatest)
+    store.drop_replaced_parts("stream", name)
+    return merged

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import clean_id
 from shelfwise.plans.bronze import run_time
-from shelfwise.plans.silver import net_sale_amount
+from shelfwise.plans.silver import net_sale_amount, week_of
 from shelfwise.session import configure, new_run_folder
 from shelfwise.sources.landed import read_landed_stream, type_sales
 from shelfwise.sources.store import TableStore
@@ -81,7 +81,8 @@ def run_sales_refresh(spark: SparkSession, stream: DataFrame, store: TableStore,
     return it in the silver sales shape."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        merge_greatest(store, "stream", "current_sales", state_rows(type_sales(batch)), ["transaction_id"], rank_order())
+        rows = state_rows(type_sales(batch))
+        merge_greatest(store, "current_sales", rows, ["transaction_id"], rank_order(), week_of("transaction_timestamp"))
 
     query = (
         stream.writeStream.foreachBatch(fold)

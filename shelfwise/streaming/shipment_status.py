@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.labels import delivery_delay_days, delivery_status
 from shelfwise.functions.text import clean_id, trim_text
+from shelfwise.plans.silver import week_of
 from shelfwise.session import configure, new_run_folder
 from shelfwise.sources.landed import read_landed_stream
 from shelfwise.sources.store import TableStore
@@ -66,7 +67,7 @@ def as_status(state: DataFrame) -> DataFrame:
 
 def run_shipment_status(spark: SparkSession, stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     def fold(batch: DataFrame, batch_id: int) -> None:
-        merge_greatest(store, "stream", "shipment_status", state_rows(batch), ["shipment_id"], rank_order())
+        merge_greatest(store, "shipment_status", state_rows(batch), ["shipment_id"], rank_order(), week_of("shipment_date"))
 
     query = (
         stream.writeStream.foreachBatch(fold)

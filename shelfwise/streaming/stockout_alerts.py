@@ -59,7 +59,8 @@ def alerts(snapshots: DataFrame) -> DataFrame:
 def run_stockout_alerts(spark: SparkSession, stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     def fold(batch: DataFrame, batch_id: int) -> None:
         rows = snapshot_rows(batch).persist()
-        snaps = merge_greatest(store, "stream", "clean_snapshots", rows, [*PAIR, "snapshot_date"], snapshot_order())
+        keys = [*PAIR, "snapshot_date"]
+        snaps = merge_greatest(store, "clean_snapshots", rows, keys, snapshot_order(), "snapshot_date")
         touched = rows.select(*PAIR).distinct()
         fresh = alerts(snaps.join(touched, PAIR, "left_semi"))
         previous = store.read("stream", "stockout_alerts")

@@ -3,6 +3,7 @@ the next write goes above it."""
 
 import os
 
+from shelfwise.operators.incremental import upsert
 from shelfwise.sources.store import TableStore
 
 
@@ -29,3 +30,37 @@ def test_append_batches_read_only_committed(spark, tmp_path):
     broken.mkdir()
     store.append_batch(spark.createDataFrame([(3,)], "x int"), "raw", "t")
     assert sorted(r.x for r in store.read_batches("raw", "t").collect()) == [1, 3]
+
+
+def test_merge_rewrites_only_touched_parts(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = [("a", 1, "2026-01-01"), ("b", 1, "2026-01-02"), ("c", 1, "2026-01-03"), (None, 1, None)]
+
+    def frame(values):
+        return spark.createDataFrame(values, "k string, v int, day string").selectExpr("k", "v", "date(day) as day")
+
+    def merge(values):
+        store.merge_parts(frame(values), "silver", "t", ["k"], "day", lambda old, new: upsert(old, new, ["k"]))
+        return sorted(map(tuple, store.read("silver", "t").selectExpr("k", "v", "string(day)").collect()), key=str)
+
+    store.write_parts(frame(rows), "silver", "t", "day")
+    before = store.parts("silver", "t").folders
+    # b moves from its day, which becomes empty, to the day of c.
+    assert merge([("b", 2, "2026-01-03")]) == sorted([rows[0], ("b", 2, "2026-01-03"), *rows[2:]], key=str)
+    after = store.parts("silver", "t").folders
+    assert {day for day in before if after.get(day) == before[day]} == {"2026-01-01", "__HIVE_DEFAULT_PARTITION__"}
+    assert "2026-01-02" not in after
+    store.drop_replaced_parts("silver", "t")
+    assert not os.path.exists(before["2026-01-03"]) and os.path.exists(before["2026-01-01"])
+    # NULL keys are never replaced.
+    assert merge([(None, 2, "2026-01-01")]).count((None, 1, None)) == 1
+    assert store.read("silver", "t").count() == 5
+
+
+def test_parts_of_an_empty_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    empty = spark.createDataFrame([], "k string, day date")
+    assert store.write_parts(empty, "silver", "t", "day").count() == 0
+    one = spark.sql("select 'a' as k, date'2026-01-01' as day")
+    store.merge_parts(one, "silver", "t", ["k"], "day", lambda old, new: upsert(old, new, ["k"]))
+    assert [tuple(r)[0] for r in store.read("silver", "t").collect()] == ["a"]
