@@ -4,8 +4,9 @@ A page becomes a tree. Each element's density is its characters per tag,
 lowered the more of its text is links. The element whose children's densities
 sum highest holds the main text; the lowest density on its path up to the body
 is the threshold that text beside that path must reach to belong to it.
-Elements that by their name or role are never part of an article (menus,
-adverts, forms, comments and the like) are left out before.
+Elements that are never part of an article (menus, scripts and the like) are
+left out before, and so are those set apart by a name, a role or a form, unless
+the page's own text lies in them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ INLINE = frozenset(
 )
 # Never part of an article's text.
 LEFT_OUT = frozenset(
-    "head nav footer aside form script style noscript template svg math iframe object button select textarea "
+    "head nav footer aside script style noscript template svg math iframe object button select textarea "
     "dialog menu canvas audio video".split()
 )
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
@@ -35,6 +36,14 @@ LEFT_OUT_NAMES = frozenset(
     "comments disqus replies related recommended share sharing social newsletter subscribe subscription paywall "
     "login signup pagination pager toolbar masthead".split()
 )
+# Names of what may hold more text, and more articles, than the page's own.
+OTHERS_NAMES = frozenset("comment comments disqus replies related recommended".split())
+# With one of these a name tells how the page is laid out, as in "no-sidebar".
+STATES = frozenset("no has with without open closed".split())
+DECLARED = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The least share of a page's prose that can be its own text.
+LEAST_OWN = 0.05
 # A start tag on the left ends an open element on the right, up to a container.
 _ITEMS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -50,6 +59,8 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped = ["html"], [0], [False]
+        # Set apart by name, role or form, and for holding others' text.
+        self.apart, self.others = [False], [False]
         self.texts: list[tuple[int, str]] = []
         self.open = [0]
         self.in_article = 0
@@ -65,9 +76,12 @@ class _Tree(HTMLParser):
         self.tags.append(tag)
         self.parents.append(parent)
         self.dropped.append(self.dropped[parent] or self._left_out(tag, attrs))
+        apart, others = self._set_apart(tag, attrs)
+        self.apart.append(apart)
+        self.others.append(others)
         if tag not in VOID:
             self.open.append(node)
-            self.in_article += tag in ("article", "main")
+            self.in_article += tag in DECLARED
         elif tag in ("br", "hr"):
             self.texts.append((parent, " "))
 
@@ -85,7 +99,7 @@ class _Tree(HTMLParser):
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in tags:
-                self.in_article -= sum(self.tags[n] in ("article", "main") for n in self.open[depth:])
+                self.in_article -= sum(self.tags[n] in DECLARED for n in self.open[depth:])
                 del self.open[depth:]
                 return
             if tag in within:
@@ -94,16 +108,73 @@ class _Tree(HTMLParser):
     def _left_out(self, tag: str, attrs: list) -> bool:
         if tag in LEFT_OUT or tag == "header" and not self.in_article:
             return True
+        return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+    def _set_apart(self, tag: str, attrs: list) -> tuple[bool, bool]:
+        apart, others = tag == "form", False
         for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
             if name == "role" and value in LEFT_OUT_ROLES:
-                return True
-            if name in ("class", "id") and value and tag not in ("article", "main"):
-                words = _SPLIT.split(value.lower())
-                if not LEFT_OUT_NAMES.isdisjoint(words) or "header" in words and not self.in_article:
-                    return True
-        return False
+                apart = True
+            if name in ("class", "id") and value and tag not in DECLARED:
+                for part in value.lower().split():
+                    words = _SPLIT.split(part)
+                    if STATES.isdisjoint(words):
+                        apart |= not LEFT_OUT_NAMES.isdisjoint(words) or "header" in words and not self.in_article
+                        others |= not OTHERS_NAMES.isdisjoint(words)
+        return apart, others
+
+
+def _prose(tree: _Tree) -> list[int]:
+    """Each element's own characters outside links and headings."""
+    outside, own = [True], [0] * len(tree.tags)
+    for node in range(1, len(tree.tags)):
+        outside.append(outside[tree.parents[node]] and tree.tags[node] != "a" and tree.tags[node] not in HEADINGS)
+    for node, text in tree.texts:
+        if outside[node]:
+            own[node] += len(text.strip())
+    return own
+
+
+def _summed(tree: _Tree, own: list[int]) -> list[int]:
+    """Each element's value with those of all elements in it."""
+    sums = list(own)
+    for node in range(len(own) - 1, 0, -1):
+        sums[tree.parents[node]] += sums[node]
+    return sums
+
+
+def _leave_out(tree: _Tree, prose: list[int]) -> None:
+    """Drop the elements set apart, but none that holds the page's own text.
+
+    That is the text of article and main elements, else all outside comments and
+    links to other articles, else all. An element set apart also stays if the
+    page's only article or main elements lie in such elements, this one included.
+    """
+    if not any(tree.apart):
+        return
+    n = len(tree.tags)
+    if not any(prose):
+        prose = [0] * n
+        for node, text in tree.texts:
+            prose[node] += len(text.strip())
+    declared, others, apart = [False] * n, [False] * n, [False] * n
+    for node in range(1, n):
+        up = tree.parents[node]
+        declared[node] = declared[up] or tree.tags[node] in DECLARED
+        others[node] = others[up] or tree.others[node]
+        apart[node] = apart[up] or tree.apart[node]
+    for kept in ([d and not o for d, o in zip(declared, others, strict=True)], [not o for o in others], [True] * n):
+        own = [chars if keep else 0 for chars, keep in zip(prose, kept, strict=True)]
+        if sum(own) > LEAST_OWN * sum(prose):
+            break
+    held = _summed(tree, own)
+    articles = [tree.tags[i] in DECLARED and not tree.dropped[i] and not others[i] for i in range(n)]
+    free = any(article and not a for article, a in zip(articles, apart, strict=True))
+    articles = [0] * n if free else _summed(tree, articles)
+    for node in range(1, n):
+        apart_here = tree.apart[node] and not articles[node] and 2 * held[node] <= held[0]
+        tree.dropped[node] |= tree.dropped[tree.parents[node]] or apart_here
+    tree.texts = [(node, text) for node, text in tree.texts if not tree.dropped[node]]
 
 
 def _densities(tree: _Tree) -> tuple[list[float], list[float]]:
@@ -143,6 +214,8 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    prose = _prose(tree)
+    _leave_out(tree, prose)
     density, sums = _densities(tree)
     n = len(tree.tags)
     best = max(range(n), key=lambda node: (sums[node] or density[node] * 1e-6, -node))
@@ -150,7 +223,7 @@ def main_text(html: str | None) -> str:
     while path[-1]:
         path.append(tree.parents[path[-1]])
     # An article or main element is content as a whole.
-    declared = [node for node in path if tree.tags[node] in ("article", "main")]
+    declared = [node for node in path if tree.tags[node] in DECLARED]
     top = declared[-1] if declared else best
     threshold = min(density[node] for node in path)
     kept, above = [False] * n, set(path)

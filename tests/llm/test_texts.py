@@ -148,6 +148,25 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert found[1].n_chars == len(found[1].text)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="layout no-sidebar"><article>{}</article></div>',
+        '<div class="menu-layout"><main>{}</main><div class="menu">Home</div></div>',
+        '<form action="/"><input name="state"><div>{}</div></form><div><p>Imprint</p></div>',
+        '<div role="dialog"><article>{}</article></div>',
+        '<div id="overlay"><div class="text">{}</div></div>',
+        '<div class="cookie-consent"><p>' + "We use cookies. " * 40 + "</p></div><article>{}</article>",
+        "<main><article>{}</article><div id='comments'><article><p>" + "I agree. " * 90 + "</p></article></div></main>",
+        "<div class='text'>{}</div><div id='comments'><p>" + "I agree. " * 90 + "</p></div>",
+        "<div class='site-nav-wrap'><article>{}</article></div><div id='comments'><article>I agree.</article></div>",
+    ],
+)
+def test_names_and_forms_around_the_main_text_do_not_drop_it(page):
+    text = "<h1>Title</h1><p>" + "First words of a text. " * 6 + "</p><p>" + "Then some more words. " * 6 + "</p>"
+    assert pages.main_text(page.replace("{}", text)) == " ".join(re.sub("<[^>]+>", " ", text).split())
+
+
 # Addresses and numbers below are made up.
 PERSONAL = [
     "write to jo.doe@mail.example.com or a@b.c_d@e.f@g.h", "at 10.0.0.255, not 256.1.1.1, 1.2.3.4.5.6.7.8 nor 001.2.3.4",
