@@ -3,7 +3,8 @@
 A page becomes a tree. Each element's density is its characters per tag,
 lowered the more of its text is links. The element whose children's densities
 sum highest holds the main text; the lowest density on its path up to the body
-is the threshold that text beside that path must reach to belong to it.
+is the threshold that text beside that path must reach to belong to it. Where
+blocks of prose lie beside the path, all in their common parent belongs to it.
 Elements that are never part of an article (menus, scripts and the like) are
 left out before, and so are those set apart by a name, a role or a form, unless
 the page's own text lies in them.
@@ -44,6 +45,8 @@ DECLARED = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The least share of a page's prose that can be its own text.
 LEAST_OWN = 0.05
+# Characters of prose that make a block one of content even without a heading.
+BLOCK_CHARS = 80
 # A start tag on the left ends an open element on the right, up to a container.
 _ITEMS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -207,6 +210,21 @@ def _densities(tree: _Tree) -> tuple[list[float], list[float]]:
     return density, sums
 
 
+def _blocks(tree: _Tree, prose: list[int]) -> list[bool]:
+    """Whether each element is a block of content: mostly prose, long or under a heading."""
+    n = len(tree.tags)
+    chars, headings = [0] * n, [tag in HEADINGS for tag in tree.tags]
+    for node, text in tree.texts:
+        chars[node] += len(text.strip())
+    chars, headings = _summed(tree, chars), _summed(tree, headings)
+    prose = _summed(tree, [0 if tree.dropped[i] else prose[i] for i in range(n)])
+    return [
+        not tree.dropped[i] and tree.tags[i] not in INLINE and 2 * prose[i] > chars[i]
+        and (prose[i] >= BLOCK_CHARS or headings[i] > 0)
+        for i in range(n)
+    ]
+
+
 def main_text(html: str | None) -> str:
     """The main text with single spaces, or an empty text."""
     if not html:
@@ -227,13 +245,18 @@ def main_text(html: str | None) -> str:
     top = declared[-1] if declared else best
     threshold = min(density[node] for node in path)
     kept, above = [False] * n, set(path)
+    blocks = [False] * n if declared else _blocks(tree, prose)
+    if not declared:
+        # The outermost element, below the page, with blocks both on and beside the path.
+        shared = {tree.parents[node] for node in range(1, n) if blocks[node] and node not in above}
+        top = next((node for node in reversed(path) if node and node in shared), best)
     for node in range(n):
         up = tree.parents[node]
         beside = not declared and node not in above and up in above
         kept[node] = not tree.dropped[node] and (
             node == top
             or node > 0 and kept[up] and (node not in above or node > top)
-            or beside and (density[node] >= threshold or tree.tags[node] in ("h1", "h2"))
+            or beside and (density[node] >= threshold or blocks[node] or tree.tags[node] in HEADINGS)
         )
     parts, last = [], -1
     for node, text in tree.texts:

@@ -167,6 +167,18 @@ def test_names_and_forms_around_the_main_text_do_not_drop_it(page):
     assert pages.main_text(page.replace("{}", text)) == " ".join(re.sub("<[^>]+>", " ", text).split())
 
 
+@pytest.mark.parametrize("around", ["<div class='content'>{}</div>", "{}", "<div><div><h1>Title</h1>{}</div></div>"])
+@pytest.mark.parametrize("section", ["<div>{}</div>", "<section><div>{}</div></section>"])
+def test_unequal_sections_all_belong_to_the_main_text(around, section):
+    sections = [
+        f"<h2>Part {i}</h2>" + f"<p>{('word%d ' % i) * (length // 6)}</p>" * 2 for i, length in enumerate([200, 500, 60, 120])
+    ]
+    text = around.replace("{}", "".join(section.replace("{}", s) for s in sections))
+    for menu in ("", "<div><a href='/'>Home</a> <a href='/b'>All the news</a></div>"):
+        page = f"<body>{menu}{text}<footer>Imprint</footer></body>"
+        assert pages.main_text(page) == " ".join(re.sub("<[^>]+>", " ", text).split())
+
+
 # Addresses and numbers below are made up.
 PERSONAL = [
     "write to jo.doe@mail.example.com or a@b.c_d@e.f@g.h", "at 10.0.0.255, not 256.1.1.1, 1.2.3.4.5.6.7.8 nor 001.2.3.4",
