@@ -3,8 +3,12 @@
 A text is the average of its hashed letter n-grams' embeddings, followed by a
 linear softmax, trained by stochastic gradient descent in numpy. Embeddings and
 output weights are multiplied into one table once trained, so a prediction is a
-sum of table rows over the whole text. Scores are calibrated on texts set aside,
-and so is the limit below which a prediction is rejected.
+sum of table rows over the whole text. Scores are calibrated on texts set aside.
+
+A text is rejected if its n-grams are too unfamiliar: the mean logarithm of
+their shares in all learned languages together. Unlike the score this stays high
+for texts that mix learned languages, and tells other languages even from one
+learned language. Its limit is set on texts set aside, mixed ones among them.
 
 The model is fitted on a bounded sample of labelled rows (see ``Training``).
 Prediction reads texts only, row by row, without a shuffle.
@@ -33,8 +37,8 @@ _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 class Training:
     """``rows_per_language`` bounds the sample, in the mean, for each of the
     ``languages`` most frequent labels; rarer labels are not learned.
-    ``reject_share`` is the share of the calibration texts that may be rejected;
-    a prediction scored at ``surest_rejection`` or more never is.
+    ``reject_share`` is the share of the calibration texts that may be rejected.
+    ``new_grams`` is the share of n-grams expected to be new in a learned language.
     """
 
     rows_per_language: int = 800
@@ -44,7 +48,7 @@ class Training:
     batch: int = 64
     rate: float = 0.3
     reject_share: float = 0.0005
-    surest_rejection: float = 0.34
+    new_grams: float = 0.01
     seed: int = 5
 
 
@@ -74,21 +78,22 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 class LanguageModel:
-    """A fitted model: one table row of language scores per n-gram bucket."""
+    """A fitted model: per n-gram bucket one table row of language scores and, last, familiarity."""
 
-    def __init__(self, languages: list[str], table: np.ndarray, sharpness: float = 1.0, limit: float = 0.0):
+    def __init__(self, languages: list[str], table: np.ndarray, sharpness: float = 1.0, limit: float = -np.inf):
         self.languages, self.table, self.sharpness, self.limit = languages, table, sharpness, limit
 
     def logits(self, row: np.ndarray) -> np.ndarray:
         return self.table[row].mean(axis=0, dtype=np.float64)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its calibrated probability; 'und' without a letter."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The language, its calibrated probability and whether to reject it; 'und' without a letter."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        chances = _softmax(self.sharpness * self.logits(features(text)))
+            return UNDETERMINED, 0.0, bool(self.languages)
+        *logits, familiarity = self.logits(features(text))
+        chances = _softmax(self.sharpness * np.array(logits))
         best = int(chances.argmax())
-        return self.languages[best], float(chances[best])
+        return self.languages[best], float(chances[best]), bool(familiarity < self.limit)
 
 
 def _with_excerpts(texts: list[str], labels: np.ndarray, generator) -> tuple[list[np.ndarray], np.ndarray]:
@@ -108,7 +113,7 @@ def fit(texts: list[str], labels: list[str], training: Training = Training()) ->
     """
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), dtype=np.float32))
+        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 1), dtype=np.float32))
     generator = np.random.default_rng(training.seed)
     order = generator.permutation(len(texts))
     aside = order[: len(texts) // 5]
@@ -133,23 +138,42 @@ def fit(texts: list[str], labels: list[str], training: Training = Training()) ->
             ):
                 seen += slope * slope
                 values -= training.rate * slope / np.sqrt(seen)
-    model = LanguageModel(languages, (embeddings @ weights).astype(np.float32))
+    familiarity = _familiarity(rows[: len(taught)], target[taught], training)
+    model = LanguageModel(languages, np.column_stack([embeddings @ weights, familiarity]).astype(np.float32))
     if len(aside):
-        _calibrate(model, [texts[i] for i in aside], target[aside], training, generator)
+        kept = [texts[i] for i in aside]
+        _calibrate(model, kept, target[aside], training, generator)
+        _set_limit(model, kept, target[aside], training, generator)
     return model
 
 
+def _familiarity(rows: list[np.ndarray], truth: np.ndarray, training: Training) -> np.ndarray:
+    """The logarithm of each n-gram's share in the texts, every language counting alike."""
+    texts, shares = np.bincount(truth), np.zeros(1 << BUCKET_BITS)
+    for row, language in zip(rows, truth, strict=True):
+        shares += np.bincount(row, minlength=1 << BUCKET_BITS) / (len(row) * texts[language])
+    shares /= np.count_nonzero(texts)
+    return np.log((1 - training.new_grams) * shares + training.new_grams / (1 << BUCKET_BITS))
+
+
 def _calibrate(model: LanguageModel, texts: list[str], truth: np.ndarray, training: Training, generator) -> None:
-    """Set the sharpness that makes scores likeliest, then the rejection limit."""
+    """Set the sharpness that makes scores likeliest."""
     rows, both = _with_excerpts(texts, truth, generator)
-    logits = np.array([model.logits(row) for row in rows])
+    logits = np.array([model.logits(row)[:-1] for row in rows])
 
     def loss(sharpness: float) -> float:
         return -np.log(_softmax(sharpness * logits)[np.arange(len(both)), both] + 1e-12).mean()
 
     model.sharpness = min(np.geomspace(0.05, 20, 60), key=loss)
-    best = _softmax(model.sharpness * logits).max(axis=1)
-    model.limit = min(float(np.sort(best)[int(training.reject_share * len(best))]), training.surest_rejection)
+
+
+def _set_limit(model: LanguageModel, texts: list[str], truth: np.ndarray, training: Training, generator) -> None:
+    """Set the rejection limit so that texts, excerpts and mixtures of two texts all but stay."""
+    rows, _ = _with_excerpts(texts, truth, generator)
+    others = [texts[i] for i in generator.permutation(len(texts))]
+    rows += [features(f"{a[: len(b)]} {b[: len(a)]}") for a, b in zip(texts, others, strict=True)]
+    known = np.sort([model.logits(row)[-1] for row in rows])
+    model.limit = float(known[int(training.reject_share * len(known))])
 
 
 def labelled_sample(docs: DataFrame, training: Training) -> pd.DataFrame:
@@ -182,8 +206,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         for texts in batches:
-            found = pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
-            yield found.assign(rejected=bool(model.languages) & (found["score"] < model.limit))
+            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "rejected"])
 
     docs = docs.drop("lang_pred", "score", "rejected")
     return docs.withColumn("_found", predict("text")).select(*docs.columns, "_found.*")

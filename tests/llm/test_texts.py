@@ -123,6 +123,22 @@ def test_languages_are_told_apart(spark):
     assert odd[None].rejected and odd[None].score == 0
 
 
+@pytest.mark.parametrize("learned", [["aa"], ["aa", "bb"], ["aa", "bb", "cc"]])
+def test_unlearned_languages_are_rejected_and_mixed_texts_kept(learned):
+    # Made-up languages: each has its own syllables.
+    syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ein", "er"], "cc": ["eau", "oi", "ment", "é"]}
+    syllables["dd"] = ["wyx", "zv", "ypp", "jaq"]
+    generator = random.Random(8)
+
+    def text(*langs):
+        return " ".join("".join(generator.choices(syllables[x], k=3)) for x in langs for _ in range(generator.randint(20, 60)))
+
+    labels = learned * 60
+    model = language.fit([text(x) for x in labels], labels)
+    assert all(model.predict(text("dd"))[2] for _ in range(50))
+    assert not any(model.predict(text(*learned))[2] for _ in range(50))
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark)
     unlabelled = docs.withColumn("lang", docs.lang.substr(9, 0)).where("false")
