@@ -24,7 +24,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import read_documents, stored
@@ -196,16 +196,14 @@ def _scan(groups: DataFrame, compare: Callable) -> DataFrame:
     return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(scan, "a long, b long")
 
 
-def link(docs: DataFrame) -> DataFrame:
-    """Per document ``doc_id``, ``n_shingles`` and ``component_id``.
+def _row_key() -> Column:
+    """Tells rows apart by id and text, since ids may repeat or be null."""
+    return F.xxhash64("doc_id", "text")
 
-    ``component_id`` is the smallest ``doc_id`` that links reach, the document
-    itself included. Texts without words, null ones among them, are linked with
-    nothing. Null ids take part but never name a component that has another id.
-    Repeated rows each give a row. Columns other than ``doc_id`` and ``text``
-    are ignored.
-    """
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Per document ``row``, ``doc_id``, ``n_shingles`` and ``component``, null without words."""
+    texts = docs.select(_row_key().alias("row"), F.col("doc_id").cast("long"), "text")
     described = stored(texts.mapInArrow(_describe, _DESCRIBED), "shingle-sets")
     nodes = described.where("node is not null").groupBy("node").agg(
         F.min_by(F.struct("row", "n_shingles", "signature", "subsets"), "row").alias("one")
@@ -241,8 +239,20 @@ def link(docs: DataFrame) -> DataFrame:
     sets = texts.select("row", "text").join(wanted, "row").withColumn("content", shingles("text"))
     links = components(_scan(sets.dropDuplicates(["node"]), _sets_linked).union(equal_subsets))
 
-    grouped = described.select("doc_id", "n_shingles", "node").join(links, "node", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    grouped = described.select("row", "doc_id", "n_shingles", "node").join(links, "node", "left")
+    return grouped.withColumn("component", F.coalesce("component", "node"))
+
+
+def link(docs: DataFrame) -> DataFrame:
+    """Per document ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    ``component_id`` is the smallest ``doc_id`` that links reach, the document
+    itself included. Texts without words, null ones among them, are linked with
+    nothing. Null ids take part but never name a component that has another id.
+    Repeated rows each give a row. Columns other than ``doc_id`` and ``text``
+    are ignored.
+    """
+    grouped = _grouped(docs)
     named = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(named, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -250,12 +260,22 @@ def link(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicates_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: of each group of linked documents, the one with the smallest id.
+    """Pipeline stage: of each group of linked documents one row, that with the smallest id.
 
-    Documents without words, and rows without an id, are kept.
+    Documents without words are kept.
     """
-    found = link(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    rows = _grouped(docs).where("component is not null").groupBy("component", "row")
+    rows = stored(rows.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "linked-rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    chosen = rows.groupBy("component").agg(F.min_by(F.struct("row", "copies"), order).alias("one")).select("one.*")
+    chosen = stored(chosen, "chosen-rows")
+    removed = rows.join(chosen, "row", "left_anti").select(F.col("row").alias("_row"))
+    kept = docs.withColumn("_row", _row_key()).join(removed, "_row", "left_anti")
+    repeated = chosen.where("copies > 1").select(F.col("row").alias("_row"))
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from shelfwise.llm import components, cuckoo, exact_dedup, jaccard_join, repeats, run_index
-from tests.llm.rows import documents
+from tests.llm.rows import documents, passage
 
 
 def test_filter_finds_all_live_keys_and_forgets_removed_ones():
@@ -86,6 +86,21 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
     assert Counter(map(tuple, found.collect())) == _expected_groups(rows)
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    near = [passage(20, 120), f"{passage(20, 120)} more", f"{passage(20, 120)} and more"]
+    unnamed = [passage(21, 120), f"{passage(21, 120)} more"]
+    clean = passage(22, 120)
+    # Ids repeat across unlike texts and across near copies, and are null; one row occurs twice.
+    rows = [(1, near[0]), (1, near[1]), (2, near[2]), (2, clean), (None, unnamed[0]), (None, unnamed[1]), (3, None)]
+    rows += [(4, passage(23, 50))] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.text) for r in jaccard_join.near_duplicates_stage(spark, docs, "").collect()]
+    assert len(found) == 5 and set(found) <= set(rows)
+    assert {(2, clean), (3, None), (4, passage(23, 50))} <= set(found)
+    assert sum(r in found for r in [(1, near[0]), (1, near[1])]) == 1
+    assert sum((None, text) in found for text in unnamed) == 1
+
+
 def test_components_of_a_long_chain_and_a_ring(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100)]
     found = components.components(spark.createDataFrame(edges, "a long, b long"))
