@@ -127,11 +127,11 @@ def added_spans(text: str, spans: list[Span], model: SkipChain) -> list[Span]:
 
 
 def train(docs: DataFrame, rows: int = SAMPLE_ROWS, seed: int = 11) -> SkipChain:
-    """Learn from the base spans of about ``rows`` documents that hold a digit."""
+    """Learn from the base spans of about ``rows`` distinct texts that hold a digit."""
     docs = docs.where(F.col("text").rlike("[0-9]")).select("text")
-    total = docs.count()
+    total = docs.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(2**53)
-    texts = sorted(row.text for row in docs.where(chance < min(1.0, rows / max(total, 1))).collect())
+    texts = sorted(row.text for row in docs.where(chance < min(1.0, rows / max(total, 1))).distinct().collect())
     model = SkipChain(1 + len(KINDS))
     model.fit([labelled_graph(text, base_spans(text), others=0) for text in texts])
     return model

@@ -139,6 +139,16 @@ def test_unlearned_languages_are_rejected_and_mixed_texts_kept(learned):
     assert not any(model.predict(text(*learned))[2] for _ in range(50))
 
 
+def test_a_text_held_by_many_rows_is_learned_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(f"text {max(i, 500)}", "en") for i in range(900)], "text string, lang string")
+    sample = language.labelled_sample(docs, language.Training(rows_per_language=1000))
+    assert sorted(sample["text"]) == [f"text {i}" for i in range(500, 900)]
+    learned = []
+    monkeypatch.setattr(personal.SkipChain, "fit", lambda self, graphs: learned.extend(graphs))
+    personal.train(docs, rows=1000)
+    assert len(learned) == 400
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark)
     unlabelled = docs.withColumn("lang", docs.lang.substr(9, 0)).where("false")
