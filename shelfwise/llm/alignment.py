@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ SLICE_BYTES = 1 << 20
 # How byte-level vocabularies split texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONG_GAP = re.compile(r"\s{50000}")
+
 
 class Vocabulary:
     """A tokenizer with the bytes of each token, their number and the ids as text."""
@@ -74,8 +78,18 @@ class ByteTokens(Vocabulary):
         super().__init__(tokens)
         self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+        self._path = path
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self._encoding.encode_ordinary(f" {text}") for text in texts]
+        return [self._encode_blank(text) if _LONG_GAP.search(text) else self._encoding.encode_ordinary(f" {text}") for text in texts]
+
+    def _encode_blank(self, text: str) -> list[int]:
+        """The same ids by a slower library that no stretch of white space can bring down."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self._path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer.encode(f" {text}", add_special_tokens=False).ids
 
 
 class PieceTokens(Vocabulary):
@@ -116,7 +130,7 @@ def shared_cuts(ends: np.ndarray, others: np.ndarray, first: np.ndarray, last: n
         middle, cut = (first + last) // 2, np.full(len(first), -1)
         open_, away = np.flatnonzero(first < last), 0
         while len(open_):
-            for side in (middle[open_] - away, middle[open_] + away):
+            for side in (middle[open_] + away, middle[open_] - away)[: away + 1]:
                 inside = (side >= first[open_]) & (side < last[open_])
                 value = ends[np.where(inside, side, 0)]
                 found = inside & (others[np.searchsorted(others, value)] == value)
@@ -139,7 +153,7 @@ def _align(batches: Iterator[pa.RecordBatch], byte_path: str, piece_path: str) -
             spelled = f" {text}".encode()
             tokens.append((a, b) if text and one.spells(a, spelled) and other.spells(b, spelled) else ([], []))
         a_sizes, b_sizes = (np.array([len(x[side]) for x in tokens], dtype=np.int64) for side in (0, 1))
-        a, b = (np.fromiter((i for x in tokens for i in x[side]), dtype=np.int64) for side in (0, 1))
+        a, b = (np.fromiter(chain.from_iterable(x[side] for x in tokens), dtype=np.int64) for side in (0, 1))
         a_ends, b_ends = np.cumsum(one.sizes[a]), np.cumsum(other.sizes[b])
         stops, full = np.cumsum(a_sizes), a_sizes > 0
         cuts = shared_cuts(a_ends, b_ends, (stops - a_sizes)[full], stops[full] - 1)

@@ -59,7 +59,7 @@ def sample() -> list[str | None]:
     generator = random.Random(8)
     letters = [*"aeiounrst ", *"  '.,\n\t", "é", "ü", "漢", "字", "\U0001f600", "İ", " ", "0", "7", "$"]
     texts = ["".join(generator.choices(letters, k=generator.randint(1, 200))) for _ in range(300)]
-    odd = [None, "", " ", "  x  ", "▁", "a▁b", "<|endoftext|> </s> <0x41>", "x" * 5000, "\x00 \x7f", "ﬁ", "漢" * 700]
+    odd = [None, "", " ", "  x  ", "▁", "a▁b", "<|endoftext|> </s> <0x41>", "x" * 5000, "\x00 \x7f", "ﬁ", "漢" * 700, "a" + " " * 1_100_000 + "b"]
     return texts + odd + texts[:20]
 
 
