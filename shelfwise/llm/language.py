@@ -35,14 +35,12 @@ _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 @dataclass(frozen=True)
 class Training:
-    """``rows_per_language`` bounds the sample of distinct texts, in the mean, for each of the
-    ``languages`` most frequent labels; rarer labels are not learned.
+    """``rows_per_language`` bounds the sample of distinct texts of each label, in the mean.
     ``reject_share`` is the share of the calibration texts that may be rejected.
     ``new_grams`` is the share of n-grams expected to be new in a learned language.
     """
 
     rows_per_language: int = 800
-    languages: int = 100
     dimensions: int = 16
     epochs: int = 12
     batch: int = 64
@@ -179,13 +177,11 @@ def _set_limit(model: LanguageModel, texts: list[str], truth: np.ndarray, traini
 def labelled_sample(docs: DataFrame, training: Training) -> pd.DataFrame:
     """About ``rows_per_language`` distinct texts of each language, chosen by a hash of the text."""
     docs = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("text", "lang")
-    counts = docs.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
-    counts = counts.orderBy(F.desc("rows"), "lang").limit(training.languages).collect()
-    if not counts:
-        return pd.DataFrame({"text": [], "lang": []})
-    rates = [x for row in counts for x in (F.lit(row["lang"]), F.lit(training.rows_per_language / max(row["texts"], 1)))]
+    texts = docs.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "text"), 11) / float(2**53)
-    chosen = docs.where(chance < F.create_map(*rates)[F.col("lang")]).distinct()
+    # One row per label; the model itself keeps thousands of numbers for each.
+    chosen = docs.join(F.broadcast(texts), "lang").where(chance * F.col("texts") < training.rows_per_language)
+    chosen = chosen.select("text", "lang").distinct()
     return chosen.toPandas().sort_values(["lang", "text"])
 
 

@@ -71,7 +71,8 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(self.PUNCTUATION)
-        if letters and letters != word and letters.isalpha():
+        # A letter that gains a mark in lower case, such as a dotted capital i, is not kept apart.
+        if letters and letters != word and letters.isalpha() and letters.lower().isalpha():
             return self[letters] + self[word[len(letters) :]]
         lower = word.lower()
         plain = word.isascii() or max(lower) < "\u0250" and max(word) < "\u0250" and lower.isalpha()

@@ -43,6 +43,17 @@ def test_pieces_hold_every_token_once(spark):
         assert at <= packing.SEQUENCE_TOKENS
 
 
+def test_word_ids_equal_the_tokenizers():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    tokenizer, words, generator = Tokenizer.from_file(path), packing.WordTokenizer(path), random.Random(12)
+    letters = [*"aeiNTRs  .,!?'-\n", *"İIıŞşÇçĞğÖöÜüẞßÉé", "\u0307", "\u0301", "漢", "ﬁ", "7"]
+    texts = ["Aİ.", "İ!", "DENİZLİ, İZMİR.", "i\u0307."] + ["".join(generator.choices(letters, k=generator.randint(1, 25))) for _ in range(20000)]
+    for text, encoded in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(words.ids(text), "<u4").tolist() == encoded.ids, text
+
+
 def test_differencing_gives_near_equal_windows():
     lengths = random.Random(5).choices(range(1, 513), k=900)
     chosen, windows = packing.balance(lengths, 2048)
@@ -123,6 +134,24 @@ def test_languages_are_told_apart(spark):
     assert odd[None].rejected and odd[None].score == 0
 
 
+def test_every_label_is_learned(spark):
+    # Made-up languages: each has its own few syllables.
+    generator = random.Random(9)
+    consonants, vowels = "bcdfghjklmnpqrstvwxz", "aeiouy"
+    everything = [a + b for a in consonants for b in vowels]
+    syllables = {f"l{i:03d}": generator.sample(everything, 6) for i in range(130)}
+    rows = [
+        (" ".join("".join(generator.choices(syllables[lang], k=3)) for _ in range(40)), lang)
+        for lang in syllables
+        for _ in range(12)
+    ]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language.train(docs)
+    assert model.languages == sorted(syllables)
+    right = [model.predict(" ".join("".join(generator.choices(of, k=3)) for _ in range(60)))[0] == lang for lang, of in syllables.items()]
+    assert np.mean(right) > 0.95
+
+
 @pytest.mark.parametrize("learned", [["aa"], ["aa", "bb"], ["aa", "bb", "cc"]])
 def test_unlearned_languages_are_rejected_and_mixed_texts_kept(learned):
     # Made-up languages: each has its own syllables.
