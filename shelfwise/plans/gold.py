@@ -103,7 +103,7 @@ def regional_demand(sales: DataFrame, stores: DataFrame, products: DataFrame) ->
     )
 
 
-def warehouse_efficiency(warehouses: DataFrame, inventories: DataFrame) -> DataFrame:
+def warehouse_efficiency(warehouses: DataFrame, inventories: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """Per warehouse and snapshot day: distinct products, units on hand and mean
     reorder point, keeping warehouses without stock as one row (NULL day, 0,
     NULL, NULL).
@@ -113,15 +113,23 @@ def warehouse_efficiency(warehouses: DataFrame, inventories: DataFrame) -> DataF
     whole fact table. Warehouse rows that are exact duplicates would each have
     repeated every inventory row, so the unit sum is scaled by their number;
     the distinct count and the mean are unaffected by repetition.
+
+    With ``others``, this table's rows of days that ``inventories`` leaves out,
+    a warehouse listed there counts as one with stock.
     """
     inv = inventories.groupBy("warehouse_id", "snapshot_date").agg(
         F.count_distinct("product_id").alias("products"),
         F.sum("quantity_available").alias("units"),
         F.sum("reorder_threshold").alias("threshold_sum"),
         F.count("reorder_threshold").alias("threshold_count"),
+        F.lit(True).alias("stocked"),
     ).alias("i")
     w = warehouses.groupBy("warehouse_id", "city", "state").agg(F.count(F.lit(1)).alias("copies")).alias("w")
     j = w.join(inv, F.col("w.warehouse_id") == F.col("i.warehouse_id"), "left")
+    if others is not None:
+        elsewhere = others.select(F.col("warehouse_id").alias("elsewhere")).distinct()
+        j = j.join(elsewhere, F.col("w.warehouse_id") == F.col("elsewhere"), "left")
+        j = j.where(F.col("stocked") | F.col("elsewhere").isNull())
     return j.select(
         F.col("w.warehouse_id"),
         F.col("w.city"),

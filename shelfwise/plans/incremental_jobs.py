@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans.layer_jobs import new_store
-from shelfwise.plans.publishing import publish
+from shelfwise.plans.load_jobs import landed_inputs
+from shelfwise.plans.pipeline import load_and_publish
 from shelfwise.plans.quality import every_check
 from shelfwise.plans.refresh import Refresh, upsert_silver
 from shelfwise.operators.incremental import high_water_mark, newer_than_mark
@@ -145,10 +146,7 @@ def rerun_refresh_idempotent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """One full refresh (checks reported, none blocking) published as bronze
+    """One load and full refresh (checks reported, none blocking) published as bronze
     views and silver and gold tables in their layer namespaces."""
     configure(spark)
-    store = new_store(spark, "publish")
-    refresh = Refresh(spark, store, raw_inputs(spark, folder), warn=every_check())
-    refresh.run()
-    return publish(spark, store, refresh)
+    return load_and_publish(spark, new_store(spark, "publish"), landed_inputs(spark, folder), every_check())[1]

@@ -76,7 +76,7 @@ def load_and_publish(
     load.load_all(landed)
     refresh = Refresh(spark, store, raw_for_refresh(load), warn=warn)
     outcomes = refresh.run()
-    return outcomes, publish(spark, store, refresh)
+    return outcomes, publish(spark, store, refresh.run_ts)
 
 
 def land_all(spark: SparkSession, sources: Sources, root: str) -> LandingRun:

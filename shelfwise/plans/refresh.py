@@ -4,8 +4,8 @@ Bronze models are lazy projections of the raw tables. Silver tables are stored
 and maintained incrementally: a run reads the stored table's high-water mark,
 takes only raw rows strictly newer than it, ranks and cleans them and upserts
 them by the cleaned key; an empty delta leaves the stored table untouched.
-Each gold mart remembers the silver versions it was built from and is rebuilt
-when they are no longer the current ones, also after a run that stopped part-way.
+Each gold mart remembers the silver versions it was built from and recomputes the
+days that changed since, also after a run that stopped part-way.
 After each layer its checks run; a failing blocking check stops the run before
 the next layer, leaving the failed layer written.
 """
@@ -18,8 +18,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators.checks import REPORT_SCHEMA, run_suite
 from shelfwise.operators.incremental import high_water_mark, newer_than_mark, upsert
-from shelfwise.plans import gold as gold_marts
 from shelfwise.plans.bronze import bronze
+from shelfwise.plans.marts import MARTS, refresh_mart
 from shelfwise.plans.quality import SUITES
 from shelfwise.plans.silver import SILVER_MODELS, SilverModel, silver
 from shelfwise.sources.landed import RawInput
@@ -106,41 +106,12 @@ class Refresh:
         return {name: self.store.read("silver", name) for name in SILVER_MODELS}
 
     # -- gold
-    def gold_frames(self) -> dict[str, DataFrame]:
-        s = self.silver_models()
-        return {
-            "gold_product_stockouts": gold_marts.product_stockouts(s["silver_inventories"], s["silver_products"]),
-            "gold_supplier_performance": gold_marts.supplier_performance(
-                s["silver_shipments"], s["silver_products"], s["silver_suppliers"]
-            ),
-            "gold_regional_demand": gold_marts.regional_demand(
-                s["silver_sales"], s["silver_store_locations"], s["silver_products"]
-            ),
-            "gold_warehouse_efficiency": gold_marts.warehouse_efficiency(
-                s["silver_warehouses"], s["silver_inventories"]
-            ),
-        }
-
-    def silver_versions(self) -> str:
-        """Which stored versions the marts should show, as one text."""
-        paths = [self.store.current_path("silver", name) for name in SILVER_MODELS]
-        return ",".join("/".join(path.split("/")[-2:]) for path in paths)
-
     def refresh_gold(self) -> bool:
-        """Rebuild every mart whose silver versions are not the current ones."""
-        current, changed = self.silver_versions(), False
-        for name, df in self.gold_frames().items():
-            built_from = self.store.read("gold_inputs", name)
-            if built_from is not None and built_from.first()[0] == current:
-                continue
-            self.store.write(df, "gold", name)
-            # Noted last: a stop in between only repeats this mart.
-            self.store.write(self.spark.createDataFrame([(current,)], "silver_versions string"), "gold_inputs", name)
-            changed = True
-        return changed
+        """Bring every mart up to the current silver tables; returns whether one was not."""
+        return any([refresh_mart(self.store, mart) for mart in MARTS])
 
     def gold_models(self) -> dict[str, DataFrame]:
-        return {name: self.store.read("gold", name) for name in gold_marts.GOLD_MODELS}
+        return {mart.name: self.store.read("gold", mart.name) for mart in MARTS}
 
     # -- checks
     def check(self, layer: str, models: dict[str, DataFrame]) -> tuple[list, list]:

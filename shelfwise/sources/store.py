@@ -85,6 +85,11 @@ class TableStore:
         fs, p = self._fs(path)
         return fs.exists(p)
 
+    def full_path(self, path: str) -> str:
+        """``path`` with its file system, as catalogs show it."""
+        fs, p = self._fs(path)
+        return fs.makeQualified(p).toString()
+
     # -- table API
     def table_folder(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -100,10 +105,11 @@ class TableStore:
 
     def read_version(self, path: str) -> DataFrame:
         """Rows of one committed version."""
-        listing = self._listing(path)
+        listing = self.listing(path)
         return self.spark.read.parquet(path) if listing is None else self._part_rows(listing)
 
-    def _listing(self, path: str) -> Parts | None:
+    def listing(self, path: str) -> Parts | None:
+        """The parts that the version at ``path`` consists of; None for one not kept in parts."""
         if path not in self._listings:
             df = self.spark.read.parquet(path)
             self._listings[path] = Parts(**json.loads(df.first()[0])) if df.columns == [PART_LIST] else None
@@ -123,11 +129,38 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    # -- notes beside a version, in files that readers of the table skip
+    def note(self, path: str, name: str, text: str) -> None:
+        fs, p = self._fs(f"{path}/_{name}")
+        out = fs.create(p, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def noted(self, path: str, name: str) -> str | None:
+        fs, p = self._fs(f"{path}/_{name}")
+        if not fs.exists(p):
+            return None
+        file = fs.open(p)
+        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+        file.close()
+        return text
+
+    def changed_rows(self, before: str, after: str) -> tuple[DataFrame, DataFrame] | None:
+        """Rows of two versions without the parts that both have; None if the older one is not whole any more."""
+        listings = self.listing(before), self.listing(after)
+        if None in listings:
+            return self.read_version(before), self.read_version(after)
+        shared = set(listings[0].folders.values()) & set(listings[1].folders.values())
+        own = [{part: path for part, path in x.folders.items() if path not in shared} for x in listings]
+        if not all(self.exists_path(path) for path in own[0].values()):
+            return None
+        return self._part_rows(listings[0], set(own[0])), self._part_rows(listings[1], set(own[1]))
+
     # -- tables kept in parts
     def parts(self, layer: str, name: str) -> Parts | None:
         """The current version's list of parts; None for a table not kept in parts."""
         path = self.current_path(layer, name)
-        return None if path is None else self._listing(path)
+        return None if path is None else self.listing(path)
 
     def _part_rows(self, listing: Parts, only: set[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(json.loads(listing.row_schema))
