@@ -7,18 +7,19 @@ A check fails when it finds violations:
 * ``accepted_values``: distinct non-NULL values outside a list;
 * ``relationships``: child rows whose non-NULL value matches no parent value.
 
-Checks on one column of one model share a single aggregate (one grouping
-shuffle serves both ``unique`` and ``not_null``), and the results of a suite
-are unioned into one small DataFrame, so only the report, never table rows,
-reaches the driver.
+A suite reads every model once and shuffles once: each row hands out the values
+its model's checks look at, tagged with what they are for, and values are counted
+per tag where they are read. A parent's keys meet the children's values in the same
+count. Only the small report reaches the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_SCHEMA = "layer string, model string, column_name string, check_name string, failures bigint, status string"
@@ -44,87 +45,47 @@ class Suite:
         return len(self.checks)
 
 
-def _column_checks(df: DataFrame, column: str, kinds: Sequence[Check]) -> dict[Check, DataFrame]:
-    """One aggregate answering the unique / not_null / accepted_values checks
-    of one column; returns a one-row failure count per check."""
-    c = F.col(column)
-    wanted = {k.kind for k in kinds}
-    out: dict[Check, DataFrame] = {}
-    if "unique" in wanted:
-        # Group once: duplicate values and the NULL count come out of one shuffle,
-        # with map-side partial counts.
-        per_value = df.groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        agg = per_value.agg(
-            F.count(F.when(F.col("v").isNotNull() & (F.col("n") > 1), 1)).alias("unique"),
-            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
-        )
-    else:
-        agg = df.agg(F.count(F.when(c.isNull(), 1)).alias("not_null"))
-    for k in kinds:
-        if k.kind in ("unique", "not_null"):
-            out[k] = agg.select(F.col(k.kind).cast("bigint").alias("failures"))
-        elif k.kind == "accepted_values":
-            bad = df.where(c.isNotNull() & ~c.isin(*k.values)).select(c).distinct()
-            out[k] = bad.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-    return out
-
-
-def _foreign_key_counts(child: DataFrame, columns: list[str]) -> DataFrame:
-    """Row counts per combination of a model's foreign-key values: one scan
-    and one map-side-combined shuffle of the model serve all its
-    relationship checks."""
-    return child.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-
-
-def _relationship(key_counts: DataFrame, parent: DataFrame, check: Check) -> DataFrame:
-    """Child rows whose value has no parent. Only the distinct child values
-    (with their row counts) meet the distinct parent keys."""
-    values = (
-        key_counts.where(F.col(check.column).isNotNull())
-        .groupBy(F.col(check.column).alias("_v"))
-        .agg(F.sum("_n").alias("_n"))
-    )
-    parents = parent.select(F.col(check.parent_column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    orphans = values.join(parents, "_v", "left_anti")
-    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failures"))
-
-
-def run_suite(suite: Suite, models: dict[str, DataFrame]) -> DataFrame:
+def run_suite(suite: Suite, models: Mapping[str, DataFrame]) -> DataFrame:
     """The suite's report: one row per check with its failure count and status
     ('pass' when there are no failures, else 'fail'). Severity does not change
     the status; it only decides whether a failure blocks a gate."""
-    results: dict[Check, DataFrame] = {}
-    by_column: dict[tuple[str, str], list[Check]] = {}
-    foreign_keys: dict[str, list[str]] = {}
-    for check in suite.checks:
-        if check.kind == "relationships":
-            foreign_keys.setdefault(check.model, [])
-            if check.column not in foreign_keys[check.model]:
-                foreign_keys[check.model].append(check.column)
-        else:
-            by_column.setdefault((check.model, check.column), []).append(check)
-    key_counts = {m: _foreign_key_counts(models[m], cols) for m, cols in foreign_keys.items()}
-    for check in suite.checks:
-        if check.kind == "relationships":
-            results[check] = _relationship(key_counts[check.model], models[check.parent_model], check)
-    for (model, column), kinds in by_column.items():
-        results.update(_column_checks(models[model], column, kinds))
-    parts = []
+    # A subject is a column to be checked by itself, or a column together with its parent's.
+    subjects: dict[tuple, int] = {}
+    uses: dict[str, list[Column]] = {}
+
+    def use(model: str, column: str, subject: int, parent: bool) -> None:
+        counted = [F.lit(0 if parent else 1).alias("rows"), F.lit(1 if parent else 0).alias("parents")]
+        uses.setdefault(model, []).append(F.struct(F.lit(subject).alias("subject"), F.col(column).cast("string").alias("value"), *counted))
+
+    rows = []
+    foreign = F.lit(False)
     for check in suite.checks:
-        parts.append(
-            results[check].select(
-                F.lit(suite.layer).alias("layer"),
-                F.lit(check.model).alias("model"),
-                F.lit(check.column).alias("column_name"),
-                F.lit(check.kind).alias("check_name"),
-                F.col("failures"),
-                F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
-            )
-        )
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+        key = (check.model, check.column, check.parent_model, check.parent_column)
+        if key not in subjects:
+            subjects[key] = len(subjects)
+            use(check.model, check.column, subjects[key], parent=False)
+            if check.parent_model:
+                use(check.parent_model, check.parent_column, subjects[key], parent=True)
+        if check.kind == "accepted_values":
+            foreign = foreign | ((F.col("subject") == subjects[key]) & ~F.col("value").isin(*check.values))
+        texts = zip(("layer", "model", "column_name", "check_name"), (suite.layer, check.model, check.column, check.kind), strict=True)
+        rows.append(F.struct(F.lit(subjects[key]).alias("subject"), *[F.lit(text).alias(name) for name, text in texts]))
+    handed_out = reduce(DataFrame.union, [models[model].select(F.inline(F.array(*of))) for model, of in uses.items()])
+    values = handed_out.groupBy("subject", "value").agg(F.sum("rows").alias("rows"), F.sum("parents").alias("parents"))
+    known = F.col("value").isNotNull()
+    found = values.groupBy("subject").agg(
+        F.count_if(known & (F.col("rows") > 1)).alias("unique"),
+        F.sum(F.when(~known, F.col("rows"))).alias("not_null"),
+        F.count_if(known & foreign).alias("accepted_values"),
+        F.sum(F.when(known & (F.col("parents") == 0), F.col("rows"))).alias("relationships"),
+    )
+    kinds = ("unique", "not_null", "accepted_values", "relationships")
+    failures = F.coalesce(*[F.when(F.col("check_name") == kind, F.col(kind)) for kind in kinds], F.lit(0))
+    # One row per check.
+    checks = handed_out.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+    report = checks.join(F.broadcast(found), "subject", "left").withColumn("failures", failures.cast("bigint"))
+    status = F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status")
+    return report.select("layer", "model", "column_name", "check_name", "failures", status)
 
 
 def suite_sql(suite: Suite) -> str:
