@@ -1,7 +1,7 @@
 """Layered refresh: bronze, silver and gold with a quality gate after each.
 
 Bronze models are lazy projections of the raw tables. Silver tables are stored
-and maintained incrementally: a run reads the stored table's high-water mark,
+and maintained incrementally: a run looks up the mark noted with the stored version,
 takes only raw rows strictly newer than it, ranks and cleans them and upserts
 them by the cleaned key; an empty delta leaves the stored table untouched.
 Each gold mart remembers the silver versions it was built from and recomputes the
@@ -12,10 +12,13 @@ the next layer, leaving the failed layer written.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
 from shelfwise.operators.checks import REPORT_SCHEMA, run_suite
 from shelfwise.operators.incremental import high_water_mark, newer_than_mark, upsert
 from shelfwise.plans.bronze import bronze
@@ -25,6 +28,7 @@ from shelfwise.plans.silver import SILVER_MODELS, SilverModel, silver
 from shelfwise.sources.landed import RawInput
 from shelfwise.sources.store import TableStore
 
+MARK = "high_water_mark"  # observed while a silver version is written and noted beside it
 LAYERS = ("bronze", "silver", "gold")
 LAYER_SUMMARY_SCHEMA = "layer string, checks int, failed_checks int, status string"
 
@@ -84,18 +88,27 @@ class Refresh:
         ``full_refresh`` rebuilds from every raw row, ignoring the mark.
         """
         model = SILVER_MODELS[name]
-        target = self.store.read("silver", name)
-        mark = None if full_refresh else high_water_mark(target)
+        stored = self.store.current_path("silver", name)
+        mark = None if full_refresh or stored is None else self.stored_mark(stored)
         delta_raw = self.raw_rows(model.raw, newer_than_mark(mark))
-        if target is not None and not full_refresh and not known_nonempty and delta_raw.isEmpty():
+        if stored is not None and not full_refresh and not known_nonempty and delta_raw.isEmpty():
             return False
         delta = silver(model, bronze(delta_raw, model.raw, self.run_ts, keep_source=True), self.run_ts)
-        if target is None or full_refresh:
+        newest = Observation()
+        delta = delta.observe(newest, F.max(F.unix_micros("ingestion_timestamp")).alias(MARK))
+        if stored is None or full_refresh:
             write_silver(self.store, delta, model)
         else:
             upsert_silver(self.store, self.store.write(delta, "staging", name), model)
+        marks = [x for x in (mark, newest.get[MARK]) if x is not None]
+        self.store.note(self.store.current_path("silver", name), MARK, json.dumps(max(marks, default=None)))
         return True
 
+    def stored_mark(self, version: str) -> int | None:
+        """The version's high-water mark, as noted when it was written; versions without a note are read."""
+        noted = self.store.noted(version, MARK)
+        return high_water_mark(self.store.read_version(version)) if noted is None else json.loads(noted)
+
     def refresh_silver(self, full_refresh: bool = False) -> bool:
         changed = False
         for name in SILVER_MODELS:

@@ -10,6 +10,9 @@ source name column so deduplication can break ties by it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,32 +103,21 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _sales_with_verdict(shards: DataFrame) -> DataFrame:
-    """Shard rows with typed columns (``_t_<name>``) and the first failing column."""
-    typed = {name: parse(F.col(name)) for name, parse in SALES_CONVERSIONS}
-    reason = F.lit(None).cast("string")
-    for name, _ in reversed(SALES_CONVERSIONS):
-        failed = ~missing_text(F.col(name)) & typed[name].isNull()
-        reason = F.when(failed, F.lit(name)).otherwise(reason)
-    return shards.select(
-        "*",
-        *[typed[name].alias(f"_t_{name}") for name, _ in SALES_CONVERSIONS],
-        reason.alias("_reject_reason"),
-    )
+def _with_conversions(shards: DataFrame) -> DataFrame:
+    """Shard rows with their sales values converted, as ``_t_<name>``.
+
+    The values pass through a one-element array: a filter on them would
+    otherwise be moved ahead of the conversion, which would then run twice.
+    """
+    typed = F.struct(*[parse(F.col(name)).alias(f"_t_{name}") for name, parse in SALES_CONVERSIONS])
+    return shards.select("*", F.inline(F.array(typed)))
 
 
-def sales_convert(name: str) -> Column:
-    """Typed value of one landed sales text column."""
-    return dict(SALES_CONVERSIONS)[name](F.col(name))
+def _failed(name: str) -> Column:
+    return ~missing_text(F.col(name)) & F.col(f"_t_{name}").isNull()
 
 
-def sales_row_converts() -> Column:
-    """True when every non-missing sales value converts: a flat conjunction of
-    per-column checks, cheap to evaluate before the typed projection."""
-    ok = F.lit(True)
-    for name, _ in SALES_CONVERSIONS:
-        ok = ok & (missing_text(F.col(name)) | sales_convert(name).isNotNull())
-    return ok
+_CONVERTED = tuple(name for name, _ in SALES_CONVERSIONS)
 
 
 def type_sales(shards: DataFrame) -> DataFrame:
@@ -133,15 +125,17 @@ def type_sales(shards: DataFrame) -> DataFrame:
 
     Keeps ``shard_name`` and ``ingestion_timestamp`` after the business columns.
     """
-    cols = [F.col(c) for c in SALES_ID_COLUMNS] + [sales_convert(name).alias(name) for name, _ in SALES_CONVERSIONS]
-    return shards.where(sales_row_converts()).select(*cols, "shard_name", "ingestion_timestamp")
+    converted = _with_conversions(shards).where(~reduce(or_, map(_failed, _CONVERTED)))
+    typed = [F.col(f"_t_{name}").alias(name) for name in _CONVERTED]
+    return converted.select(*SALES_ID_COLUMNS, *typed, "shard_name", "ingestion_timestamp")
 
 
 def sales_rejects(shards: DataFrame) -> DataFrame:
     """Shard rows with a value that cannot be converted, with the first failing
     column as ``reason``; input columns unchanged, repeats kept."""
-    v = _sales_with_verdict(shards.where(~sales_row_converts()))
-    return v.select(*shards.columns, F.col("_reject_reason").alias("reason"))
+    reason = F.coalesce(*[F.when(_failed(name), F.lit(name)) for name in _CONVERTED])
+    converted = _with_conversions(shards).withColumn("reason", reason)
+    return converted.where(F.col("reason").isNotNull()).select(*shards.columns, "reason")
 
 
 def parse_sheet_dates(sheet: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from shelfwise.sources.landed import RAW_SCHEMAS, RAW_TABLES, SALES_CONVERSIONS
 from shelfwise.sources.store import TableStore
 
 LOAD_SUMMARY_SCHEMA = "table_name string, loaded_rows bigint, rejected_rows bigint"
+LEDGER = "sources"  # the note with the place of a batch's list of sources
 SOURCE = "_source"  # source name (file, shard or sheet) every raw row keeps
 
 
@@ -118,9 +119,18 @@ class RawLoad:
         )
 
     def loaded_sources(self, table: str) -> DataFrame | None:
-        """Distinct source names in committed batches: the load history."""
-        b = self._batches(table)
-        return None if b is None else b.select(SOURCE).distinct()
+        """Distinct source names in committed batches: the load history. It is read
+        from the batches' ledgers; only a batch without one is read itself."""
+        batches = self.store.committed_paths("raw", table)
+        if not batches:
+            return None
+        listed = [self.store.noted(batch, LEDGER) or batch for batch in batches]
+        return self.spark.read.schema(f"{SOURCE} string").parquet(*listed).distinct()
+
+    def _list_sources(self, table: str, batch: str) -> None:
+        """Write the ledger of a committed batch, one row per source, and note it there."""
+        sources = self.spark.read.schema(f"{SOURCE} string").parquet(batch).distinct()
+        self.store.note(batch, LEDGER, self.store.append_batch(sources, "raw_sources", table))
 
     def create_tables(self) -> None:
         """Create each raw table that does not exist yet, empty."""
@@ -170,7 +180,7 @@ class RawLoad:
             *[F.when(rejected, F.col(f"_text_{f}")).alias(f"_text_{f}") for f in fields],
             "_reject_reason",
         )
-        self.store.append_batch(batch, "raw", table)
+        self._list_sources(table, self.store.append_batch(batch, "raw", table))
         return True
 
     def load_all(self, landed: dict[str, tuple[DataFrame | None, str | None]]) -> DataFrame:

@@ -6,12 +6,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import incremental_jobs, load_jobs
+from shelfwise.operators.incremental import high_water_mark
+from shelfwise.plans import incremental_jobs, load_jobs, refresh
 from shelfwise.plans.layer_jobs import gated_refresh, lazy_silver
 from shelfwise.plans.quality import SUITES
 from shelfwise.plans.refresh import Refresh
 from shelfwise.plans.silver import SILVER_MODELS, silver_from_raw
+from shelfwise.sources import rawload
 from shelfwise.sources.landed import raw_table, raw_tables, sales_rejects
+from shelfwise.sources.rawload import RawLoad
 from shelfwise.sources.store import TableStore
 from tests.frames import spark_rows
 
@@ -86,6 +89,28 @@ def test_empty_delta_writes_no_version(spark, odd):
     assert {n: store.version_count("silver", n) for n in SILVER_MODELS} == before
 
 
+def test_the_mark_is_noted_with_the_version(spark, odd, monkeypatch):
+    store = _store(spark)
+    raw = raw_tables(spark, odd)
+    early = {n: df.where(F.col("ingestion_timestamp") < "2026-03-01") for n, df in raw.items()}
+    Refresh(spark, store, early).refresh_silver()
+    with monkeypatch.context() as patched:
+        # Neither a refresh with new rows nor one without reads stored rows for the mark.
+        patched.setattr(refresh, "high_water_mark", None)
+        assert Refresh(spark, store, raw).refresh_silver()
+        assert not Refresh(spark, store, raw).refresh_silver()
+    for name in SILVER_MODELS:
+        path = store.current_path("silver", name)
+        assert Refresh(spark, store, raw).stored_mark(path) == high_water_mark(store.read_version(path))
+
+
+def test_an_empty_raw_table_has_no_mark(spark, odd):
+    store, raw = _store(spark), raw_table(spark, odd, "products")
+    assert Refresh(spark, store, {"products": raw.limit(0)}).refresh_silver_table("silver_products")
+    assert Refresh(spark, store, {"products": raw}).refresh_silver_table("silver_products")
+    assert store.read("silver", "silver_products").count() > 0
+
+
 def test_row_stamped_at_the_mark_waits_for_full_refresh(spark, odd):
     store = _store(spark)
     raw = raw_table(spark, odd, "products")
@@ -131,3 +156,21 @@ def test_failed_gate_skips_later_layers_and_warn_lets_them_run(spark, odd):
     assert relaxed["bronze"].status == "passed"
     assert relaxed["silver"].status in ("passed", "failed")
     assert relaxed["bronze"].checks == 20 and relaxed["silver"].checks == 17 and relaxed["gold"].checks == 9
+
+
+def test_an_idle_load_reads_the_ledger_only(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    load = RawLoad(spark, store)
+    schema = "supplier_id string, source_file string, ingestion_timestamp timestamp"
+    landed = spark.createDataFrame([("S1", "a", None), ("S2", "a", None), ("S3", "b", None), ("S4", None, None)], schema)
+    assert load.load_table("suppliers", landed.where("source_file = 'a'"), "source_file")
+    assert load.load_table("suppliers", landed.where("source_file is not null"), "source_file")
+    assert load.raw("suppliers").count() == 3
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "read_version", None)
+        patched.setattr(TableStore, "read_batches", None)
+        assert not load.load_table("suppliers", landed.where("source_file is not null"), "source_file")
+    # A load that stopped before it listed its sources is read for them.
+    (newest,) = store.committed_paths("raw", "suppliers")[-1:]
+    os.remove(f"{newest}/_{rawload.LEDGER}")
+    assert not load.load_table("suppliers", landed.where("source_file is not null"), "source_file")
