@@ -15,13 +15,13 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources.sheet import apply_types, infer_types
 from shelfwise.sources.landed import parse_sheet_dates
 
 # File-fed datasets and their source folders.
@@ -127,6 +127,28 @@ def _reader(spark: SparkSession, fmt: str):
     return spark.read.format("parquet").option("mergeSchema", True)
 
 
+def _split_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """Records of a JSON document that is an array of flat records, cut at their closing
+    braces so that many tasks parse it; None if that is not what the document is.
+
+    A brace inside a value or a nested record leaves a piece that does not parse.
+    """
+    pieces = spark.read.option("lineSep", "}").text(path).select("value", F.col("_metadata.file_path").alias("_uri"))
+    record = F.concat(F.regexp_replace("value", r"^\s*[\[,]\s*", ""), F.lit("}"))
+    pieces = pieces.withColumn("record", F.from_json(record, "map<string,string>"))
+    last, first = F.col("value").rlike(r"^\s*\]\s*\z"), F.col("value").rlike(r"^\s*\[")
+    proper = F.col("record").isNotNull() & F.col("value").rlike(r"^\s*[\[,]\s*\{")
+    found = pieces.agg(
+        F.count_if(last).alias("ends"),
+        F.count_if(first).alias("starts"),
+        F.count_if(~last & ~proper).alias("broken"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.map_keys("record"))))).alias("names"),
+    ).first()
+    if (found.ends, found.starts, found.broken) != (1, 1, 0):
+        return None
+    return pieces.where(~last).select(*[F.col("record")[name].alias(name) for name in found.names], "_uri")
+
+
 @dataclass
 class LandingRun:
     """One landing run into ``landing_root`` at one UTC instant."""
@@ -136,6 +158,8 @@ class LandingRun:
     run_ts: datetime = None
     # Keep blank and NA-like cells of CSV files as text; False lands them as NULL.
     preserve_empty: bool = True
+    # Larger JSON documents, in bytes, are parsed by several tasks if they are plain arrays.
+    split_json_above: int = 128 << 20
 
     def __post_init__(self):
         self.run_ts = self.run_ts or datetime.now(timezone.utc)
@@ -171,8 +195,14 @@ class LandingRun:
         mapping = self.spark.createDataFrame(
             [(uri, f"{dataset}/{rel}") for rel, _, uri in files], "_uri string, source_file string"
         )
-        df = _reader(self.spark, fmt).load([path for _, path, _ in files])
-        df = df.select("*", F.col("_metadata.file_path").alias("_uri"))
+        paths, frames = [path for _, path, _ in files], []
+        if fmt == "json":
+            large = [p for p in paths if _fs(self.spark, p)[0].getFileStatus(_fs(self.spark, p)[1]).getLen() > self.split_json_above]
+            split = {p: df for p in large if (df := _split_records(self.spark, p)) is not None}
+            paths, frames = [p for p in paths if p not in split], list(split.values())
+        if paths:
+            frames.append(_reader(self.spark, fmt).load(paths).select("*", F.col("_metadata.file_path").alias("_uri")))
+        df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
         tagged = _as_text(df.join(mapping, "_uri").drop("_uri"), keep=("source_file",))
         if fmt != "csv":
             return tagged
@@ -283,8 +313,9 @@ class LandingRun:
         return _reader(self.spark, "csv").load(sheet_csv)
 
     def land_sheet(self, sheet_csv: str, sheet_name: str) -> DataFrame:
-        """Land an exported worksheet once: dates parsed day first, columns
-        typed, one landing instant. Raises on a sheet without data rows."""
+        """Land an exported worksheet once: dates parsed day first, everything else
+        as the text in the sheet (an id of digits stays one), one landing instant.
+        Raises on a sheet without data rows."""
         name = sheet_name.strip().lower().replace(" ", "_")
         target = self.dataset_folder(name)
         if committed_batches(self.spark, target):
@@ -292,10 +323,7 @@ class LandingRun:
         sheet = self.read_sheet(sheet_csv)
         if sheet.isEmpty():
             raise ValueError(f"worksheet {sheet_name!r} has no data rows")
-        dated = parse_sheet_dates(sheet)
-        types = {r["column_name"]: r["inferred_type"] for r in infer_types(dated, skip=()).collect()}
-        typed = apply_types(dated, types)
-        self._stamp(typed).write.parquet(f"{target}/batch-{uuid.uuid4().hex}")
+        self._stamp(parse_sheet_dates(sheet)).write.parquet(f"{target}/batch-{uuid.uuid4().hex}")
         return read_landing(self.spark, self.landing_root, name)
 
 

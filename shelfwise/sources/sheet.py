@@ -28,7 +28,9 @@ def _converts(c: Column, kind: str) -> Column:
         # Exactly: the number must read like the text, which '00123' does not.
         return c.rlike(_BIGINT_TEXT) & (c.try_cast("bigint").cast("string") == c).eqNullSafe(True)
     if kind == "double":
-        return c.rlike(_DOUBLE_TEXT) & ~c.rlike(_LEADING_ZERO) & c.try_cast("double").isNotNull()
+        # Twenty digits, say, do not fit: the double is another number.
+        same = c.try_cast("double").try_cast("decimal(38,18)") == c.try_cast("decimal(38,18)")
+        return c.rlike(_DOUBLE_TEXT) & ~c.rlike(_LEADING_ZERO) & same.eqNullSafe(True)
     if kind == "date":
         return c.rlike(_DATE_TEXT) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
     return F.lit(True)
@@ -64,16 +66,6 @@ def infer_types(sheet: DataFrame, skip: tuple[str, ...] = ("ingestion_timestamp"
     return base.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def apply_types(sheet: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast text columns to their inferred types."""
-    return sheet.select(
-        *[
-            F.col(c).try_cast(types[c]).alias(c) if types.get(c, "string") != "string" and dict(sheet.dtypes)[c] == "string" else F.col(c)
-            for c in sheet.columns
-        ]
-    )
-
-
 # -- jobs over a folder of landed tables
 
 

@@ -9,7 +9,7 @@ from shelfwise.operators.ordered import global_running_sum
 from shelfwise.plans.layer_jobs import raw_inputs
 from shelfwise.plans.refresh import Refresh
 from shelfwise.session import new_run_folder
-from shelfwise.sources.landing import LandingRun, committed_batches, read_landing
+from shelfwise.sources.landing import LandingRun, _split_records, committed_batches, read_landing
 from shelfwise.sources.sheet import infer_types
 from shelfwise.sources.store import TableStore
 
@@ -57,9 +57,17 @@ def test_a_final_line_break_is_not_ignored(spark, text):
 
 
 def test_ids_with_leading_zeros_stay_text(spark):
-    sheet = spark.createDataFrame([("00123", "12", "0.5")], "store_id string, floors string, share string")
+    columns = "store_id string, floors string, share string, long_id string, large string"
+    sheet = spark.createDataFrame([("00123", "12", "0.5", "12345678901234567890", "1e5"), (None, "7", "3", "1.5", "2")], columns)
     types = {r.column_name: r.inferred_type for r in infer_types(sheet).collect()}
-    assert types == {"store_id": "string", "floors": "bigint", "share": "double"}
+    assert types == {"store_id": "string", "floors": "bigint", "share": "double", "long_id": "string", "large": "double"}
+
+
+def test_sheet_ids_land_as_the_same_text(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("store_id,city,Opening Date\n123,Lyon,03/04/2012\n12345678901234567890,7,31/02/2020\n")
+    landed = LandingRun(spark, str(tmp_path / "landing")).land_sheet(f"{tmp_path}/sheet.csv", "Stores")
+    found = sorted(tuple(map(str, r))[:3] for r in landed.drop("ingestion_timestamp").collect())
+    assert found == [("123", "Lyon", "2012-04-03"), ("12345678901234567890", "7", "None")]
 
 
 def test_mark_means_the_same_instant_in_any_time_zone(spark, monkeypatch):
@@ -88,3 +96,32 @@ def test_running_sum_without_exchange_reuse(spark):
     for row in got:
         total += row.value
         assert row.total == total
+
+
+# Documents made up for the test; a brace in a value, a nested record and a cut-off end are not split.
+@pytest.mark.parametrize("document, rows", [
+    ('[{"id": "a", "n": 1.0, "x": null},\n {"n": 2, "id": "b"} , {"id": ", {"}]\n', 3),
+    ('[{"id": "a}b", "n": 1}, {"id": "c", "n": 2}]', 2),
+    ('[{"id": "a", "n": {"deep": 1}}, {"id": "c", "n": null}]', 2),
+    ('[{"id": "a"}, {"id": "b"', None),
+    ('[{"id": "a"}, {"id": "b"}, ]x', None),
+])
+def test_large_json_documents_are_split_without_changing_the_rows(spark, tmp_path, document, rows):
+    folder = tmp_path / "files" / "products"
+    folder.mkdir(parents=True)
+    (folder / "one file.json").write_text(document)
+    found = []
+    for name, limit in (("split", 0), ("whole", 1 << 30)):
+        run = LandingRun(spark, str(tmp_path / name), split_json_above=limit)
+        outcome = run.land_files(str(tmp_path / "files"), ["products"]).first()
+        assert (outcome.rows, outcome.status) == (rows, "landed" if rows else "failed")
+        if rows:
+            landed = read_landing(spark, run.landing_root, "products").drop("ingestion_timestamp")
+            found.append(sorted(map(str, (sorted(r.asDict().items()) for r in landed.collect()))))
+    assert not rows or found[0] == found[1]
+
+
+def test_splitting_a_plain_array_keeps_its_records(spark, tmp_path):
+    (tmp_path / "a.json").write_text("[" + ",".join('{"id": "%d", "n": %d}' % (i, i) for i in range(5000)) + "]")
+    records = _split_records(spark, str(tmp_path / "a.json"))
+    assert sorted(int(r.id) for r in records.collect()) == list(range(5000))
