@@ -31,7 +31,7 @@ from shelfwise.llm.common import read_documents, sliced, stored
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 # How byte-level vocabularies split texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -140,7 +140,8 @@ def shared_cuts(ends: np.ndarray, others: np.ndarray, first: np.ndarray, last: n
         halved = cut >= 0
         first, cut, last = first[halved], cut[halved], last[halved]
         cuts.append(cut)
-        first, last = np.concatenate([first, cut + 1]), np.concatenate([cut, last])
+        # In order, so that neighbouring searches touch the same memory.
+        first, last = np.column_stack([first, cut + 1]).ravel(), np.column_stack([cut, last]).ravel()
     return np.sort(np.concatenate(cuts))
 
 
@@ -215,13 +216,19 @@ def alignment_report(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
     )
     found = stored(found, "alignment")
     counts = stored(pair_counts(found), "token-pairs")
-    keys = ["row", "doc_id", "n_a", "n_b", "n_links", "groups_sha256"]
-    linked = found.withColumn("n_links", F.size("links").cast("long")).select(*keys, F.inline_outer("links"))
     # Bounded by the vocabularies, see above.
-    linked = linked.join(F.broadcast(counts), ["a", "b"], "left")
+    linked = found.select("row", F.inline("links")).join(F.broadcast(counts), ["a", "b"])
     best = F.count_if(F.col("count") == F.col("highest"))
-    return linked.groupBy(*keys).agg(best.alias("n_best"), F.coalesce(F.sum("count"), F.lit(0)).alias("count_sum")).select(
-        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    usual = linked.groupBy("row").agg(best.alias("n_best"), F.sum("count").alias("count_sum"))
+    n_links = F.size("links").cast("long")
+    return found.withColumn("n_links", n_links).drop("links").join(usual, "row", "left").select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        F.col("n_links").alias("n_groups"),
+        "n_links",
+        *[F.coalesce(x, F.lit(0)).alias(x) for x in ("n_best", "count_sum")],
+        "groups_sha256",
     )
 
 
