@@ -32,6 +32,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but ``used`` under names that no operator takes, and
+    the columns that bring the original ones back."""
+    names = [c if c in used else f"_aside{i}" for i, c in enumerate(docs.columns)]
+    return docs.toDF(*names), [F.col(name).alias(c) for name, c in zip(names, docs.columns, strict=True)]
+
+
 def same(left: Column, right: Column) -> Column:
     """Equality that also matches null with null."""
     return left.eqNullSafe(right)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import read_documents, same, text_or_empty
+from shelfwise.llm.common import aside, read_documents, same, text_or_empty
 from shelfwise.llm.cuckoo import CuckooFilter
 
 # ``top`` counts the rows that share the largest id.
@@ -139,21 +139,24 @@ def resolve(docs: DataFrame) -> DataFrame:
     Of rows that also share that id, exactly one stays. Input columns named
     like the added ones are replaced.
     """
-    docs = docs.drop("text_sha256", "keep_id", "group_size", "kept", "top", "digest")
+    docs, original = aside(docs.drop("text_sha256", "keep_id", "group_size", "kept"), "doc_id", "text")
     index = build_index(docs)
     rows = docs.withColumn("text_sha256", F.sha2(text_or_empty(), 256)).withColumn("digest", F.unhex("text_sha256"))
     rows = rows.join(index, "digest")
     last = same(F.col("doc_id"), F.col("keep_id"))
     tied = last & (F.col("top") > 1)
-    pick = Window.partitionBy("digest").orderBy(*[F.col(c) for c in docs.columns if c != "text"])
+    # As text, since not every type has an order.
+    others = F.to_json(F.struct(F.lit(0), *[c for c in docs.columns if c not in ("doc_id", "text")]))
+    pick = Window.partitionBy("digest").orderBy(others)
     single = rows.where(~tied).withColumn("kept", last)
     several = rows.where(tied).withColumn("kept", F.row_number().over(pick) == 1)
-    return single.unionByName(several).drop("digest", "top")
+    return single.unionByName(several).select(*original, "text_sha256", "keep_id", "group_size", "kept")
 
 
 def exact_dedup_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: one document of each text."""
-    return resolve(docs).where("kept").select(*docs.columns)
+    """Pipeline stage: one document of each text, a null one counting as empty, with all its columns."""
+    docs, original = aside(docs, "doc_id", "text")
+    return resolve(docs).where("kept").select(*original)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

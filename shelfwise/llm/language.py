@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import read_documents
+from shelfwise.llm.common import aside, read_documents
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
@@ -216,8 +216,12 @@ def held_out() -> Column:
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: documents whose language is recognised."""
-    return identify(docs, train(docs)).where(~F.col("rejected")).select(*docs.columns)
+    """Pipeline stage: documents whose language is recognised, with all their columns.
+
+    Texts that are null or have no letter leave, unless no row names a language.
+    """
+    docs, original = aside(docs, "text", "lang")
+    return identify(docs, train(docs)).where(~F.col("rejected")).select(*original)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

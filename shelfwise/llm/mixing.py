@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import WORD, read_documents, same, stored, text_or_empty
+from shelfwise.llm.common import WORD, aside, read_documents, same, stored, text_or_empty
 
 
 @dataclass(frozen=True)
@@ -159,7 +159,7 @@ def mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     text share their random number and so their fate. Input columns named like
     the added ones are replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "copies")
+    docs, original = aside(docs.drop("size", "source_size", "target", "copies"), "doc_id", "text", "source")
     plan = plan_mix(docs, mix).withColumnRenamed("source", "_source")
     rows = sized(docs).withColumn("draw", _draw(mix))
     more = (F.col("chance") > 0) & ((_rank() <= F.col("cut")) | (_rank() == F.col("closing")))
@@ -167,14 +167,18 @@ def mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     return (
         rows.join(plan, same(F.col("source"), F.col("_source")), "left")
         .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0)).cast("long"))
-        .select(*docs.columns, "size", "source_size", "target", "copies")
+        .select(*original, "size", "source_size", "target", "copies")
     )
 
 
 def mix_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: the mix itself, each document as often as it has copies."""
+    """Pipeline stage: the mix itself, each document as often as it has copies.
+
+    Null and empty texts have no words and leave; all columns keep their values.
+    """
+    docs, original = aside(docs, "doc_id", "text", "source")
     drawn = mixed(docs).where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return drawn.select(*docs.columns)
+    return drawn.select(*original)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

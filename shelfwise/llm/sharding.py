@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import read_documents, stored
+from shelfwise.llm.common import aside, read_documents, stored
 
 SHARD_BYTES = 16 << 20
 # Bits by which the directory can grow in one pass.
@@ -56,7 +56,7 @@ def assign(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     rows equal in id and text stay together. Input columns named like the added
     ones are replaced.
     """
-    docs = docs.drop("bytes", "shard", "shard_bytes", "hash")
+    docs, original = aside(docs.drop("bytes", "shard", "shard_bytes"), "doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     rows = docs.withColumn("bytes", size).withColumn("hash", F.xxhash64("doc_id", "text"))
     found = rows.withColumn("bits", F.lit(None).cast("int")).withColumn("shard_bytes", F.lit(None).cast("long"))
@@ -66,7 +66,7 @@ def assign(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         found = found.withColumn("shard_bytes", F.coalesce("shard_bytes", "_shard_bytes"))
         found = found.withColumn("bits", F.coalesce("bits", "_bits")).drop("cell", "_bits", "_shard_bytes")
     spelled = F.expr("case when bits = 0 then 'all' else lpad(bin(shiftrightunsigned(hash, 64 - bits)), bits, '0') end")
-    return found.withColumn("shard", spelled).select(*docs.columns, "bytes", "shard", "shard_bytes")
+    return found.withColumn("shard", spelled).select(*original, "bytes", "shard", "shard_bytes")
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
