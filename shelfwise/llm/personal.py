@@ -1,9 +1,9 @@
 """Find personal data: e-mail and IP addresses, card and phone numbers.
 
 Fixed patterns give the base spans. A skip-chain conditional random field,
-trained on the base spans of a bounded sample, then adds words that the
-patterns miss but that the document's other words of the same kind support.
-Base spans always stay.
+trained on the base spans of a bounded sample, then adds what the patterns miss
+but the document supports: a phone number given once with its plus sign is also
+found without it. Base spans always stay.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import read_documents
-from shelfwise.llm.crf import Graph, SkipChain, graph
+from shelfwise.llm.crf import ALIKE, OPEN, Graph, SkipChain, graph
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS = 3000
-SURE = 0.97
+SAMPLE_BYTES = 256 << 20
+SURE = 0.9
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,7 +32,9 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TELLING = re.compile(r"[0-9@]")
 _WORD_REST = re.compile(r"[^\s]*")
-_CORE = re.compile(r"[0-9A-Za-z+](?:\S*[0-9A-Za-z])?")
+_CORE = re.compile(r"(?:\([0-9]+\)|[0-9A-Za-z+])(?:.*[0-9A-Za-z])?", re.DOTALL)
+_NUMBER = re.compile(r"[0-9().-]*[0-9)]")
+_PHONE_DIGITS = 15
 
 Span = tuple[str, int, int]
 
@@ -86,54 +89,88 @@ def telling_words(text: str) -> list[tuple[int, int]]:
     return words
 
 
-def labelled_graph(text: str, spans: list[Span], others: int) -> Graph:
-    """The text's graph; words in a base span have its label, the rest ``others``."""
-    words = telling_words(text)
-    found = graph(text, words)
-    found.known = [others] * len(words)
-    at = 0
-    for kind, start, end in spans:
-        while at and words[at - 1][1] > start:
-            at -= 1
-        while at < len(words) and words[at][1] <= start:
-            at += 1
-        while at < len(words) and words[at][0] < end:
-            found.known[at] = 1 + KINDS.index(kind)
+def entities(text: str, spans: list[Span]) -> list[tuple[int, int, int]]:
+    """Start, end and label of the base spans and of the number-like words outside them.
+
+    Words that can be parts of one phone number are one entity. Those outside
+    the base spans are open.
+    """
+    found, at, before = [], 0, None
+    for start, end in telling_words(text):
+        while at < len(spans) and spans[at][2] <= start:
             at += 1
+        core = _CORE.search(text, start, end)
+        if at < len(spans) and spans[at][1] < end or not core:
+            before = None
+            continue
+        digits = sum(map(str.isdigit, text[start:end])) if _NUMBER.match(text, start, end) else 0
+        joins = before and digits and start - before[0] == 1 and text[start - 1] == " " and before[1] + digits <= _PHONE_DIGITS
+        if joins:
+            found[-1] = (found[-1][0], core.end(), OPEN)
+        else:
+            found.append((*core.span(), OPEN))
+        whole = digits and _NUMBER.fullmatch(text, start, end)
+        before = (end, digits + (before[1] if joins else 0)) if whole else None
+    found += [(start, end, 1 + KINDS.index(kind)) for kind, start, end in spans]
+    return sorted(found)
+
+
+def _checked(shown: str) -> int:
+    """Whether a number as long as a card's has a right check digit, and whether one has four parts as an IP address."""
+    digits = [c for c in shown if "0" <= c <= "9"]
+    if 14 <= len(digits) <= 19:
+        return 1 + passes_luhn("".join(digits))
+    return 3 if _IP.fullmatch(shown) else 0
+
+
+def text_graph(text: str, places: list[tuple[int, int, int]]) -> Graph:
+    found = graph(text, [place[:2] for place in places], [_checked(text[a:b]) for a, b, _ in places])
+    found.known = [label for _, _, label in places]
+    return found
+
+
+def lesson(text: str) -> Graph:
+    """The text's graph to learn from: what no base span is like is no personal data.
+
+    What is like a base span, directly or through others, stays open.
+    """
+    found = text_graph(text, entities(text, base_spans(text)))
+    like = [label != OPEN for label in found.known]
+    alike = [(a, b) for a, b, kind in found.links if kind == ALIKE]
+    # Each entity has one such link to an earlier one: first up to all roots, then down again.
+    for a, b in reversed(alike):
+        like[a] |= like[b]
+    for a, b in alike:
+        like[b] |= like[a]
+    found.known = [label if linked else 0 for label, linked in zip(found.known, like, strict=True)]
     return found
 
 
 def added_spans(text: str, spans: list[Span], model: SkipChain) -> list[Span]:
-    """Words outside the base spans that the model surely gives a kind."""
-    found = labelled_graph(text, spans, others=-1)
-    if not found.known or all(label > 0 for label in found.known):
+    """Entities outside the base spans that the model surely gives a kind."""
+    places = entities(text, spans)
+    if all(label != OPEN for _, _, label in places):
         return []
-    words, added = telling_words(text), []
-    chances = model.infer(found)
-    for (start, end), label, chance in zip(words, found.known, chances, strict=True):
+    added = []
+    for (start, end, label), chance in zip(places, model.infer(text_graph(text, places)), strict=True):
         best = int(chance.argmax())
-        if label >= 0 or not best or chance[best] < SURE:
-            continue
-        core = _CORE.search(text, start, end)
-        if not core:
-            continue
-        start, end = core.span()
-        before = added[-1] if added else None
-        if before and before[0] == KINDS[best - 1] and start - before[2] <= 2:
-            added[-1] = (before[0], before[1], end)
-        else:
+        if label == OPEN and best and chance[best] >= SURE:
             added.append((KINDS[best - 1], start, end))
     return added
 
 
 def train(docs: DataFrame, rows: int = SAMPLE_ROWS, seed: int = 11) -> SkipChain:
-    """Learn from the base spans of about ``rows`` distinct texts that hold a digit."""
+    """Learn from the base spans of about ``rows`` distinct texts that hold a digit.
+
+    Where texts are long there are fewer, about ``SAMPLE_BYTES`` in all.
+    """
     docs = docs.where(F.col("text").rlike("[0-9]")).select("text")
-    total = docs.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    total, length = docs.agg(F.approx_count_distinct(F.xxhash64("text")), F.avg(F.octet_length("text"))).first()
+    share = min(rows, SAMPLE_BYTES / (length or 1)) / max(total, 1)
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(2**53)
-    texts = sorted(row.text for row in docs.where(chance < min(1.0, rows / max(total, 1))).distinct().collect())
+    texts = sorted(row.text for row in docs.where(chance < min(1.0, share)).distinct().collect())
     model = SkipChain(1 + len(KINDS))
-    model.fit([labelled_graph(text, base_spans(text), others=0) for text in texts])
+    model.fit([lesson(text) for text in texts])
     return model
 
 
