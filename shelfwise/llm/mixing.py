@@ -1,10 +1,12 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Every source gets a share of the mix. A document's expected copies are its
-source's target over its source's size; the whole part of that is certain, the
-rest is its chance of one more copy. For the last copies, documents are ranked
-by random odds divided by inclusion odds, and the lowest ranks fill the
-source's target. Sizes are words, so the sample has a fixed number of words.
+Every source gets a share of the mix. The whole part of a source's target over
+its size is certain for each of its documents. The chance of one more copy grows
+with the binary digits of a document's length, since fragments teach less than
+whole texts, and is scaled so that the source meets its target; where it reaches
+one, that copy is certain too. For the last copies, documents are ranked by
+random odds divided by inclusion odds, and the lowest ranks fill the source's
+target. Sizes are words, so the sample has a fixed number of words.
 
 The cut in each source's ranking comes from a histogram of the ranks and the
 rows of one bucket, so no source is ever sorted whole and a source with a third
@@ -83,22 +85,55 @@ def sized(docs: DataFrame) -> DataFrame:
     return docs.withColumn("size", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
 
 
-def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
-    """One row per source: how many copies are certain and which ranks get one more."""
-    slim = stored(sized(docs).select("source", "size", _draw(mix).alias("draw")), "mix-sizes")
-    targets = source_targets(slim, mix)
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    whole = F.least(F.floor(ratio), F.lit(mix.copies)).cast("long")
-    targets = stored(
-        targets.withColumn("whole", whole)
-        .withColumn("chance", ratio - F.col("whole"))
-        .withColumn("fill", F.col("target") - F.col("whole") * F.col("source_size")),
-        "mix-targets",
+def _digits() -> Column:
+    """The binary digits of a document's size, 0 for an empty one."""
+    return F.when(F.col("size") > 0, F.length(F.bin("size"))).otherwise(0)
+
+
+def chances(classes: DataFrame, mix: Mix) -> DataFrame:
+    """Per source and ``digits`` the ``whole`` copies, the ``chance`` of one more, and
+    the words that such copies ``fill`` in the source.
+
+    ``classes`` has the total ``size`` of the documents of each source and number
+    of digits. These windows run over the few classes of a source.
+    """
+    targets = source_targets(classes, mix).withColumnRenamed("source", "_source")
+    whole = F.least(F.floor(F.try_divide("target", "source_size")), F.lit(mix.copies))
+    source = Window.partitionBy("source")
+    longest_first = source.orderBy(F.desc("digits"))
+    before = longest_first.rowsBetween(Window.unboundedPreceding, -1)
+    rest = longest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # As with the sources' shares: once the classes before one are certain, each
+    # digit is worth ``level``, and the largest level holds.
+    left = F.col("target") - F.col("whole") * F.col("source_size") - F.coalesce(F.sum("size").over(before), F.lit(0))
+    level = F.try_divide(left, F.sum(F.col("size") * F.col("digits")).over(rest))
+    certain = F.col("chance") > 1 - 1e-9
+    return (
+        classes.join(targets, same(F.col("source"), F.col("_source")))
+        .drop("_source")
+        .withColumn("whole", F.coalesce(whole, F.lit(0)).cast("long"))
+        .withColumn("level", level)
+        .withColumn("chance", F.coalesce(F.max("level").over(source), F.lit(0.0)) * F.col("digits"))
+        .withColumn("whole", F.col("whole") + certain.cast("long"))
+        .withColumn("chance", F.when(certain, 0.0).otherwise(F.greatest("chance", F.lit(0.0))))
+        .withColumn("fill", F.col("target") - F.sum(F.col("whole") * F.col("size")).over(source))
+        .drop("level", "size")
     )
+
+
+def _of_class() -> Column:
+    """Joins documents to their class, whose keys are named ``_source`` and ``_digits``."""
+    return same(F.col("source"), F.col("_source")) & (F.col("digits") == F.col("_digits"))
+
+
+def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
+    """One row per source and number of digits: how many copies are certain and which ranks get one more."""
+    slim = stored(sized(docs).select("source", "size", _digits().alias("digits"), _draw(mix).alias("draw")), "mix-sizes")
+    classes = stored(slim.groupBy("source", "digits").agg(F.sum("size").alias("size")), "mix-classes")
+    targets = stored(chances(classes, mix), "mix-targets")
     ranked = (
-        slim.withColumnRenamed("source", "_source")
-        .join(targets, same(F.col("_source"), F.col("source")))
-        .where((F.col("size") > 0) & (F.col("whole") < mix.copies) & (F.col("chance") > 0))
+        slim.join(targets.withColumnsRenamed({"source": "_source", "digits": "_digits"}), _of_class())
+        .where((F.col("size") > 0) & (F.col("chance") > 0))
         .select("source", "size", "fill", _rank().alias("rank"))
         .withColumn("bucket", F.floor(F.col("rank") * mix.buckets))
     )
@@ -146,7 +181,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
         .join(closing.withColumnRenamed("source", "_source"), same(F.col("source"), F.col("_source")), "left")
         # Without a crossing every document with a chance gets its copy.
         .withColumn("cut", F.coalesce("cut", F.lit(1.0)))
-        .select("source", "source_size", "target", "whole", "chance", "cut", "closing"),
+        .select("source", "digits", "source_size", "target", "whole", "chance", "cut", "closing"),
         "mix-plan",
     )
 
@@ -160,12 +195,12 @@ def mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     the added ones are replaced.
     """
     docs, original = aside(docs.drop("size", "source_size", "target", "copies"), "doc_id", "text", "source")
-    plan = plan_mix(docs, mix).withColumnRenamed("source", "_source")
-    rows = sized(docs).withColumn("draw", _draw(mix))
+    plan = plan_mix(docs, mix).withColumnsRenamed({"source": "_source", "digits": "_digits"})
+    rows = sized(docs).withColumn("digits", _digits()).withColumn("draw", _draw(mix))
     more = (F.col("chance") > 0) & ((_rank() <= F.col("cut")) | (_rank() == F.col("closing")))
     copies = F.col("whole") + F.coalesce(more, F.lit(False)).cast("long")
     return (
-        rows.join(plan, same(F.col("source"), F.col("_source")), "left")
+        rows.join(plan, _of_class(), "left")
         .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0)).cast("long"))
         .select(*original, "size", "source_size", "target", "copies")
     )

@@ -88,6 +88,24 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(str, mixing.mixed(docs).collect())) == sorted(map(str, found))
 
 
+def test_longer_texts_of_a_source_have_the_better_chance_that_they_are_given(spark):
+    lengths = [1 + i % 2 * (i % 29) for i in range(12000)]
+    rows = [(i, "w " * length, "ab"[i % 3 == 0]) for i, length in enumerate(lengths)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.Mix(weights=(1, 3), share=0.8)
+    chances = {(r.source, r.digits): r for r in mixing.plan_mix(docs, mix).collect()}
+    copies = defaultdict(list)
+    for row in mixing.mixed(docs, mix).collect():
+        copies[row.source, row.size.bit_length()].append(row.copies)
+    for source in "ab":
+        expected = [chances[source, digits].whole + chances[source, digits].chance for digits in range(1, 6)]
+        assert expected == sorted(expected) and expected[0] < expected[-1]
+        for digits, copy in enumerate(expected, 1):
+            found = copies[source, digits]
+            assert np.mean(found) == pytest.approx(copy, abs=2 / len(found) ** 0.5)
+            assert set(found) <= {int(copy), int(copy) + 1}
+
+
 def test_mix_bears_odd_rows(spark):
     docs = documents(spark)
     found = mixing.mixed(docs)
