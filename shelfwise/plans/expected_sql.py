@@ -10,7 +10,7 @@ columns in the tests and are not listed here.
 
 from __future__ import annotations
 
-from shelfwise.plans import data_health, deliveries, inventory, pricing, sales
+from shelfwise.plans import data_health, deliveries, inventory, pricing, sales, stock_losses, supplier_history
 from shelfwise.plans.gold import GOLD_SQL
 from shelfwise.plans.quality import quality_report_sql
 from shelfwise.plans.silver import SILVER_SQL, with_relations_sql
@@ -53,6 +53,8 @@ def expected_queries() -> dict[str, str]:
             {"clean_snapshots": inventory.CLEAN_SNAPSHOTS_SQL, "product_price_history": pricing.PRICE_HISTORY_SQL},
             inventory.WAREHOUSE_STOCK_VALUE_SQL,
         ),
+        "stock_shrinkage": with_relations_sql(snaps, stock_losses.STOCK_SHRINKAGE_SQL),
+        "supplier_record_when_sent": with_relations_sql(silver, supplier_history.SUPPLIER_RECORD_SQL),
         "abc_product_classes": with_relations_sql(silver, sales.ABC_CLASSES_SQL),
         "store_revenue_rank_in_state": with_relations_sql(silver, sales.STORE_REVENUE_RANK_SQL),
         "store_running_revenue": with_relations_sql(silver, sales.STORE_RUNNING_REVENUE_SQL),

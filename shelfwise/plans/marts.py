@@ -1,6 +1,6 @@
 """Keeping the gold marts current by recomputing only what changed.
 
-A mart is stored in parts by the day (or week) of its facts and notes the silver
+A mart is stored in parts by the day of its facts and notes the silver
 versions it was built from. A refresh compares those versions with the current
 ones: days whose facts changed are recomputed, and so are days with facts of a
 changed product, store, supplier or warehouse. All other parts keep their files.
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.changes import changed_groups
 from shelfwise.plans import gold
-from shelfwise.plans.silver import week_of
 from shelfwise.sources.store import NO_PART, TableStore
 
 BUILT_FROM = "built_from"  # the note each mart version carries
@@ -45,16 +44,11 @@ class Mart:
     day: str  # a column of both facts and mart
     lookups: tuple[Lookup, ...]
     build: Callable[[Mapping[str, DataFrame], DataFrame | None], DataFrame]
-    weekly: bool = False
     facts_optional: bool = False  # has rows without facts, in the part without a day
 
-    @property
-    def divided_by(self) -> str:
-        return week_of(self.day) if self.weekly else self.day
-
     @property
     def part(self) -> Column:
-        return F.coalesce(F.expr(self.divided_by).cast("string"), F.lit(NO_PART))
+        return F.coalesce(F.col(self.day).cast("string"), F.lit(NO_PART))
 
     @property
     def tables(self) -> tuple[str, ...]:
@@ -66,8 +60,7 @@ class Mart:
         undated = F.col(self.day).isNull() & F.lit(NO_PART in parts)
         if not days:
             return undated
-        last = days[-1] + timedelta(days=6 if self.weekly else 0)
-        return (F.col(self.day).between(F.lit(days[0]), F.lit(last)) | undated) & self.part.isin(*parts)
+        return (F.col(self.day).between(F.lit(days[0]), F.lit(days[-1])) | undated) & self.part.isin(*parts)
 
 
 _PRODUCTS = Lookup("silver_products", "product_id", ("category", "brand"))
@@ -89,7 +82,6 @@ MARTS = (
         "shipment_date",
         (_SUPPLIED, Lookup("silver_suppliers", "supplier_id", ("supplier_name", "category"), _SUPPLIED)),
         lambda s, _: gold.supplier_performance(s["silver_shipments"], s["silver_products"], s["silver_suppliers"]),
-        weekly=True,
     ),
     Mart(
         "gold_regional_demand",
@@ -148,11 +140,11 @@ def refresh_mart(store: TableStore, mart: Mart) -> bool:
     touched = touched_parts(store, mart, before, current) if before else None
     silver = {table: store.read_version(path) for table, path in current.items()}
     if touched is None:
-        store.write_parts(mart.build(silver, None), "gold", mart.name, mart.divided_by)
+        store.write_parts(mart.build(silver, None), "gold", mart.name, mart.day)
     elif touched:
         silver[mart.facts] = silver[mart.facts].where(mart.within(touched))
         others = store.read_version(stored).where(~mart.part.isin(*touched))
-        store.write_parts(mart.build(silver, others), "gold", mart.name, mart.divided_by, touched)
+        store.write_parts(mart.build(silver, others), "gold", mart.name, mart.day, touched)
     # Noted last: after a stop in between the mart is built anew.
     store.note(store.current_path("gold", mart.name), BUILT_FROM, json.dumps(current))
     return True

@@ -13,6 +13,14 @@ from shelfwise.session import configure
 from shelfwise.sources.landed import read_landed
 
 
+def catalogue_deliveries(products: DataFrame) -> DataFrame:
+    """One row per clean product id and instant at which a catalogue with it landed."""
+    cleaned = products.withColumn("product_id", clean_id("product_id")).where(F.col("product_id").isNotNull())
+    others = [c for c in cleaned.columns if c not in ("product_id", "ingestion_timestamp", "source_file")]
+    order = [F.col("source_file").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in others]
+    return latest_per_key(cleaned, ["product_id", "ingestion_timestamp"], order)
+
+
 def price_history(products: DataFrame) -> DataFrame:
     """Versions of each product's price: consecutive catalogue deliveries with
     an equal price (NULL equal to NULL) form one version, valid from its first
@@ -20,12 +28,7 @@ def price_history(products: DataFrame) -> DataFrame:
 
     Windows are per product and span only that product's deliveries.
     """
-    cleaned = products.withColumn("product_id", clean_id("product_id")).where(F.col("product_id").isNotNull())
-    others = [c for c in cleaned.columns if c not in ("product_id", "ingestion_timestamp", "source_file")]
-    order = [F.col("source_file").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in others]
-    per_delivery = latest_per_key(cleaned, ["product_id", "ingestion_timestamp"], order).select(
-        "product_id", "ingestion_timestamp", "unit_price"
-    )
+    per_delivery = catalogue_deliveries(products).select("product_id", "ingestion_timestamp", "unit_price")
     w = Window.partitionBy("product_id").orderBy("ingestion_timestamp")
     changed = ~F.lag("unit_price").over(w).eqNullSafe(F.col("unit_price")) | F.lag("ingestion_timestamp").over(w).isNull()
     marked = per_delivery.withColumn("_new", F.when(changed, 1).otherwise(0))

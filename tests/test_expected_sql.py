@@ -17,6 +17,8 @@ def _job(name):
         layer_jobs,
         pricing,
         sales,
+        stock_losses,
+        supplier_history,
     )
     from shelfwise.sources import sheet
     from shelfwise.streaming import hourly, shipment_status, stockout_alerts
@@ -47,6 +49,8 @@ def _job(name):
         "shipment_stock_asof": inventory.shipment_stock_asof_job,
         "product_stockout_rate": inventory.product_stockout_rate_job,
         "warehouse_stock_value": inventory.warehouse_stock_value_job,
+        "stock_shrinkage": stock_losses.stock_shrinkage,
+        "supplier_record_when_sent": supplier_history.supplier_record_when_sent,
         "abc_product_classes": sales.abc_product_classes_job,
         "store_revenue_rank_in_state": sales.store_revenue_rank_job,
         "store_running_revenue": sales.store_running_revenue_job,

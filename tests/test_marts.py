@@ -78,11 +78,11 @@ def test_a_recount_rewrites_its_snapshot(store):
 def test_a_renamed_supplier_changes_only_its_rows(store):
     mart = store.read("gold", "gold_supplier_performance").where("supplier_id is not null")
     supplier = mart.groupBy("supplier_id").count().orderBy("count", "supplier_id").first().supplier_id
-    weeks = {str(r[0] or NO_PART) for r in mart.where(F.col("supplier_id") == supplier).selectExpr("date(date_trunc('week', shipment_date))").distinct().collect()}
+    days = {str(r[0] or NO_PART) for r in mart.where(F.col("supplier_id") == supplier).select("shipment_date").distinct().collect()}
     row = store.read("silver", "silver_suppliers").where(F.col("supplier_id") == supplier)
     before = store.read("gold", "gold_supplier_performance")
     upsert_rows(store, "silver_suppliers", row.limit(1).withColumn("supplier_name", F.lit("Renamed")))
-    assert refreshed(store, "gold_supplier_performance") == weeks
+    assert refreshed(store, "gold_supplier_performance") == days
     changed = store.read("gold", "gold_supplier_performance").exceptAll(before)
     assert {r.supplier_id for r in changed.collect()} == {supplier}
 
