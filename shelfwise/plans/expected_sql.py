@@ -18,6 +18,7 @@ from shelfwise.sources.landed import RAW_TABLES_SQL, REJECTED_SALES_SQL, TYPED_S
 from shelfwise.sources.sheet import SHEET_DATES_SQL
 from shelfwise.streaming.hourly import HOURLY_WATERMARK_SQL
 from shelfwise.streaming.shipment_status import SHIPMENT_STATUS_SQL
+from shelfwise.streaming.stock_position import STOCK_POSITION_SQL
 from shelfwise.streaming.stockout_alerts import STOCKOUT_ALERTS_SQL
 
 
@@ -26,6 +27,7 @@ def expected_queries() -> dict[str, str]:
     silver = dict(SILVER_SQL)
     gold = {**silver, **GOLD_SQL}
     snaps = {**silver, "clean_snapshots": inventory.CLEAN_SNAPSHOTS_SQL}
+    stock = {"clean_snapshots": inventory.CLEAN_SNAPSHOTS_SQL, "current_shipments": stock_losses.CURRENT_SHIPMENTS_SQL}
     history = {**silver, "product_price_history": pricing.PRICE_HISTORY_SQL}
     return {
         **{name: with_relations_sql(gold, f"SELECT * FROM {name}") for name in GOLD_SQL},
@@ -53,7 +55,8 @@ def expected_queries() -> dict[str, str]:
             {"clean_snapshots": inventory.CLEAN_SNAPSHOTS_SQL, "product_price_history": pricing.PRICE_HISTORY_SQL},
             inventory.WAREHOUSE_STOCK_VALUE_SQL,
         ),
-        "stock_shrinkage": with_relations_sql(snaps, stock_losses.STOCK_SHRINKAGE_SQL),
+        "stock_shrinkage": with_relations_sql(stock, stock_losses.STOCK_SHRINKAGE_SQL),
+        "live_stock_position": with_relations_sql(stock, STOCK_POSITION_SQL),
         "supplier_record_when_sent": with_relations_sql(silver, supplier_history.SUPPLIER_RECORD_SQL),
         "abc_product_classes": with_relations_sql(silver, sales.ABC_CLASSES_SQL),
         "store_revenue_rank_in_state": with_relations_sql(silver, sales.STORE_REVENUE_RANK_SQL),

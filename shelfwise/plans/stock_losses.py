@@ -51,22 +51,24 @@ def stock_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
     return missing_stock(snapshots, shipped_by_day(read_landed(spark, folder, "shipments")))
 
 
-# Expected-result SQL (DuckDB dialect) over clean snapshots and the landed shipments.
+# Expected-result SQL (DuckDB dialect): the current row of each shipment, and the
+# losses over it and clean snapshots.
+CURRENT_SHIPMENTS_SQL = """
+SELECT * FROM (SELECT upper(trim(shipment_id)) AS shipment_id, upper(trim(warehouse_id)) AS warehouse_id,
+    upper(trim(product_id)) AS product_id, quantity_shipped, shipment_date,
+    row_number() OVER (PARTITION BY upper(trim(shipment_id)) ORDER BY ingestion_timestamp DESC NULLS LAST,
+      source_file DESC NULLS LAST, upper(trim(warehouse_id)) DESC NULLS LAST, upper(trim(store_id)) DESC NULLS LAST,
+      upper(trim(product_id)) DESC NULLS LAST, quantity_shipped DESC NULLS LAST, shipment_date DESC NULLS LAST) AS rn
+  FROM shipments WHERE shipment_id IS NOT NULL) WHERE rn = 1
+"""
 STOCK_SHRINKAGE_SQL = """
-WITH sent AS (
-  SELECT * FROM (SELECT upper(trim(shipment_id)) AS shipment_id, upper(trim(warehouse_id)) AS warehouse_id,
-      upper(trim(product_id)) AS product_id, quantity_shipped, shipment_date,
-      row_number() OVER (PARTITION BY upper(trim(shipment_id)) ORDER BY ingestion_timestamp DESC NULLS LAST,
-        source_file DESC NULLS LAST, upper(trim(warehouse_id)) DESC NULLS LAST, upper(trim(store_id)) DESC NULLS LAST,
-        upper(trim(product_id)) DESC NULLS LAST, quantity_shipped DESC NULLS LAST, shipment_date DESC NULLS LAST) AS rn
-    FROM shipments WHERE shipment_id IS NOT NULL) WHERE rn = 1),
-pairs AS (
+WITH pairs AS (
   SELECT *, lag(snapshot_date) OVER w AS previous_snapshot_date, lag(quantity_available) OVER w AS previous_units
   FROM clean_snapshots WINDOW w AS (PARTITION BY warehouse_id, product_id ORDER BY snapshot_date)),
 compared AS (
   SELECT p.warehouse_id, p.product_id, p.snapshot_date, p.previous_snapshot_date, p.previous_units,
          CAST(coalesce(sum(s.quantity_shipped), 0) AS BIGINT) AS shipped_units, p.quantity_available AS counted_units
-  FROM pairs p LEFT JOIN sent s ON s.warehouse_id = p.warehouse_id AND s.product_id = p.product_id
+  FROM pairs p LEFT JOIN current_shipments s ON s.warehouse_id = p.warehouse_id AND s.product_id = p.product_id
        AND s.shipment_date >= p.previous_snapshot_date AND s.shipment_date < p.snapshot_date
   GROUP BY ALL)
 SELECT *, previous_units - shipped_units - counted_units AS missing_units

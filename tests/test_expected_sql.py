@@ -21,7 +21,7 @@ def _job(name):
         supplier_history,
     )
     from shelfwise.sources import sheet
-    from shelfwise.streaming import hourly, shipment_status, stockout_alerts
+    from shelfwise.streaming import hourly, shipment_status, stock_position, stockout_alerts
 
     jobs = {
         "gold_product_stockouts": lambda s, f: layer_jobs.lazy_gold(layer_jobs.lazy_silver(s, f))["gold_product_stockouts"],
@@ -77,6 +77,7 @@ def _job(name):
         "supplier_price_changes": pricing.supplier_price_changes_job,
         "continuous_shipment_status": shipment_status.continuous_shipment_status,
         "stockout_alert_stream": stockout_alerts.stockout_alert_stream,
+        "live_stock_position": stock_position.live_stock_position,
         "hourly_sales_watermark": hourly.hourly_sales_watermark,
     }
     return jobs[name]

@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.plans.silver import with_relations_sql
+from shelfwise.session import new_run_folder
 from shelfwise.sources.landed import TYPED_SALES_SQL, read_landed_stream
 from shelfwise.sources.store import TableStore
-from shelfwise.streaming import hourly, sales_refresh, shipment_status, stockout_alerts
+from shelfwise.streaming import hourly, sales_refresh, shipment_status, stock_position, stockout_alerts
 from shelfwise.streaming.sales_refresh import CURRENT_SALES_SQL
 from tests.frames import assert_same, duck, spark_rows
 
@@ -86,3 +87,17 @@ def test_hourly_stream_equals_batch_rule(spark, odd, tmp_path):
     got = hourly.run_hourly_stream(spark, stream, TableStore(spark, root), os.path.join(root, "checkpoint"))
     want = hourly.hourly_sales_watermark_batch(spark, odd)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_stock_positions_follow_recounts_and_resent_shipments(spark, odd):
+    whole = [read_landed_stream(spark, odd, name) for name in ("inventories", "shipments")]
+    folder = new_run_folder(spark, "positions")
+    expected = stock_position.run_stock_position(spark, *whole, TableStore(spark, f"{folder}/whole"), f"{folder}/whole-progress")
+    split = [_split_copy(spark, odd, name, 3) for name in ("inventories", "shipments")]
+    store = TableStore(spark, f"{folder}/split")
+    feeds = [read_landed_stream(spark, path, name, 1) for path, name in zip(split, ("inventories", "shipments"), strict=True)]
+    found = stock_position.run_stock_position(spark, *feeds, store, f"{folder}/split-progress")
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    # A further run without new rows keeps the stored positions.
+    stock_position.run_stock_position(spark, *feeds, store, f"{folder}/split-progress")
+    assert store.version_count("stream", "stock_position") == 1
