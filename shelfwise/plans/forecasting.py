@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -171,7 +171,11 @@ def late_risk(shipments: DataFrame, stores: DataFrame, train_before: date = TRAI
         VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC), outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(train)
+    # A fitted model holds its training summary and with it the session, which tasks
+    # cannot receive once anything was observed in it. A stored model has no summary.
+    path = new_run_folder(shipments.sparkSession, "late-risk-model")
+    Pipeline(stages=stages).fit(train).save(path)
+    model = PipelineModel.load(path)
     scored = model.transform(scored_rows).withColumn("late_probability", vector_to_array("probability")[1])
     evaluated = scored.where(delivered).withColumn("label", label)
     auc = None

@@ -4,6 +4,7 @@ models against brute force or held-out quality."""
 import math
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shelfwise.plans import estimates, forecasting
@@ -123,6 +124,20 @@ def test_late_risk_quality_on_held_out_month(silver):
     assert scores.where((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
 
 
+def test_late_risk_in_a_session_with_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    ship = spark.range(80).selectExpr(
+        "cast(id as string) shipment_id", "if(id < 40, date'2026-02-02', date'2026-03-02') shipment_date",
+        "if(id % 2 = 0, 'LATE', 'ON_TIME') delivery_status", "if(id % 2 = 0, 'slow', 'fast') carrier", "'w' warehouse_id",
+        "'s' store_id", "shipment_date + 3 expected_delivery_date", "5L quantity_shipped",
+    )
+    stores = spark.createDataFrame([("s", "TX")], "store_id string, state string")
+    scores, auc = forecasting.late_risk(ship, stores)
+    assert auc == 1.0 and scores.count() == 40
+
+
 def test_forecast_counts_sales_of_any_date(spark):
     sales = [("s", "p", "2025-11-03", 4), ("s", "p", "2026-02-01", 2), ("s", "q", "2026-05-20", 8)]
     sales = spark.createDataFrame(sales, "store_id string, product_id string, day string, quantity_sold long")
