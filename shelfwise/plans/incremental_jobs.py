@@ -77,7 +77,9 @@ def replay_batches(spark: SparkSession, store: TableStore, raw: RawInput | DataF
 
     Each batch's delta is its rows ranked within (key, landing run). All
     pending deltas are computed in one distributed pass and staged partitioned
-    by batch number, so every step reads only its own partition. Batches
+    by batch number. A table kept in parts takes each batch's partition as changes,
+    which readers see at once, and works them into its parts with the last batch:
+    each row is rewritten once, however many batches there are. Batches
     already covered by the stored mark are skipped, so calling this again
     after a stop resumes where the stored table ends. The list of landing
     instants has one entry per landing run, not per row.
@@ -100,14 +102,20 @@ def replay_batches(spark: SparkSession, store: TableStore, raw: RawInput | DataF
     staged_model = replace(model, group_keys=(*model.group_keys, "ingestion_timestamp"))
     deltas = silver(staged_model, bronze(rows, model.raw, keep_source=True))
     # One row per landing run: bounded by the number of runs.
-    staged = store.write(
-        deltas.join(F.broadcast(numbered), "ingestion_timestamp"), "staging", f"{name}_replay", ["_batch"]
-    )
+    # The hint gives a batch few files; Spark splits large ones.
+    batched = deltas.join(F.broadcast(numbered), "ingestion_timestamp").select(*deltas.columns, "_batch")
+    staged = store.write(batched.hint("rebalance", "_batch"), "staging", f"{name}_replay", ["_batch"])
+    folder = store.current_path("staging", f"{name}_replay")
     for i in range(len(instants)):
-        delta = staged.where(F.col("_batch") == i).drop("_batch").select(*deltas.columns)
-        upsert_silver(store, delta, model)
         if model.divided_by:
-            store.drop_replaced_parts("silver", name)
+            store.apply_changes(
+                f"{folder}/_batch={i}", deltas.schema, "silver", name, model.upsert_keys, "ingestion_timestamp",
+                model.divided_by if i == len(instants) - 1 else None,
+            )
+        else:
+            upsert_silver(store, staged.where(F.col("_batch") == i).select(*deltas.columns), model)
+    if model.divided_by:
+        store.drop_replaced_parts("silver", name)
     return store.read("silver", name)
 
 

@@ -91,7 +91,10 @@ class Refresh:
         stored = self.store.current_path("silver", name)
         mark = None if full_refresh or stored is None else self.stored_mark(stored)
         delta_raw = self.raw_rows(model.raw, newer_than_mark(mark))
-        if stored is not None and not full_refresh and not known_nonempty and delta_raw.isEmpty():
+        listing = None if stored is None else self.store.listing(stored)
+        # Changes that a stopped replay left beside the parts are worked in even without new rows.
+        settled = listing is None or not listing.changes
+        if stored is not None and settled and not full_refresh and not known_nonempty and delta_raw.isEmpty():
             return False
         delta = silver(model, bronze(delta_raw, model.raw, self.run_ts, keep_source=True), self.run_ts)
         newest = Observation()

@@ -11,7 +11,9 @@ never read, and a rerun simply writes the next version.
 Large tables that change a little at a time are kept in parts, such as one per
 week. Their rows lie in folders partitioned by part, and a version is only a list
 of the part folders it consists of, so a change writes the parts it touches and
-keeps the files of all others.
+keeps the files of all others. A version may also list folders of changed rows,
+which take the place of older rows of their keys when it is read; many changes in a
+row then cost no rewriting until the last one.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +39,9 @@ class Parts:
 
     row_schema: str  # the table's columns as JSON
     folders: dict[str, str]  # each part's folder
+    changes: list[str] = field(default_factory=list)  # folders of rows that replace older ones with their keys
+    keys: list[str] = field(default_factory=list)
+    changed_at: str | None = None  # the column that orders the changes
 
 
 class TableStore:
@@ -148,7 +153,7 @@ class TableStore:
     def changed_rows(self, before: str, after: str) -> tuple[DataFrame, DataFrame] | None:
         """Rows of two versions without the parts that both have; None if the older one is not whole any more."""
         listings = self.listing(before), self.listing(after)
-        if None in listings:
+        if None in listings or any(x.changes for x in listings):
             return self.read_version(before), self.read_version(after)
         shared = set(listings[0].folders.values()) & set(listings[1].folders.values())
         own = [{part: path for part, path in x.folders.items() if path not in shared} for x in listings]
@@ -165,9 +170,17 @@ class TableStore:
     def _part_rows(self, listing: Parts, only: set[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(json.loads(listing.row_schema))
         folders = [path for part, path in listing.folders.items() if only is None or part in only]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        if not listing.changes:
+            return rows
+        changed = self.spark.read.schema(schema).parquet(*listing.changes).withColumn("_changed_at", F.col(listing.changed_at))
+        rows = rows.withColumn("_changed_at", F.lit(None).cast(schema[listing.changed_at].dataType)).unionByName(changed)
+        # Rows with a NULL key replace none and are not replaced: each is a group of its own.
+        no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in listing.keys])
+        rows = rows.withColumn("_alone", F.when(no_key, F.monotonically_increasing_id()))
+        newest = F.max("_changed_at").over(Window.partitionBy(*listing.keys, "_alone"))
+        rows = rows.withColumn("_newest", newest).where(F.col("_changed_at").eqNullSafe(F.col("_newest")))
+        return rows.select(*schema.names)
 
     def write_parts(
         self, df: DataFrame, layer: str, name: str, divided_by: str, replacing: set[str] | None = None
@@ -188,11 +201,34 @@ class TableStore:
         kept = {} if replacing is None else self.parts(layer, name).folders
         parts = {part: path for part, path in kept.items() if part not in replacing} | written
         self._written.setdefault(folder, set()).update(written.values())
-        # The version counts from here on.
-        listing = json.dumps(asdict(Parts(df.schema.json(), parts)))
-        self.write(self.spark.range(0, 1, 1, 1).select(F.lit(listing).alias(PART_LIST)), layer, name)
+        self._write_listing(Parts(df.schema.json(), parts), layer, name)
         return self.read(layer, name)
 
+    def _write_listing(self, parts: Parts, layer: str, name: str) -> None:
+        """Make ``parts`` the next version; it counts from here on."""
+        listing = json.dumps(asdict(parts))
+        self.write(self.spark.range(0, 1, 1, 1).select(F.lit(listing).alias(PART_LIST)), layer, name)
+
+    def apply_changes(
+        self, changes: str, row_schema: StructType, layer: str, name: str, keys: Sequence[str], changed_at: str,
+        divided_by: str | None = None,
+    ) -> None:
+        """Let the rows stored in the folder ``changes`` replace those with their keys, as
+        the next version of a table kept in parts. NULL keys replace nothing.
+
+        ``changed_at`` is one value per folder and greater than in all before. Nothing
+        is rewritten unless ``divided_by`` is given: then this and all earlier changes
+        are worked into the parts at once.
+        """
+        parts = self.parts(layer, name) or Parts(row_schema.json(), {})
+        # Changes without rows have no folder.
+        folders = [*parts.changes, changes] if self.exists_path(changes) else parts.changes
+        parts = replace(parts, changes=folders, keys=list(keys), changed_at=changed_at)
+        if divided_by is None:
+            self._write_listing(parts, layer, name)
+        else:
+            self.write_parts(self._part_rows(parts), layer, name, divided_by)
+
     def merge_parts(
         self,
         delta: DataFrame,
@@ -210,7 +246,7 @@ class TableStore:
         pass stored rows. What reaches the driver is the list of touched parts.
         """
         listing = self.parts(layer, name)
-        if listing is None:
+        if listing is None or listing.changes:
             return self.write_parts(combine(self.read(layer, name), delta), layer, name, divided_by)
         part = F.coalesce(F.expr(divided_by).cast("string"), F.lit(NO_PART)).alias(PART)
         stored = self._part_rows(listing).select(part, *keys)

@@ -71,6 +71,22 @@ def test_replay_resumes_from_the_stored_mark(spark, odd):
     assert store.version_count("silver", "silver_sales") == len(instants)
 
 
+def test_replay_rewrites_the_table_once(spark, odd):
+    store, raw = _store(spark), raw_table(spark, odd, "sales")
+    incremental_jobs.replay_batches(spark, store, raw, "silver_sales")
+    folder = store.table_folder("silver", "silver_sales")
+    assert store.version_count("silver", "silver_sales") > 2
+    assert len([x for x in os.listdir(folder) if x.startswith("rows-")]) == 1
+    # A refresh works in what a stopped replay left as changes.
+    last = store.current_path("silver", "silver_sales")
+    os.remove(f"{last}/_SUCCESS")
+    assert store.parts("silver", "silver_sales").changes
+    Refresh(spark, store, {"sales": raw}).refresh_silver_table("silver_sales")
+    assert not store.parts("silver", "silver_sales").changes
+    cols = [c for c in store.read_version(last).columns if c not in AUDIT]
+    assert spark_rows(store.read("silver", "silver_sales"), cols) == spark_rows(store.read_version(last), cols)
+
+
 def test_rerun_changes_nothing(spark, odd):
     rows = incremental_jobs.rerun_refresh_idempotent(spark, odd).collect()
     silver = lazy_silver(spark, odd)

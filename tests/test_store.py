@@ -64,3 +64,25 @@ def test_parts_of_an_empty_table(spark, tmp_path):
     one = spark.sql("select 'a' as k, date'2026-01-01' as day")
     store.merge_parts(one, "silver", "t", ["k"], "day", lambda old, new: upsert(old, new, ["k"]))
     assert [tuple(r)[0] for r in store.read("silver", "t").collect()] == ["a"]
+
+
+def test_changes_are_read_at_once_and_written_into_parts_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    # The first table has b twice, from two runs; a change of b replaces both.
+    runs = [
+        [("a", 1, 1), ("b", 1, 1), ("b", 2, 2), ("c", 1, 1), ("c", 2, 2), (None, 1, 1)],
+        [("b", 3, 3), ("b", 4, 3), (None, 3, 3)],
+        [("a", 5, 4), (None, 4, 4)],
+        [("b", 6, 5), ("d", 6, 5)],
+    ]
+    frames = [spark.createDataFrame(rows, "k string, v int, run int") for rows in runs]
+    store.write_parts(frames[0], "silver", "t", "v % 2")
+    want = frames[0]
+    for i, delta in enumerate(frames[1:], 1):
+        delta.write.parquet(f"{tmp_path}/run{i}")
+        store.apply_changes(f"{tmp_path}/run{i}", delta.schema, "silver", "t", ["k"], "run", "v % 2" if i == 3 else None)
+        want = upsert(want, delta, ["k"])
+        assert sorted(map(str, store.read("silver", "t").collect())) == sorted(map(str, want.collect()))
+    assert store.version_count("silver", "t") == 4
+    assert not store.parts("silver", "t").changes
+    assert len(list((tmp_path / "silver" / "t").glob("rows-*"))) == 2
