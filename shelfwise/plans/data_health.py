@@ -66,9 +66,15 @@ def orphan_keys(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def exact_repeats(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, different rows and repeats of each table.
+
+    Rows are counted by a 256-bit digest of all their values, NULL apart from any
+    text, so that tasks hold and exchange 32 bytes a row however wide it is.
+    """
     parts = []
     for name, df in tables.items():
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        values = F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns]))
+        per_row = df.groupBy(F.unhex(F.sha2(values, 256)).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             per_row.agg(
                 F.lit(name).alias("table_name"),
