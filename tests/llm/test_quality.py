@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm import quality
-from tests.llm.rows import documents
+from tests.llm.rows import documents, passage
 
 
 def test_held_out_documents_are_told_apart(spark, sf001):
@@ -45,6 +45,14 @@ def test_too_much_and_too_little_can_both_be_bad():
     assert ((quality.fit(rows, good).scores(rows) >= quality.GOOD) == good).mean() > 0.97
 
 
+def test_all_marked_documents_are_learned(spark):
+    # Made up: marks that no feature tells apart, one in eight bad, and more documents than are fitted together.
+    docs = spark.createDataFrame([(i, passage(i, 20 + i % 50)) for i in range(800)], "doc_id long, text string")
+    marks = docs.selectExpr("doc_id", "if(doc_id % 8 = 3, 0, 1) quality")
+    model = quality.train(docs, marks, quality.Ranking(rows_per_mark=60, steps=50, pairs=64))
+    assert quality.rate(docs, model).where("predicted = 0").count() == 100
+
+
 @pytest.mark.parametrize("marks", ["select 0 doc_id, 1 quality", "select 0 doc_id, 1 quality union all select 3, 0 union all select null, null"])
 def test_odd_rows(spark, marks):
     model = quality.train(documents(spark), spark.sql(marks))
