@@ -73,19 +73,13 @@ def regional_demand(sales: DataFrame, stores: DataFrame, products: DataFrame) ->
     """Units and gross and net revenue by region, state, city, store name, day,
     product category and brand.
 
-    Sales are first summed per (store, product, day) so the joins see one row
-    per combination instead of one per sale; sums are associative and a
-    repeated dimension match repeats the partial sum exactly as it would repeat
-    each sale, so the result is unchanged. NULL keys are group values.
+    Sales meet their store and product as they are and are summed once, first where the
+    joins put them; a sum per store, product and day before that would be one more
+    shuffle of nearly all sales. NULL keys are group values.
     """
-    partial = sales.groupBy("store_id", "product_id", "transaction_date").agg(
-        F.sum("quantity_sold").alias("qty"),
-        F.sum("gross_sale_amount").alias("gross"),
-        F.sum("net_sale_amount").alias("net"),
-    ).alias("s")
     t = stores.select("store_id", "region", "state", "city", "store_name").alias("t")
     p = products.select("product_id", "category", "brand").alias("p")
-    j = partial.join(t, F.col("s.store_id") == F.col("t.store_id"), "left").join(
+    j = sales.alias("s").join(t, F.col("s.store_id") == F.col("t.store_id"), "left").join(
         p, F.col("s.product_id") == F.col("p.product_id"), "left"
     )
     return j.groupBy(
@@ -97,9 +91,9 @@ def regional_demand(sales: DataFrame, stores: DataFrame, products: DataFrame) ->
         F.col("p.category").alias("product_category"),
         F.col("p.brand").alias("brand"),
     ).agg(
-        F.sum("qty").cast("bigint").alias("total_qty_sold"),
-        F.sum("gross").cast("decimal(25,2)").alias("total_gross_revenue"),
-        F.sum("net").cast("decimal(25,2)").alias("total_net_revenue"),
+        F.sum("s.quantity_sold").cast("bigint").alias("total_qty_sold"),
+        F.sum("s.gross_sale_amount").cast("decimal(25,2)").alias("total_gross_revenue"),
+        F.sum("s.net_sale_amount").cast("decimal(25,2)").alias("total_net_revenue"),
     )
 
 

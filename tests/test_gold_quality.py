@@ -20,3 +20,8 @@ def test_quality_report_matches_expected_sql(spark, request, which, layer):
     folder = request.getfixturevalue(which)
     job = getattr(layer_jobs, f"quality_report_{layer}")
     assert_same(job(spark, folder), duck(folder), quality_report_sql(layer))
+
+
+def test_regional_demand_sums_sales_once(spark, sf001):
+    df = layer_jobs.lazy_gold(layer_jobs.lazy_silver(spark, sf001))["gold_regional_demand"]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
