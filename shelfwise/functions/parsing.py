@@ -39,17 +39,13 @@ def missing_text(c: Column | str) -> Column:
     return v.isNull() | F.trim(v).isin(*NULL_TOKENS)
 
 
-def present_text(c: Column | str) -> Column:
-    """The trimmed value, or NULL when it spells a missing value."""
-    v = _col(c)
-    return F.when(missing_text(v), F.lit(None).cast("string")).otherwise(F.trim(v))
+# The patterns below match no spelling of a missing value, so those become NULL too.
 
 
 def parse_whole_number(c: Column | str) -> Column:
     """A decimal number with a zero fraction ('3', '3.0', '-1') as bigint."""
-    v = present_text(c)
-    digits = F.regexp_extract(v, _WHOLE_TEXT, 1)
-    return F.when(v.rlike(_WHOLE_TEXT), digits.try_cast("bigint"))
+    # Other text gives no digits, which are no number.
+    return F.regexp_extract(F.trim(_col(c)), _WHOLE_TEXT, 1).try_cast("bigint")
 
 
 def parse_decimal(c: Column | str, precision: int, scale: int = 2) -> Column:
@@ -57,14 +53,14 @@ def parse_decimal(c: Column | str, precision: int, scale: int = 2) -> Column:
 
     NULL when the text is not a number or the value does not fit.
     """
-    v = present_text(c)
+    v = F.trim(_col(c))
     return F.when(v.rlike(_DECIMAL_TEXT), v.try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_sale_timestamp(c: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' with an optional fraction of up to six digits and
     a space or 'T' between date and time, as a wall-clock timestamp."""
-    v = present_text(c)
+    v = F.trim(_col(c))
     return F.when(v.rlike(_TIMESTAMP_TEXT), v.try_cast("timestamp_ntz"))
 
 

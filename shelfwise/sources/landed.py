@@ -114,7 +114,7 @@ def _with_conversions(shards: DataFrame) -> DataFrame:
 
 
 def _failed(name: str) -> Column:
-    return ~missing_text(F.col(name)) & F.col(f"_t_{name}").isNull()
+    return F.col(f"_t_{name}").isNull() & ~missing_text(F.col(name))
 
 
 _CONVERTED = tuple(name for name, _ in SALES_CONVERSIONS)
