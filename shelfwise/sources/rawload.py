@@ -63,20 +63,20 @@ def convert(matched: DataFrame, table: str) -> DataFrame:
     ``_reject_reason``, the first column in declared order that failed."""
     fields = StructType.fromDDL(RAW_SCHEMAS[table]).fields
     landed_types = dict(matched.dtypes)
-    typed, reason = [], F.lit(None).cast("string")
+    typed, reasons = [], [F.lit(None).cast("string")]
     sales_rules = dict(SALES_CONVERSIONS) if table == "sales" else {}
     for field in fields:
         declared = field.dataType.simpleString()
         if field.name in sales_rules:
             value = sales_rules[field.name](F.col(field.name))
-            failed = ~missing_text(F.col(field.name)) & value.isNull()
+            failed = value.isNull() & ~missing_text(F.col(field.name))
         else:
             value, failed = _typed_value(F.col(field.name), landed_types[field.name], declared)
         typed.append(value.cast(declared).alias(field.name))
         if failed is not None:
-            reason = F.when(reason.isNull() & failed, F.lit(field.name)).otherwise(reason)
+            reasons.append(F.when(failed, F.lit(field.name)))
     texts = [F.col(f.name).cast("string").alias(f"_text_{f.name}") for f in fields]
-    return matched.select(*typed, SOURCE, "ingestion_timestamp", *texts, reason.alias("_reject_reason"))
+    return matched.select(*typed, SOURCE, "ingestion_timestamp", *texts, F.coalesce(*reasons).alias("_reject_reason"))
 
 
 @dataclass

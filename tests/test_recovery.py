@@ -10,6 +10,7 @@ from shelfwise.plans.layer_jobs import raw_inputs
 from shelfwise.plans.refresh import Refresh
 from shelfwise.session import new_run_folder
 from shelfwise.sources.landing import LandingRun, _split_records, committed_batches, read_landing
+from shelfwise.sources.rawload import convert
 from shelfwise.sources.sheet import infer_types
 from shelfwise.sources.store import TableStore
 
@@ -56,6 +57,16 @@ def test_a_final_line_break_is_not_ignored(spark, text):
     assert tuple(row.first()) == (None, None, None)
 
 
+def test_loading_looks_at_each_sales_value_once_for_all_reasons(spark):
+    names = "transaction_id store_id product_id quantity_sold unit_price discount_pct sale_amount transaction_timestamp _source"
+    values = [("t", "s", "p", "1.5", "x", "0.1", "NaN", "2026-01-02 03:04:05", "a"), ("t", "s", "p", "2.0", " 3 ", None, "", "x", "a")]
+    landed = spark.createDataFrame(values, ", ".join(f"{n} string" for n in names.split()))
+    found = convert(landed.withColumn("ingestion_timestamp", F.current_timestamp()), "sales")
+    assert [r._reject_reason for r in found.collect()] == ["quantity_sold", "transaction_timestamp"]
+    # Four patterns, each for the value and for its reason.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 8
+
+
 def test_ids_with_leading_zeros_stay_text(spark):
     columns = "store_id string, floors string, share string, long_id string, large string"
     sheet = spark.createDataFrame([("00123", "12", "0.5", "12345678901234567890", "1e5"), (None, "7", "3", "1.5", "2")], columns)
