@@ -19,12 +19,17 @@ SECOND_RUN_FROM = datetime(2026, 3, 27, tzinfo=timezone.utc)
 
 
 def changed_days(before: DataFrame, after: DataFrame, day: str) -> DataFrame:
-    """Rows removed and added per day. Repeats count, NULL equals NULL, and a changed row is one of each."""
-    sides = [df.withColumn("_side", F.lit(side)) for df, side in ((before, -1), (after, 1))]
-    surplus = sides[0].unionByName(sides[1]).groupBy(*before.columns).agg(F.sum("_side").alias("_more"))
+    """Rows removed and added per day. Repeats count, NULL equals NULL, and a changed row is one of each.
+
+    Rows are told apart by two 64-bit hashes of all their values, so that no whole row is shuffled.
+    """
+    values = [x for c in before.columns for x in (F.col(c), F.col(c).isNull())]
+    hashes = F.xxhash64(*values).alias("_hash"), F.xxhash64(F.lit(1), *values).alias("_other_hash")
+    sides = [df.select(F.col(day).alias("day"), *hashes, F.lit(side).alias("_side")) for df, side in ((before, -1), (after, 1))]
+    surplus = sides[0].union(sides[1]).groupBy("day", "_hash", "_other_hash").agg(F.sum("_side").alias("_more"))
     return (
         surplus.where("_more != 0")
-        .groupBy(F.col(day).alias("day"))
+        .groupBy("day")
         .agg(
             F.sum(F.greatest(-F.col("_more"), F.lit(0))).alias("removed_rows"),
             F.sum(F.greatest(F.col("_more"), F.lit(0))).alias("added_rows"),

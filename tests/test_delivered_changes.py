@@ -63,6 +63,13 @@ def test_changed_rows_count_as_removed_and_added(spark):
     assert rows(changed_days(before, after, "day")) == [(1, 1, 0), (2, 0, 1), (None, 1, 1)]
 
 
+def test_comparing_days_shuffles_no_whole_rows(spark):
+    rows = spark.createDataFrame([(1, "a")], "day int, wide_text string")
+    plan = changed_days(rows, rows, "day")._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert exchanges and not any("wide_text" in line for line in exchanges)
+
+
 def test_marts_list_the_days_that_new_deliveries_changed(spark, odd):
     store, raw = TableStore(spark, new_run_folder(spark, "compared")), raw_inputs(spark, odd)
     found = {(mart, day): counts for mart, day, *counts in two_compared_runs(spark, store, raw, SECOND_RUN_FROM).collect()}
