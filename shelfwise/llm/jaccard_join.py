@@ -214,9 +214,10 @@ def _grouped(docs: DataFrame) -> DataFrame:
     # Under an even key only sets of different sizes are linked; if both sizes
     # occur, that connects all its sets.
     least = small.groupBy("subset").agg(
-        F.min("node").alias("b"), F.count("*").alias("members"), F.count_distinct("n_shingles").alias("sizes")
+        F.min("node").alias("b"), F.count("*").alias("members"),
+        (F.min("n_shingles") < F.max("n_shingles")).alias("sizes_differ"),
     )
-    least = least.where("members > 1 and (subset % 2 <> 0 or sizes > 1)").select("subset", "b")
+    least = least.where("members > 1 and (subset % 2 <> 0 or sizes_differ)").select("subset", "b")
     equal_subsets = small.join(least, "subset").select(F.col("node").alias("a"), "b")
 
     bands = [F.xxhash64(F.lit(b), *[F.get("signature", F.lit(b * ROWS + r)) for r in range(ROWS)]) for b in range(BANDS)]

@@ -94,14 +94,26 @@ class LanguageModel:
         return self.languages[best], float(chances[best]), bool(familiarity < self.limit)
 
 
+def _side_by_side(texts: list[str]) -> list[np.ndarray]:
+    """The n-grams of each text, as parts of one array: so large a block goes back to the system after use."""
+    most = sum(len(GRAMS) * (len(text.lower().encode("utf-8", "replace")) + 2) for text in texts)
+    room, rows, used = np.empty(most, dtype=np.uint16), [], 0
+    for text in texts:
+        found = features(text)
+        rows.append(room[used : used + len(found)])
+        rows[-1][:] = found
+        used += len(found)
+    return rows
+
+
 def _with_excerpts(texts: list[str], labels: np.ndarray, generator) -> tuple[list[np.ndarray], np.ndarray]:
     """Whole texts and one short excerpt of each, as n-grams, so that short texts count too."""
-    rows = [features(t) for t in texts]
+    excerpts = []
     for text in texts:
         length = int(generator.integers(15, 200))
         start = int(generator.integers(0, max(1, len(text) - length)))
-        rows.append(features(text[start : start + length]))
-    return rows, np.concatenate([labels, labels])
+        excerpts.append(text[start : start + length])
+    return _side_by_side(texts + excerpts), np.concatenate([labels, labels])
 
 
 def fit(texts: list[str], labels: list[str], training: Training = Training()) -> LanguageModel:

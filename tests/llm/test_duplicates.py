@@ -107,6 +107,20 @@ def test_components_of_a_long_chain_and_a_ring(spark):
     assert {r.node: r.component for r in found.collect()} == {i: 0 for i in range(41)} | {i: 100 for i in (100, 101, 102)}
 
 
+def test_components_are_found_in_steps_with_few_exchanges(spark, monkeypatch, capsys):
+    exchanges, stored = [], components.stored
+
+    def noted(df, purpose):
+        df.explain()
+        exchanges.append(capsys.readouterr().out.count("Exchange "))
+        return stored(df, purpose)
+
+    monkeypatch.setattr(components, "stored", noted)
+    chain = stored(spark.range(40).selectExpr("id as a", "id + 1 as b"), "chain")
+    assert components.components(chain).where("component = 0").count() == 41
+    assert len(exchanges) > 1 and max(exchanges) <= 4
+
+
 def test_index_lengths_match_a_plain_search():
     generator = random.Random(2)
     for _ in range(40):
