@@ -30,9 +30,12 @@ from shelfwise.llm.shingles import mixed
 LENGTH = 200
 ANCHOR = 64
 INDEXED = 8000
-# Bytes of text per index, and per piece in which long texts are anchored.
-INDEX_BYTES = 1 << 22
+# Bytes of text per index, and per piece in which long texts are anchored. Building
+# an index takes about 50 times its text; only one anchor's blocks may exceed the size.
+INDEX_BYTES = 1 << 20
 PIECE_BYTES = 1 << 20
+# The longest block: all strings around one anchor, and the gap after it.
+BLOCK_BYTES = 2 * LENGTH - ANCHOR + 1
 # Up to this many anchors or documents, a few dozen MB, are sent to all tasks;
 # beyond it both sides are shuffled.
 SENT_ROWS = 1_000_000
@@ -125,15 +128,18 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: list[pa.RecordBatch] = []
     held = 0
     for batch in batches:
-        anchors = batch.column("anchor").to_numpy()
+        anchors, variants = (batch.column(c).to_numpy() for c in ("anchor", "variants"))
         cuts = [*np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])).tolist(), len(anchors)] if len(anchors) else []
         for start, stop in zip(cuts, cuts[1:], strict=False):
             same = waiting and waiting[-1].column("anchor")[-1].as_py() == anchors[start]
-            if held >= INDEX_BYTES and not same:
-                yield recurring(pa.Table.from_batches(waiting))
-                waiting, held = [], 0
+            if not same:
+                # An anchor has one row per different block, perhaps in several batches.
+                size = int(variants[start]) * BLOCK_BYTES
+                if waiting and held + size > INDEX_BYTES:
+                    yield recurring(pa.Table.from_batches(waiting))
+                    waiting, held = [], 0
+                held += size
             waiting.append(batch.slice(start, stop - start))
-            held += int(sum(batch.column("length").to_numpy()[start:stop]))
     if waiting:
         yield recurring(pa.Table.from_batches(waiting))
 

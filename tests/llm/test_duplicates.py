@@ -3,9 +3,11 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.llm import components, cuckoo, exact_dedup, jaccard_join, repeats, run_index
@@ -152,6 +154,23 @@ def test_repeated_passages_match_counting_all_strings(spark, indexed):
     assert Counter(map(tuple, repeats.remove_repeats(docs, indexed).collect())) == expected
 
 
+def test_memory_of_the_search_does_not_grow_with_its_blocks():
+    size, blocks = 250, 16000
+    shared = np.random.default_rng(5).integers(97, 123, (blocks // 2, size), dtype=np.uint8)
+    # Pairs of blocks with one anchor differ in their first 50 bytes only.
+    texts = [b"ab"[i % 2 : i % 2 + 1] * 50 + shared[i // 2].tobytes() for i in range(blocks)]
+    rows = pa.RecordBatch.from_pydict({
+        "anchor": np.arange(blocks) // 2, "copies": np.full(blocks, 1), "variants": np.full(blocks, 2),
+        "row": np.arange(blocks), "start": np.zeros(blocks, dtype=np.int64), "length": np.full(blocks, 50 + size), "text": texts,
+    })
+    tracemalloc.start()
+    found = [list(b.to_pydict().values()) for b in repeats._search(rows.slice(at, 999) for at in range(0, blocks, 999))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(r for b in found for r in zip(*b, strict=True)) == [(i, 50, 50 + size) for i in range(blocks)]
+    assert peak < 100e6
+
+
 def test_empty_tables(spark):
     none = documents(spark, 0)
     assert exact_dedup.resolve(none).count() == 0
